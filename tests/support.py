@@ -1,15 +1,18 @@
 """Building small input tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from helioframe.schema import CALENDAR, HEADERS, MEASURES
+from helioframe.sources import folders
 from helioframe.sources.tables import TABLE_SCHEMAS, table_path
 from helioframe.specs import sql_spec
 
@@ -27,6 +30,26 @@ _FAIR_WEATHER = dict(zip(MEASURES, (15, 90, 800, 490, 5, 100, 400, 300, 50, 60,
 _reading_ids = count(1)
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stop_at_commit(number, after=False):
+    """Crash just before, or just after, the commit with that number in the block."""
+    publish, commits = folders.publish_text, count(1)
+
+    def publish_or_stop(*arguments):
+        is_due = next(commits) == number
+        if after or not is_due:
+            publish(*arguments)
+        if is_due:
+            raise Stopped
+
+    with patch.object(folders, "publish_text", publish_or_stop):
+        yield
+
+
 def at(moment):
     return datetime.fromisoformat(moment) if isinstance(moment, str) else moment
 
