@@ -39,7 +39,7 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
 
 
 def _holds_only(cell: Column, characters: str) -> Column:
-    return F.ltrim(cell, F.lit(characters)) == ""
+    return F.btrim(cell, F.lit(characters)) == ""
 
 
 def _unquote(cell: Column) -> Column:

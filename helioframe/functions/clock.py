@@ -14,26 +14,28 @@ MINUTES_PER_DAY = MINUTES_PER_HOUR * HOURS_PER_DAY
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
+# Plain comparisons cannot fail in ANSI mode, reach a Parquet scan, and spare most jobs building a timestamp.
+_IS_REAL_MINUTE = """
+    year >= 1 AND year <= 9999 AND month >= 1 AND month <= 12
+    AND hour >= 0 AND hour <= 23 AND minute >= 0 AND minute <= 59
+    AND day >= 1 AND day <= CASE
+        WHEN month IN (4, 6, 9, 11) THEN 30
+        WHEN month <> 2 THEN 31
+        WHEN year % 4 = 0 AND (year % 100 <> 0 OR year % 400 = 0) THEN 29
+        ELSE 28
+    END
+"""
+_CLOCK_TIME = "CAST(make_date(year, month, day) AS TIMESTAMP_NTZ) + CAST(hour * 60 + minute AS INTERVAL MINUTE)"
+
+
+def is_real_minute() -> Column:
+    """Whether the five calendar columns name a minute of the years 1 to 9999; never true if one is null."""
+    return F.expr(_IS_REAL_MINUTE)
+
 
-def is_real_minute(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
-    """Whether the parts name a minute of the years 1 to 9999; never true if one is null.
-
-    The plain range checks reach a Parquet scan, and only days after the 28th need the calendar.
-    """
-    return (
-        year.between(1, 9999)
-        & month.between(1, 12)
-        & day.between(1, 31)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & ((day <= 28) | clock_time(year, month, day, hour, minute).isNotNull())
-    )
-
-
-def clock_time(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
-    """The timestamp that the parts name, or null if they name none."""
-    bounded_year = F.when(year.between(1, 9999), year)
-    return F.try_make_timestamp_ntz(bounded_year, month, day, hour, minute, F.lit(0))
+def clock_time() -> Column:
+    """The timestamp that the five calendar columns name, or null if they name none."""
+    return F.when(is_real_minute(), F.expr(_CLOCK_TIME))
 
 
 def minute_number(timestamp: Column) -> Column:

@@ -19,6 +19,13 @@ def snapped_means(*names: str) -> list[Column]:
     return [snap_to_zero(F.avg(name)).alias(f"avg_{name}") for name in names]
 
 
+def steady_means(*names: str) -> list[Column]:
+    """Like ``means``, but the mean of equal values is exactly that value, so that a constant stays one."""
+    return [
+        F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name)).alias(f"avg_{name}") for name in names
+    ]
+
+
 def sums_and_counts(*names: str) -> list[Column]:
     """``sum_<name>`` and ``count_<name>`` for each column: a mean in a form that can be added to others."""
     return [

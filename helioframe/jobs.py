@@ -22,7 +22,14 @@ from helioframe.plans.estimates.sampling import monthly_ghi_bootstrap, stratifie
 from helioframe.plans.estimates.sketches import approx_daylight_quantiles, approx_network_coverage
 from helioframe.plans.ingest.audit import bronze_feed_reconciliation, bronze_file_audit, bronze_quarantine
 from helioframe.plans.ingest.csv_files import bronze_to_silver, csv_typed_scan, load_and_prepare_inferred
-from helioframe.plans.ingest.feed import prepare_observations, prepared_preview, rejection_summary, working_set
+from helioframe.plans.ingest.feed import (
+    feed_latency,
+    prepare_observations,
+    prepared_preview,
+    prepared_row_count,
+    rejection_summary,
+    working_set,
+)
 from helioframe.plans.ingest.headers import csv_schema_inference, normalize_headers
 from helioframe.plans.quality.coverage import conflicting_readings, reading_gaps, station_completeness
 from helioframe.plans.quality.sensors import short_gap_interpolation, station_ghi_bias, stuck_sensor_runs
@@ -33,6 +40,7 @@ from helioframe.plans.report.studies import (
     ghi_correlations,
     ghi_study,
     humidity_band_summary,
+    humidity_correlations,
     humidity_study,
     monthly_conditions,
     monthly_daylight_profile,
@@ -54,6 +62,7 @@ from helioframe.plans.resource.profiles import (
     site_monthly_conditions,
     year_over_year_ghi,
 )
+from helioframe.plans.runs.metrics import bronze_vs_silver_metrics, experiment_metrics
 from helioframe.plans.runs.timings import run_speedup, run_throughput, run_variant_summary
 from helioframe.plans.silver.append import silver_incremental_append
 from helioframe.plans.silver.corrections import silver_corrections_upsert
@@ -71,6 +80,7 @@ __all__ = [
     "bronze_file_audit",
     "bronze_quarantine",
     "bronze_to_silver",
+    "bronze_vs_silver_metrics",
     "clear_sky_summary",
     "conflicting_readings",
     "correlation_matrix",
@@ -80,6 +90,8 @@ __all__ = [
     "daylight_csv_export",
     "daylight_rollup",
     "diurnal_profile",
+    "experiment_metrics",
+    "feed_latency",
     "ghi_correlations",
     "ghi_ramp_events",
     "ghi_study",
@@ -89,6 +101,7 @@ __all__ = [
     "humidity_band_by_month",
     "humidity_band_classifier",
     "humidity_band_summary",
+    "humidity_correlations",
     "humidity_feature_importance",
     "humidity_linear_model",
     "humidity_rank_correlations",
@@ -108,6 +121,7 @@ __all__ = [
     "plausibility_flags",
     "prepare_observations",
     "prepared_preview",
+    "prepared_row_count",
     "reading_gaps",
     "rejection_summary",
     "robust_station_gain",

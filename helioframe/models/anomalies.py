@@ -5,17 +5,19 @@ that the other signals predict. A signal's surprise is its distance from that va
 distance. A soiled dome or a drifting hygrometer keeps some signals surprising all day.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioframe.functions.numeric import all_finite, all_of, clamp
+from helioframe.functions.numeric import all_finite, clamp
 from helioframe.functions.solar import is_daylight
 from helioframe.models.training import MAX_IRRADIANCE, plausible, within
 from helioframe.operators.regression import Scaling, measure_correlations, measure_scaling
-from helioframe.operators.reuse import materialize
+from helioframe.operators.reuse import evaluate_once, materialize
 from helioframe.plans.inputs import current_readings
 from helioframe.sources.tables import small_table
 
@@ -48,6 +50,25 @@ class Behaviour:
     scaling: Scaling
     correlations: np.ndarray
 
+    @classmethod
+    def fit(cls, complete: DataFrame) -> Self:
+        """Learn from readings that have every signal."""
+        scaling = measure_scaling(complete, SIGNALS)
+        return cls(scaling, measure_correlations(complete, scaling))
+
+    def scaled_signals(self) -> dict[str, Column]:
+        """The signals at mean 0 and variance 1, with 0 for a missing one."""
+        scaled = zip(SIGNALS, self.scaling.scaled())
+        return {f"scaled_{name}": F.coalesce(value, F.lit(0.0)) for name, value in scaled}
+
+    def surprise_weights(self, present: Iterable[int]) -> dict[int, list[float]]:
+        """For each present signal that varies at all, the weights that turn ``scaled_signals`` into its surprise."""
+        usable = [index for index in present if self.scaling.deviations[index]]
+        precision = np.linalg.inv(self.correlations[np.ix_(usable, usable)] + _NOISE_FLOOR * np.eye(len(usable)))
+        weights = np.zeros((len(usable), len(SIGNALS)))
+        weights[:, usable] = precision / np.sqrt(np.diag(precision))[:, None]
+        return dict(zip(usable, weights.tolist()))
+
 
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float = 4.0) -> DataFrame:
     """Score every station day by how badly its measures fit together.
@@ -58,46 +79,58 @@ def sensor_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: floa
     """
     day = ["station_id", F.col("timestamp").cast("date").alias("date")]
     signals = materialize(current_readings(spark, data_dir).select(*day, *_signals()))
-    typical = {name: F.sqrt(F.avg(clamp(F.abs(f"{name}_surprise"), 0, _MAX_SURPRISE) ** 2)) for name in SIGNALS}
-    days = (
-        with_surprises(signals, learn_behaviour(signals))
-        .groupBy("station_id", "date")
-        .agg(F.count("*").alias("readings"), *(value.alias(name) for name, value in typical.items()))
+    capped = F.least(F.abs("surprise"), F.lit(_MAX_SURPRISE))
+    per_signal = (
+        surprises(signals, learn_behaviour(signals))
+        .groupBy("station_id", "date", "signal")
+        .agg(F.sqrt(F.avg(F.when(F.isnotnull("signal"), capped * capped))).alias("score"))
     )
-    score = F.greatest(*SIGNALS)
-    return days.select(
-        "station_id",
-        "date",
-        "readings",
-        score.alias("score"),
-        F.coalesce(score > threshold, F.lit(False)).alias("is_anomalous"),
-        F.concat_ws(",", *(F.when(F.col(name) > threshold, name) for name in SIGNALS)).alias("suspect_measures"),
+    suspect = F.when(F.col("score") > threshold, F.get(F.lit(list(SIGNALS)), "signal"))
+    return per_signal.groupBy("station_id", "date").agg(
+        F.max("score").alias("score"),
+        (F.count(suspect) > 0).alias("is_anomalous"),
+        F.array_join(F.sort_array(F.collect_list(suspect)), ",").alias("suspect_measures"),
     )
 
 
 def learn_behaviour(signals: DataFrame) -> Behaviour:
     """Fit on the readings that have every signal, and then again without those that the fit finds faulty."""
     complete = signals.where(all_finite(SIGNALS))
-    is_normal = all_of(~(F.abs(f"{name}_surprise") > _NORMAL_SURPRISE).eqNullSafe(True) for name in SIGNALS)
-    return _fit(with_surprises(complete, _fit(complete)).where(is_normal))
+    first_fit = Behaviour.fit(complete)
+    scaled = first_fit.scaled_signals()
+    healthy = evaluate_once(complete.withColumns(scaled), list(scaled))
+    for weights in first_fit.surprise_weights(range(len(SIGNALS))).values():
+        healthy = healthy.where(F.abs(_weighted_sum(scaled, weights)) <= _NORMAL_SURPRISE)
+    return Behaviour.fit(healthy)
 
 
-def with_surprises(signals: DataFrame, behaviour: Behaviour) -> DataFrame:
-    """Add ``<signal>_surprise``, judged against whichever other signals the reading has."""
-    pattern = sum(F.isnotnull(name).cast("int") * (1 << index) for index, name in enumerate(SIGNALS))
-    scaled = {f"{name}_scaled": F.coalesce(value, F.lit(0.0)) for name, value in zip(SIGNALS, behaviour.scaling.scaled())}
-    surprises = {
-        f"{name}_surprise": F.expr(" + ".join(f"{name}_weights[{index}] * {other}" for index, other in enumerate(scaled)))
-        for name in SIGNALS
-    }
+def surprises(signals: DataFrame, behaviour: Behaviour) -> DataFrame:
+    """One row per reading and ``signal`` with its ``surprise``, judged by the other signals that the reading has.
+
+    The weights for each of the 512 patterns of present signals are worked out beforehand.
+    """
+    indexes = range(len(SIGNALS))
+    weight_names = [f"weight_{name}" for name in SIGNALS]
+    weights = [
+        (pattern, signal, *row)
+        for pattern in range(1 << len(SIGNALS))
+        for signal, row in behaviour.surprise_weights(index for index in indexes if pattern >> index & 1).items()
+    ]
+    schema = "pattern int, signal int, " + ", ".join(f"{name} double" for name in weight_names)
+
+    scaled = behaviour.scaled_signals()
+    pattern = sum(F.isnotnull(SIGNALS[index]).cast("int") * (1 << index) for index in indexes)
     return (
         signals.withColumns({"pattern": pattern, **scaled})
-        .join(F.broadcast(_weights_by_pattern(signals.sparkSession, behaviour)), "pattern")
-        .withColumns(surprises)
-        .select(*signals.columns, *surprises)
+        .join(F.broadcast(small_table(signals.sparkSession, weights, schema)), "pattern", "left")
+        .select(*signals.columns, "signal", _weighted_sum(scaled, map(F.col, weight_names)).alias("surprise"))
     )
 
 
+def _weighted_sum(names: Iterable[str], weights: Iterable[Column | float]) -> Column:
+    return sum(F.col(name) * weight for name, weight in zip(names, weights))
+
+
 def _signals() -> list[Column]:
     """The measures in forms in which their relations are nearly linear. Irradiance says nothing at night."""
     sun_height = F.cos(F.radians(within(F.col("solar_zenith_angle"), 0, 180)))
@@ -115,22 +148,3 @@ def _signals() -> list[Column]:
         "relative_humidity": F.log(plausible("relative_humidity")),
     }
     return [(forms[name] if name in forms else plausible(name)).alias(name) for name in SIGNALS]
-
-
-def _fit(complete: DataFrame) -> Behaviour:
-    scaling = measure_scaling(complete, SIGNALS)
-    return Behaviour(scaling, measure_correlations(complete, scaling))
-
-
-def _weights_by_pattern(spark: SparkSession, behaviour: Behaviour) -> DataFrame:
-    """For each of the 512 sets of signals that a reading can have, the weights that give the surprises."""
-    width = len(SIGNALS)
-    rows = []
-    for pattern in range(1 << width):
-        usable = [index for index in range(width) if pattern >> index & 1 and behaviour.scaling.deviations[index]]
-        among_usable = np.ix_(usable, usable)
-        precision = np.linalg.inv(behaviour.correlations[among_usable] + _NOISE_FLOOR * np.eye(len(usable)))
-        weights = np.zeros((width, width))
-        weights[among_usable] = precision / np.sqrt(np.diag(precision))[:, None]
-        rows.append((pattern, *(weights[index].tolist() if index in usable else None for index in range(width))))
-    return small_table(spark, rows, "pattern int, " + ", ".join(f"{name}_weights array<double>" for name in SIGNALS))

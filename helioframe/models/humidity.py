@@ -116,7 +116,8 @@ def humidity_feature_importance(
 
     errors = _errors_when_shuffled(forest, examples.where("is_held_out"), sizes[True], seed)
     model_rmse = errors.pop(None)
-    strengths = {row.feature: row.abs_correlation for row in rank_features(readings, _HUMIDITY, HUMIDITY_FEATURES).collect()}
+    correlations = rank_features(readings, _HUMIDITY, HUMIDITY_FEATURES)
+    strengths = dict(correlations.select("feature", "abs_correlation").collect())
     ranked = sorted(errors.items(), key=lambda item: (-item[1], item[0]))
     rows = [
         (LABELS[name], rank, error - model_rmse, error, model_rmse, strengths[LABELS[name]])

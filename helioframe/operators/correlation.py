@@ -77,21 +77,28 @@ def correlate_anomalies(
 def correlate_ranks(rows: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """Spearman's coefficient of each feature over finite pairs; equal values share their mean rank.
 
-    Ranks are worked out once per distinct value and looked up, so the rows themselves are never sorted.
+    Ranks are worked out once per distinct value, so the rows themselves are never sorted. The target's ranks
+    are looked up and summed for each value of the feature, which spares the feature's ranks a join.
     """
     pairs = _finite_pairs(rows, [], target, features)
-    sides = pairs.select("feature", F.posexplode(F.array("x", "y")).alias("side", "value"))
     centred_rank = mean_rank() - (F.col("total_rows") + 1) / 2
-    histogram = cumulative_histogram(sides, ["feature", "side"], F.col("value"))
-    ranks = materialize(histogram.select("feature", "side", "value", centred_rank.alias("rank")))
-
-    for side, name in enumerate(("x", "y")):
-        lookup = ranks.where(F.col("side") == side).drop("side").toDF("feature", name, f"rank_{name}")
-        pairs = join_lookup(pairs, lookup, ["feature", name])
-
-    x, y = F.col("rank_x"), F.col("rank_y")
-    spearman = coefficient(F.sum(x * y), F.sqrt(F.sum(x * x)), F.sqrt(F.sum(y * y)))
-    per_feature = pairs.groupBy("feature").agg(F.count("*").alias("pairs"), spearman.alias("spearman"))
+    by_target = cumulative_histogram(pairs, ["feature"], F.col("x"))
+    target_ranks = materialize(by_target.select("feature", F.col("value").alias("x"), centred_rank.alias("rank")))
+
+    rank = F.col("rank")
+    by_feature = cumulative_histogram(
+        join_lookup(pairs, target_ranks, ["feature", "x"]),
+        ["feature"],
+        F.col("y"),
+        F.sum(rank).alias("target_ranks"),
+        F.sum(rank * rank).alias("target_squares"),
+    )
+    spearman = coefficient(
+        F.sum(centred_rank * F.col("target_ranks")),
+        F.sqrt(F.sum("target_squares")),
+        F.sqrt(F.sum(F.col("rows") * centred_rank * centred_rank)),
+    )
+    per_feature = by_feature.groupBy("feature").agg(F.sum("rows").alias("pairs"), spearman.alias("spearman"))
     return _every_feature(per_feature, features)
 
 

@@ -44,7 +44,7 @@ def with_group_totals(
 
     ``totals`` maps each new column to a function that can be applied to its own results (``sum``, ``min`` or
     ``max``) and to its input. A group is salted by ``spread_by``, which should tell its rows apart. The keys
-    must not be null.
+    must not be null, and the rows are read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     per_salt = salted.groupBy(*keys, "_salt").agg(

@@ -54,13 +54,12 @@ def conform_types(rows: DataFrame) -> DataFrame:
 
 def keep_valid(rows: DataFrame) -> DataFrame:
     """Drop invalid readings and give the others a ``timestamp``."""
-    valid = rows.where(has_valid_time() & has_valid_irradiance())
-    return valid.withColumn("timestamp", clock_time(*map(F.col, CALENDAR)))
+    return rows.where(is_valid()).withColumn("timestamp", clock_time())
 
 
-def has_valid_time() -> Column:
-    """Whether the calendar fields name a real minute."""
-    return is_real_minute(*map(F.col, CALENDAR))
+def is_valid() -> Column:
+    """Whether cleaning keeps a row."""
+    return is_real_minute() & has_valid_irradiance()
 
 
 def has_valid_irradiance() -> Column:
@@ -73,7 +72,7 @@ def rejection_reason() -> Column:
     missing_time, impossible_time, missing_irradiance, negative_irradiance = REJECTION_REASONS
     return (
         F.when(any_of(map(F.isnull, CALENDAR)), missing_time)
-        .when(~has_valid_time(), impossible_time)
+        .when(~is_real_minute(), impossible_time)
         .when(any_of(map(F.isnull, IRRADIANCE)), missing_irradiance)
         .when(~has_valid_irradiance(), negative_irradiance)
     )

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.functions.statistics import coefficient, spread
+from helioframe.functions.statistics import spread
 from helioframe.operators.ranks import running_totals
 
 # A feature adds nothing if the others leave less than this share of its variance unexplained.
@@ -64,23 +64,20 @@ def least_squares_by(rows: DataFrame, keys: Sequence[str], target: str, features
     """
     names = [*features, target]
     last = len(features)
-    spreads = {name: spread(F.col(name)) for name in names}
-
-    def correlation(first: str, second: str) -> Column:
-        covariance = F.var_pop(first) if first == second else F.covar_pop(*sorted((first, second)))
-        value = coefficient(covariance, spreads[first], spreads[second])
-        # A constant target is fitted by the intercept alone, whereas a constant feature leaves the fit open.
-        return F.coalesce(value, F.lit(0.0)) if target in (first, second) else value
-
+    covariances = (F.array(*(F.covar_pop(*sorted((row, column))) for column in names)) for row in names)
     moments = rows.groupBy(*keys).agg(
         F.count("*").alias("rows"),
         F.array(*map(F.avg, names)).alias("means"),
-        F.array(*(F.coalesce(value, F.lit(0.0)) for value in spreads.values())).alias("spreads"),
-        F.array(*(F.array(*(correlation(row, column) for column in names)) for row in names)).alias("matrix"),
+        F.array(*(F.coalesce(spread(F.col(name)), F.lit(0.0)) for name in names)).alias("spreads"),
+        F.array(*covariances).alias("matrix"),
     )
-    solved = moments.withColumn("matrix", _eliminate(F.col("matrix"), last))
-
     matrix, mean, scale = F.col("matrix"), F.col("means"), F.col("spreads")
+
+    # A constant correlates with nothing. As a feature it fails as a pivot; as the target it gets zero slopes.
+    def to_correlations(row: Column, index: Column) -> Column:
+        return F.zip_with(row, scale, lambda value, other: F.zeroifnull(F.try_divide(value, scale[index] * other)))
+
+    solved = moments.withColumn("matrix", _eliminate(F.transform(matrix, to_correlations), last))
     slopes = [F.try_divide(matrix[index][last] * scale[last], scale[index]) for index in range(last)]
     unexplained = F.when(matrix[last][last] < _SUMMATION_NOISE, 0.0).otherwise(matrix[last][last])
     return solved.select(

@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_LENGTH = 10_000
+# With its borrowed rows, a block stays below the 4096 rows up to which Spark keeps a window in a plain array.
+BLOCK_LENGTH = 3_600
 
 Totals = Mapping[str, Callable[[str], Column]]
 
@@ -49,11 +50,14 @@ def successive_positions(series: DataFrame, keys: Sequence[str], position: str)
     return inside.unionByName(across).where(F.col("earlier").isNotNull())
 
 
-def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_pause: int, totals: Totals) -> DataFrame:
+def merge_intervals(
+    intervals: DataFrame, keys: Sequence[str], max_pause: int, totals: Totals, min_length: int = 0
+) -> DataFrame:
     """Merge the intervals from ``start`` to ``end`` of each key that are at most ``max_pause`` apart.
 
-    ``totals`` maps further columns to the function that combines them: ``sum``, ``min`` or ``max``. The result
-    has the form of the input, so it can be merged again with intervals that arrive later.
+    ``totals`` maps further columns to the function that combines them: ``sum``, ``min`` or ``max``. Merged
+    intervals shorter than ``min_length`` are left out. Without that, the result can be merged again with
+    intervals that arrive later. Repeats of one interval should be added up beforehand, as they meet in one block.
     """
     start, end = F.col("start"), F.col("end")
     block_start = F.col("_block") * BLOCK_LENGTH
@@ -71,8 +75,9 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_pause: int, t
 
     # Only the first and last interval of a block can reach another block. They meet in a block without number.
     is_interior = (start - max_pause > block_start) & (end + max_pause < block_end)
-    regrouped = merged.withColumn("_block", F.when(is_interior, F.col("_block")))
-    return _merge_within_blocks(regrouped, keys, max_pause, totals).drop("_block")
+    is_long = end - start >= min_length
+    regrouped = merged.where(is_long | ~is_interior).withColumn("_block", F.when(is_interior, F.col("_block")))
+    return _merge_within_blocks(regrouped, keys, max_pause, totals).where(is_long).drop("_block")
 
 
 def _merge_within_blocks(pieces: DataFrame, keys: Sequence[str], max_pause: int, totals: Totals) -> DataFrame:

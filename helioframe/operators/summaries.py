@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helioframe.functions.solar import humidity_band, is_daylight
 from helioframe.functions.statistics import means
 from helioframe.operators.reuse import cached
+from helioframe.sources.tables import small_table
 
 PROFILE_MEASURES = ("ghi", "dni", "dhi", "temperature")
 CONDITION_MEASURES = ("ghi", "temperature", "relative_humidity", "wind_speed")
@@ -31,6 +32,15 @@ def profile_by_month(prepared: DataFrame) -> DataFrame:
     return prepared.where(is_daylight()).groupBy("month").agg(*means(*PROFILE_MEASURES)).orderBy("month")
 
 
+def count_and_profile(prepared: DataFrame) -> tuple[int, DataFrame]:
+    """The number of all readings and their ``profile_by_month``, computed now and in a single pass."""
+    groups = prepared.groupBy("month", is_daylight().alias("is_daylight"))
+    days_and_nights = groups.agg(F.count("*"), *means(*PROFILE_MEASURES)).collect()
+    profile = sorted((month, *averages) for month, is_day, _, *averages in days_and_nights if is_day)
+    schema = "month int, " + ", ".join(f"avg_{name} double" for name in PROFILE_MEASURES)
+    return sum(count for _, _, count, *_ in days_and_nights), small_table(prepared.sparkSession, profile, schema)
+
+
 def conditions_by_month(prepared: DataFrame) -> DataFrame:
     """Mean daylight GHI and the weather that goes with it, the sunniest month first."""
     months = prepared.where(is_daylight()).groupBy("month").agg(*means(*CONDITION_MEASURES))

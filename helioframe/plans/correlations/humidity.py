@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from helioframe.functions.clock import hour_number
 from helioframe.functions.solar import is_daylight
-from helioframe.functions.statistics import means, pearson
+from helioframe.functions.statistics import pearson, steady_means
 from helioframe.operators.correlation import correlate_anomalies, correlate_by, correlate_ranks
 from helioframe.plans.inputs import prepared_readings
 from helioframe.schema import HUMIDITY_FEATURES
@@ -50,7 +50,7 @@ def lagged_humidity_ghi_correlation(spark: SparkSession, data_dir: str, *, max_l
     hours = (
         prepared_readings(spark, data_dir)
         .groupBy("station_id", hour_number(F.col("timestamp")).alias("hour"))
-        .agg(*means(_HUMIDITY, "ghi"))
+        .agg(*steady_means(_HUMIDITY, "ghi"))
     )
     hour, stretch_length = F.col("hour"), 2 * max_lag_hours + 1
     first, own, last = (F.floor((hour + lag) / stretch_length) for lag in (-max_lag_hours, 0, max_lag_hours))

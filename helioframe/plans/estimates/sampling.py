@@ -3,14 +3,13 @@
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.functions.numeric import uniform_draw
 from helioframe.functions.solar import band_index, humidity_band
 from helioframe.operators.ranks import top_per_group
 from helioframe.operators.reuse import materialize
-from helioframe.operators.versions import distinct_messages
 from helioframe.plans.inputs import daylight_readings
 
 # The distribution function of a Poisson variable with mean 1. Beyond it lies less than one draw in 10**13.
@@ -27,7 +26,8 @@ def stratified_daylight_sample(
     """
     strata = ["month", "humidity_band"]
     columns = ["reading_id", *strata, "ghi", "temperature", "relative_humidity"]
-    messages = distinct_messages(daylight_readings(spark, data_dir)).withColumn("humidity_band", humidity_band())
+    banded = daylight_readings(spark, data_dir).withColumn("humidity_band", humidity_band())
+    messages = banded.select(*columns).distinct()
 
     lottery = [F.xxhash64("reading_id", F.lit(seed)), F.col("reading_id")]
     drawn = top_per_group(messages, strata, lottery, per_stratum, "draw")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from helioframe.functions.cells import is_blank
 from helioframe.operators.joins import join_lookup
-from helioframe.operators.prepare import has_valid_irradiance, has_valid_time, keep_valid, rejection_reason
+from helioframe.operators.prepare import is_valid, keep_valid, rejection_reason
 from helioframe.plans.inputs import prepared_readings
 from helioframe.schema import COLUMN_TYPES, IRRADIANCE, PREPARED_COLUMNS, RAW_SCHEMA
 from helioframe.sources.archive import read_lines, record_lines
@@ -47,7 +47,7 @@ def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~blank & (width < len(COLUMN_TYPES))).alias("short_lines"),
             F.count_if(width > len(RAW_SCHEMA)).alias("long_lines"),
             F.sum(F.when(~blank, bad_cells)).alias("bad_cells"),
-            F.count_if(has_valid_time() & has_valid_irradiance()).alias("kept_rows"),
+            F.count_if(is_valid()).alias("kept_rows"),
         )
     )
     return _senders(spark, data_dir).join(counts, "file_id", "left").fillna(0)

@@ -3,7 +3,10 @@ WITH written AS (
     SELECT
         file_id, line_no, trim(line_text, ' ') = '' AS is_blank,
         unnest(cells) AS text, generate_subscripts(cells, 1) AS position
-    FROM (SELECT *, regexp_extract_all(line_text || ',', '(\x{FEFF}?"(?:[^"]|"")*"|[^,]*),', 1) AS cells FROM bronze_lines)
+    FROM (
+        SELECT *, regexp_extract_all(line_text || ',', '(\x{FEFF}?"(?:[^"]|"")*"|[^,]*),', 1) AS cells
+        FROM bronze_lines
+    )
 ),
 unquoted AS (
     SELECT

@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioframe.functions.clock import month_start
+from helioframe.functions.clock import minute_number, month_start
 from helioframe.functions.solar import is_daylight
 from helioframe.operators.prepare import REJECTION_REASONS, rejection_reason
-from helioframe.operators.summaries import preview, shared_working_set
+from helioframe.operators.ranks import cumulative_histogram, quantiles
+from helioframe.operators.summaries import preview, row_count, shared_working_set
+from helioframe.operators.versions import distinct_messages
 from helioframe.plans.inputs import prepared_readings
 from helioframe.sources.tables import read_feed
 
@@ -18,6 +20,11 @@ def prepare_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_readings(spark, data_dir).drop("received_at")
 
 
+def prepared_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the feed survive cleaning, night and repeats included."""
+    return row_count(prepared_readings(spark, data_dir))
+
+
 def prepared_preview(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """A quick look after loading: the earliest prepared readings, and how many there are in all."""
     return preview(prepared_readings(spark, data_dir), count)
@@ -55,3 +62,23 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("rows_processed", F.col("night_rows") + F.col("daylight_rows"))
     )
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many whole minutes the valid messages of each site took to arrive, by month of arrival.
+
+    The tail tells how long a month of silver keeps changing. A message that arrives before it was measured is
+    ``early``, which points to a station clock that runs ahead.
+    """
+    keys, arrival = ["site_id", "arrival_month"], F.col("received_at")
+    messages = distinct_messages(prepared_readings(spark, data_dir)).withColumn("arrival_month", month_start(arrival))
+    return (
+        cumulative_histogram(messages, keys, minute_number(arrival) - minute_number(F.col("timestamp")))
+        .groupBy(*keys)
+        .agg(
+            F.sum("rows").alias("messages"),
+            F.sum(F.when(F.col("value") < 0, F.col("rows")).otherwise(0)).alias("early_messages"),
+            *quantiles({"p50_minutes": 0.5, "p95_minutes": 0.95, "p99_minutes": 0.99}),
+            F.max("value").alias("max_minutes"),
+        )
+    )

@@ -80,7 +80,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _header_cells() -> Column:
     """A leading byte order mark goes first, or it would hide the opening quote of the first name."""
-    return split_cells(F.ltrim("line_text", F.lit(BYTE_ORDER_MARK)))
+    return split_cells(F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}+", ""))
 
 
 def _without_bom(text: Column) -> Column:

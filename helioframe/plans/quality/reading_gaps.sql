@@ -1,5 +1,8 @@
 WITH steps AS (
-    SELECT station_id, lag(timestamp) OVER (PARTITION BY station_id ORDER BY timestamp) AS gap_start, timestamp AS gap_end
+    SELECT
+        station_id,
+        lag(timestamp) OVER (PARTITION BY station_id ORDER BY timestamp) AS gap_start,
+        timestamp AS gap_end
     FROM {{current_readings}}
 )
 SELECT

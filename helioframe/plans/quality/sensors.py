@@ -10,6 +10,7 @@ from helioframe.functions.numeric import finite_or_null, snap_to_zero
 from helioframe.functions.solar import is_daylight
 from helioframe.functions.statistics import means
 from helioframe.operators.joins import with_group_totals
+from helioframe.operators.reuse import materialize
 from helioframe.operators.series import merge_intervals, with_neighbours
 from helioframe.plans.inputs import current_readings
 
@@ -22,36 +23,35 @@ def short_gap_interpolation(spark: SparkSession, data_dir: str, *, max_span_minu
     A missing value is put on the straight line between the nearest measured values before and after it, if
     these are at most ``max_span_minutes`` apart. ``filled_values`` counts a row's filled measures.
     """
-    position = F.col("position")
+    minute = F.col("position").cast("double")
+    measured_at = {f"{name}_time": F.when(F.isnotnull(name), minute) for name in WEATHER_MEASURES}
 
     def nearest_measured(window: WindowSpec) -> dict[str, Column]:
-        nearest = {}
-        for name in WEATHER_MEASURES:
-            for side, offset in (("before", "lag"), ("after", "lead")):
-                nearest[f"{name}_{side}"] = F.expr(f"{offset}({name}_point) IGNORE NULLS").over(window)
-        return nearest
+        return {
+            f"{name}_{side}": F.expr(f"{offset}({name}) IGNORE NULLS").over(window)
+            for name in (*WEATHER_MEASURES, *measured_at)
+            for side, offset in (("before", "lag"), ("after", "lead"))
+        }
 
     def estimate(name: str) -> Column:
         before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
-        span = after["position"] - before["position"]
-        on_line = before[name] + (after[name] - before[name]) * (position - before["position"]) / span
-        return F.when(F.isnull(name) & (span <= max_span_minutes), snap_to_zero(on_line))
+        start, end = F.col(f"{name}_time_before"), F.col(f"{name}_time_after")
+        on_line = before + F.try_divide((after - before) * (minute - start), end - start)
+        return F.when(F.isnull(name) & (end - start <= max_span_minutes), on_line)
 
-    points = {f"{name}_point": F.when(F.isnotnull(name), F.struct(position, name)) for name in WEATHER_MEASURES}
     series = with_neighbours(
-        _weather_series(spark, data_dir).withColumns(points),
+        _weather_series(spark, data_dir).withColumns(measured_at),
         ["station_id"],
         "position",
         nearest_measured,
         back=max_span_minutes,
         ahead=max_span_minutes,
     )
-    estimates = {name: estimate(name) for name in WEATHER_MEASURES}
-    return series.select(
+    return series.withColumns({f"{name}_estimate": estimate(name) for name in WEATHER_MEASURES}).select(
         "station_id",
-        "timestamp",
-        *(F.coalesce(name, value).alias(name) for name, value in estimates.items()),
-        sum(value.isNotNull().cast("int") for value in estimates.values()).alias("filled_values"),
+        from_minute_number(F.col("position")).alias("timestamp"),
+        *(F.coalesce(name, snap_to_zero(F.col(f"{name}_estimate"))).alias(name) for name in WEATHER_MEASURES),
+        sum(F.isnotnull(f"{name}_estimate").cast("int") for name in WEATHER_MEASURES).alias("filled_values"),
     )
 
 
@@ -80,8 +80,8 @@ def stuck_sensor_runs(
         F.lit(1).alias("links"),
     ).where(F.isnotnull("stuck_value") & (end - start <= max_pause_minutes))
 
-    runs = merge_intervals(links, ["station_id", "measure", "stuck_value"], 0, {"links": F.sum})
-    return runs.where(end - start >= min_minutes).select(
+    runs = merge_intervals(links, ["station_id", "measure", "stuck_value"], 0, {"links": F.sum}, min_minutes)
+    return runs.select(
         "station_id",
         F.get(F.lit(list(WEATHER_MEASURES)), "measure").alias("measure"),
         from_minute_number(start).alias("run_start"),
@@ -112,7 +112,8 @@ def station_ghi_bias(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(peers["finite_ghi"] / peers["stations"])
     )
 
-    daylight = current_readings(spark, data_dir).where(is_daylight())
+    current = current_readings(spark, data_dir).select("site_id", "station_id", "timestamp", ghi)
+    daylight = materialize(current.where(is_daylight()))
     totals = {name: (F.sum, part) for name, part in own.items()}
     return (
         with_group_totals(daylight, ["timestamp", "site_id"], totals, spread_by="station_id")
@@ -126,4 +127,4 @@ def station_ghi_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
     position = minute_number(F.col("timestamp")).alias("position")
-    return current_readings(spark, data_dir).select("station_id", "timestamp", position, *WEATHER_MEASURES)
+    return current_readings(spark, data_dir).select("station_id", position, *WEATHER_MEASURES)

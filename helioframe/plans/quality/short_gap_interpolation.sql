@@ -9,13 +9,16 @@ filled AS (
         long.*,
         date_diff('minute', earlier.timestamp, later.timestamp) AS span,
         CASE WHEN long.value IS NULL AND span <= 180 THEN
-            earlier.value + (later.value - earlier.value) * date_diff('minute', earlier.timestamp, long.timestamp) / span
+            earlier.value
+            + (later.value - earlier.value) * date_diff('minute', earlier.timestamp, long.timestamp) / span
         END AS estimate
     FROM long
     ASOF LEFT JOIN measured AS earlier
-        ON long.station_id = earlier.station_id AND long.measure = earlier.measure AND long.timestamp > earlier.timestamp
+        ON long.station_id = earlier.station_id AND long.measure = earlier.measure
+        AND long.timestamp > earlier.timestamp
     ASOF LEFT JOIN measured AS later
-        ON long.station_id = later.station_id AND long.measure = later.measure AND long.timestamp < later.timestamp
+        ON long.station_id = later.station_id AND long.measure = later.measure
+        AND long.timestamp < later.timestamp
 )
 SELECT
     station_id, timestamp,

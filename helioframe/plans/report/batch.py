@@ -1,30 +1,18 @@
 """The whole batch run: from CSV files to silver and eight result tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from helioframe.operators.runs import with_speedup, with_throughput
+from helioframe.operators.concurrency import run_together
 from helioframe.plans.ingest.csv_files import build_silver
 from helioframe.plans.report.comparisons import as_run_log, compare_layers, compare_scenarios
 from helioframe.plans.report.studies import list_values, write_ghi_study, write_humidity_study
+from helioframe.plans.runs.metrics import layer_metrics, scenario_metrics
 from helioframe.sources.archive import read_lines, restore_packed
 from helioframe.sources.bronze import require_bronze
 from helioframe.sources.folders import fresh_folder
 from helioframe.sources.results import export_csv
 from helioframe.sources.tables import read_table, table_path
 
-# Each metrics table: the variants that it lists, and what it calls the columns that differ between the two.
-_METRICS_TABLES = {
-    "experiment_metrics": (
-        ("baseline", "optimized"),
-        {"variant_name": "scenario", "total_time_s": "total_pipeline_time_s", "speedup": "speedup_vs_baseline"},
-    ),
-    "bronze_vs_silver_metrics": (
-        ("bronze", "silver"),
-        {"variant_name": "layer", "load_time_s": "load_and_count_time_s", "speedup": "speedup_vs_bronze"},
-    ),
-}
-
 
 def solar_batch_report(
     spark: SparkSession, data_dir: str, *, silver: str | None = None, results: str | None = None
@@ -55,14 +43,13 @@ def run_batch_report(
     if len({trial.rows_processed for trial in layers}) > 1:
         raise RuntimeError(f"The files at {bronze} changed while the report ran; silver does not match them.")
 
-    write_run_metrics(as_run_log(spark, [scenarios, layers]) if run_log is None else run_log, results)
-    profiles = {f"{trial.variant}_monthly": trial.profile for trial in scenarios}
-    return profiles | write_ghi_study(prepared, results) | write_humidity_study(prepared, results)
-
-
-def write_run_metrics(run_log: DataFrame, results: str) -> None:
-    """Write the times, throughput and speedup of the scenario runs and of the layer runs."""
-    metrics = with_speedup(with_throughput(run_log)).drop("is_baseline")
-    for name, (variants, column_names) in _METRICS_TABLES.items():
-        table = metrics.where(F.col("variant_name").isin(*variants)).withColumnsRenamed(column_names)
-        export_csv(table, f"{results}/{name}")
+    # The trials above were timed and so had the cluster to themselves. What is left can share it.
+    runs = as_run_log(spark, [scenarios, layers]) if run_log is None else run_log
+    writes = [
+        lambda: write_ghi_study(prepared, results),
+        lambda: write_humidity_study(prepared, results),
+        lambda: export_csv(scenario_metrics(runs), f"{results}/experiment_metrics"),
+        lambda: export_csv(layer_metrics(runs), f"{results}/bronze_vs_silver_metrics"),
+    ]
+    ghi_tables, humidity_tables, *_ = run_together(spark, writes)
+    return {f"{trial.variant}_monthly": trial.profile for trial in scenarios} | ghi_tables | humidity_tables

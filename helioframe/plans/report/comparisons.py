@@ -4,8 +4,8 @@ The scenarios differ in how they read the CSV files, and the layers in whether t
 is timed, so that it can be added to the run log.
 """
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -14,7 +14,7 @@ from time import monotonic
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioframe.operators.summaries import profile_by_month, shared_working_set
+from helioframe.operators.summaries import count_and_profile, shared_working_set
 from helioframe.plans.ingest.csv_files import build_silver, load_prepared
 from helioframe.sources.archive import read_lines, restore_packed
 from helioframe.sources.folders import fresh_folder, scratch_folder
@@ -58,14 +58,20 @@ def layer_comparison(spark: SparkSession, data_dir: str, *, silver: str | None =
 def compare_scenarios(spark: SparkSession, bronze: str, results: str) -> list[Trial]:
     """Run both scenarios, writing ``baseline_monthly`` and ``optimized_monthly`` to ``results``.
 
-    The baseline learns the columns from the headers and reads the files for each step. The optimized scenario
-    reads them once, with the declared schema, and keeps nine columns for both steps.
+    The baseline first learns the columns from the headers. The optimized scenario reads the files once, with
+    the declared schema, and keeps nine columns for the count and the profile.
     """
-    scenarios = {
-        "baseline": lambda: nullcontext(load_prepared(spark, bronze, use_schema=False)),
-        "optimized": lambda: shared_working_set(load_prepared(spark, bronze)),
-    }
-    return [run_trial(variant, opener, results) for variant, opener in scenarios.items()]
+
+    @contextmanager
+    def optimized() -> Iterator[DataFrame]:
+        with shared_working_set(load_prepared(spark, bronze)) as rows:
+            rows.count()
+            yield rows
+
+    return [
+        run_trial("baseline", lambda: nullcontext(load_prepared(spark, bronze, use_schema=False)), results),
+        run_trial("optimized", optimized, results),
+    ]
 
 
 def compare_layers(spark: SparkSession, bronze: str, silver: str) -> list[Trial]:
@@ -79,13 +85,17 @@ def compare_layers(spark: SparkSession, bronze: str, silver: str) -> list[Trial]
 
 
 def run_trial(variant: str, open_rows: Opener, results: str) -> Trial:
-    """Count the prepared rows that ``open_rows`` provides, and write their profile as ``<variant>_monthly``."""
+    """Count the prepared rows that ``open_rows`` provides, and write their profile as ``<variant>_monthly``.
+
+    The load time is that of ``open_rows``, and the processing time that of the pass over the rows.
+    """
     started_at, start = datetime.now(UTC).replace(tzinfo=None), monotonic()
     with open_rows() as prepared:
-        rows = prepared.count()
-        counted = monotonic()
-        profile = write_summary(profile_by_month(prepared), f"{results}/{variant}_monthly")
-        return Trial(variant, profile, started_at, rows, counted - start, monotonic() - counted)
+        opened = monotonic()
+        rows, profile = count_and_profile(prepared)
+        finished = monotonic()
+    written = write_summary(profile, f"{results}/{variant}_monthly")
+    return Trial(variant, written, started_at, rows, opened - start, finished - opened)
 
 
 def as_run_log(spark: SparkSession, comparisons: Sequence[Sequence[Trial]]) -> DataFrame:

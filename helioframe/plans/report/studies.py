@@ -4,15 +4,16 @@ Means are taken over daylight readings, and correlations over all of them, night
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.operators.concurrency import run_together
 from helioframe.operators.correlation import correlate, rank_features
 from helioframe.operators.summaries import conditions_by_month, profile_by_month, summary_by_humidity_band
 from helioframe.plans.inputs import prepared_readings
-from helioframe.schema import GHI_FEATURES, HUMIDITY_FEATURES
+from helioframe.schema import GHI_FEATURES, HUMIDITY_FEATURES, LABELS
 from helioframe.sources.folders import fresh_folder
 from helioframe.sources.results import write_summary
 
@@ -41,6 +42,12 @@ def ghi_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate(prepared_readings(spark, data_dir), "ghi", GHI_FEATURES)
 
 
+def humidity_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the correlation of relative humidity with each of the eight measures of its study."""
+    correlations = correlate(prepared_readings(spark, data_dir), "relative_humidity", HUMIDITY_FEATURES)
+    return correlations.toDF(*(LABELS[name] for name in HUMIDITY_FEATURES))
+
+
 def ghi_study(spark: SparkSession, data_dir: str, *, results: str | None = None) -> DataFrame:
     """Write the three tables of the irradiance study, and return one row per value in them."""
     prepared = prepared_readings(spark, data_dir)
@@ -60,7 +67,8 @@ def write_ghi_study(prepared: DataFrame, results: str) -> dict[str, DataFrame]:
         "research_humidity_bands": summary_by_humidity_band(prepared),
         "research_ghi_correlations": correlate(prepared, "ghi", GHI_FEATURES),
     }
-    return {name: write_summary(table, f"{results}/{name}") for name, table in tables.items()}
+    writes = [partial(write_summary, table, f"{results}/{name}") for name, table in tables.items()]
+    return dict(zip(tables, run_together(prepared.sparkSession, writes)))
 
 
 def write_humidity_study(prepared: DataFrame, results: str) -> dict[str, DataFrame]:

@@ -73,16 +73,13 @@ def low_sun_spells(
         .withColumn("end", F.col("start"))
     )
     start, end = F.col("start").cast("int"), F.col("end").cast("int")
-    return (
-        merge_intervals(dull_days, ["site_id"], 1, {"ghi": F.sum, "clearsky_ghi": F.sum})
-        .select(
-            "site_id",
-            F.date_from_unix_date(start).alias("first_date"),
-            F.date_from_unix_date(end).alias("last_date"),
-            (end - start + 1).alias("days"),
-            (ghi / clearsky_ghi).alias("clear_sky_index"),
-        )
-        .where(F.col("days") >= min_days)
+    spells = merge_intervals(dull_days, ["site_id"], 1, {"ghi": F.sum, "clearsky_ghi": F.sum}, min_days - 1)
+    return spells.select(
+        "site_id",
+        F.date_from_unix_date(start).alias("first_date"),
+        F.date_from_unix_date(end).alias("last_date"),
+        (end - start + 1).alias("days"),
+        (ghi / clearsky_ghi).alias("clear_sky_index"),
     )
 
 

@@ -1,4 +1,4 @@
--- Times are rounded as the decimal numbers that they were logged as, so that a half rounds away from zero.
+-- Times are rounded as the decimal numbers that they were logged as, so that a half goes away from zero.
 SELECT
     run_id, comparison_id, variant_name, rows_processed,
     coalesce(round(TRY_CAST(load_time_s::VARCHAR AS DECIMAL(38, 24)), 4)::DOUBLE, load_time_s) AS load_time_s,

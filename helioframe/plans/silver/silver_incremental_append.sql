@@ -1,4 +1,6 @@
-WITH contents AS (SELECT file_id, list((line_no, line_text) ORDER BY line_no) AS content FROM bronze_lines GROUP BY ALL),
+WITH contents AS (
+    SELECT file_id, list((line_no, line_text) ORDER BY line_no) AS content FROM bronze_lines GROUP BY ALL
+),
 files AS (
     SELECT
         file_id, station_id,

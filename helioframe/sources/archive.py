@@ -6,20 +6,25 @@ it. Readers see the same records under the same header either way.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.functions.cells import is_blank
 from helioframe.operators.joins import join_lookup
+from helioframe.operators.reuse import cached
 from helioframe.schema import BYTE_ORDER_MARK
 from helioframe.sources.folders import scratch_folder
 from helioframe.sources.tables import read_table
 
-LINES_PER_PART = 250_000
+# This many successive lines of a file always stay together.
+STRETCH_LINES = 10_000
+
+_MAX_LINES_PER_SHARD = 2_000_000
+_SHARDS_PER_CORE = 4
 
 # Spark lists folders in parallel from the first level that has more than 32. Making that the level of the
 # shards gives each task many file folders to list instead of one.
-_MIN_SHARDS_FOR_LISTING = 40
+_MIN_SHARDS_FOR_LISTING = 33
 
 # Spark's reader would skip a blank first line and take the first record for the header.
 _INVISIBLE_LINE = rf"\A[\x00-\x20{BYTE_ORDER_MARK}]*\z"
@@ -33,53 +38,70 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_lines(lines: DataFrame) -> DataFrame:
     """The header of each file that has one."""
-    return lines.where(F.col("line_no") == 1)
+    return lines.where(_is_header())
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold a record: all but headers and blank lines."""
-    return lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
+    return lines.where(~_is_header() & ~is_blank(F.col("line_text")))
 
 
-def restore_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
-    """Write each archived file below a folder ``file_id=<id>``, and return the scratch folder with them."""
-    shards = max(math.ceil(lines.count() / lines_per_part), _MIN_SHARDS_FOR_LISTING)
-    headers = header_lines(lines).select("file_id", "line_text")
-    return _write_parts(record_lines(lines), headers, "file_id", shards, lines_per_part)
+def restore_files(lines: DataFrame, folder: str | None = None) -> str:
+    """Write each archived file into a subfolder ``file_id=<id>`` of a folder, by default a scratch one."""
+    folder = folder or scratch_folder(lines.sparkSession, "bronze")
+    shards = max(math.ceil(lines.count() / _MAX_LINES_PER_SHARD), _MIN_SHARDS_FOR_LISTING)
+    records = record_lines(lines).withColumn("shard", _shard(F.lit(shards)))
+    parts = records.select("shard", "file_id").distinct().join(header_lines(lines), "file_id", "left")
+    _write_parts(_with_headers(records, parts, "file_id").repartitionById(shards, "shard"), "file_id", folder)
+    return folder
 
 
-def restore_packed(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
+def restore_packed(lines: DataFrame) -> str:
     """Like ``restore_files``, but files with the same header are packed together into a few large ones.
 
     This spares jobs that do not ask which file a record came from the cost of many small files.
     """
-    shards = max(math.ceil(lines.count() / lines_per_part), 1)
-    headers = header_lines(lines).withColumn("header", F.xxhash64("line_text"))
-    records = join_lookup(record_lines(lines), headers.select("file_id", "header"), ["file_id"], "left")
-    distinct_headers = headers.select("header", "line_text").distinct()
-    return _write_parts(records, distinct_headers, "header", shards, lines_per_part)
-
-
-def _write_parts(records: DataFrame, headers: DataFrame, group: str, shards: int, lines_per_part: int) -> str:
-    """Write one file per shard and value of ``group``: the group's header, then its records in order."""
-    stretch = F.floor(F.col("line_no") / lines_per_part)
-    sharded = records.withColumn("shard", F.pmod(F.xxhash64("file_id", stretch), F.lit(shards)))
-    header_text = F.when(~F.col("line_text").rlike(_INVISIBLE_LINE), F.col("line_text"))
-    part_headers = (
-        sharded.select("shard", group)
-        .distinct()
-        .join(headers, group, "left")
-        .withColumn("line_text", header_text.otherwise(_NAMELESS_HEADER))
-    )
-    folder = scratch_folder(records.sparkSession, "bronze")
+    folder = scratch_folder(lines.sparkSession, "bronze")
+    total, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
+    lines_per_shard = min(max(total // (_SHARDS_PER_CORE * cores), STRETCH_LINES), _MAX_LINES_PER_SHARD)
+    header = F.when(_is_header(), F.xxhash64("line_text"))
+
+    files = lines.groupBy("file_id").agg(F.max(header).alias("header"), F.count("*").alias("lines")).fillna(0)
+    packs = files.groupBy("header").agg(F.ceil(F.sum("lines") / lines_per_shard).cast("int").alias("shards"))
+    with cached(files.join(packs, "header")) as packing:
+        records = join_lookup(record_lines(lines), packing.drop("lines"), ["file_id"])
+        parts = (
+            packing.groupBy("header", "shards")
+            .agg(F.min("file_id").alias("file_id"))
+            .join(header_lines(lines), "file_id", "left")
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        )
+        all_lines = _with_headers(records.withColumn("shard", _shard(F.col("shards"))), parts, "header")
+        _write_parts(all_lines.repartition(total // lines_per_shard + 1, "shard", "header"), "header", folder)
+    return folder
+
+
+def _is_header() -> Column:
+    return F.col("line_no") == 1
+
+
+def _shard(shards: Column) -> Column:
+    return F.pmod(F.hash("file_id", F.floor(F.col("line_no") / STRETCH_LINES)), shards)
+
+
+def _with_headers(records: DataFrame, parts: DataFrame, group: str) -> DataFrame:
+    """The records, and for each part its header as a line without a number."""
+    header = F.when(~F.col("line_text").rlike(_INVISIBLE_LINE), F.col("line_text")).otherwise(_NAMELESS_HEADER)
+    return records.unionByName(parts.select("shard", group, header.alias("line_text")), allowMissingColumns=True)
+
+
+def _write_parts(lines: DataFrame, group: str, folder: str) -> None:
+    """Write one file per shard and value of ``group``, whose lines must share a partition."""
     (
-        sharded.unionByName(part_headers, allowMissingColumns=True)
-        .repartitionById(shards, F.col("shard").cast("int"))
-        .sortWithinPartitions("shard", group, F.asc_nulls_first("file_id"), F.asc_nulls_first("line_no"))
+        lines.sortWithinPartitions("shard", group, F.asc_nulls_first("file_id"), F.asc_nulls_first("line_no"))
         .select("shard", group, "line_text")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
+        .write.mode("overwrite")
+        .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
         .partitionBy("shard", group)
         .text(folder)
     )
-    return folder

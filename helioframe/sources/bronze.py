@@ -37,6 +37,11 @@ def read_typed_csv(
     return _bind_by_position(cells, schema, with_file_id)
 
 
+def read_lenient_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
+    """Like ``read_typed_csv`` with Spark's own number parser, which is faster but reads ``72F`` as 72."""
+    return spark.read.options(**_FORMAT).csv(path, schema=schema)
+
+
 def stream_typed_csv(
     spark: SparkSession, folder: str, schema: StructType = RAW_SCHEMA, *, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -61,15 +66,12 @@ def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     Names match regardless of case, byte order marks and spaces for underscores; the first match wins. A field
     that a header lacks is null, and unknown columns are dropped.
     """
-    layouts = materialize(_field_positions(spark, path))
-    width = layouts.agg(F.max(F.greatest(*COLUMN_TYPES))).first()[0] or 1
-    names = [f"cell_{index}" for index in range(width)]
+    layouts = materialize(_field_indexes(spark, path))
+    last_index = layouts.agg(F.max(F.greatest(*COLUMN_TYPES, F.lit(0)))).first()[0] or 0
+    names = [f"cell_{index}" for index in range(last_index + 1)]
     lines = spark.read.options(**_FORMAT).csv(path, schema=_as_text(names))
     lines = lines.select("_metadata.file_path", F.array(*names).alias("cells"))
-    values = {
-        name: parse_cell(F.get("cells", F.col(name) - 1), data_type)
-        for name, data_type in COLUMN_TYPES.items()
-    }
+    values = {name: parse_cell(F.get("cells", name), data_type) for name, data_type in COLUMN_TYPES.items()}
     return _select_parsed(join_lookup(lines, layouts, ["file_path"]), values)
 
 
@@ -101,8 +103,8 @@ def _select_parsed(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return evaluate_once(rows.select(*(value.alias(name) for name, value in values.items())), tested)
 
 
-def _field_positions(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file with the position of each field in its header, counted from 1; 0 if it is absent."""
+def _field_indexes(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file with the index of each field in its header; -1 if it is absent."""
     opening_blocks = (
         spark.read.text(path, recursiveFileLookup=True)
         .where(F.col("_metadata.file_block_start") == 0)
@@ -111,5 +113,5 @@ def _field_positions(spark: SparkSession, path: str) -> DataFrame:
     headers = opening_blocks.groupBy("file_path").agg(F.min_by("value", "read_order").alias("header"))
     folded = F.translate("header", f"{ascii_uppercase} {BYTE_ORDER_MARK}", f"{ascii_lowercase}_")
     return headers.withColumn("names", split_cells(folded)).select(
-        "file_path", *(F.array_position("names", name).cast("int").alias(name) for name in COLUMN_TYPES)
+        "file_path", *((F.array_position("names", name) - 1).cast("int").alias(name) for name in COLUMN_TYPES)
     )

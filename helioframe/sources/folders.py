@@ -44,6 +44,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def is_fully_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has finished writing a folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden; none if it is missing."""
     file_system, path = _resolve(spark, folder)

@@ -1,5 +1,7 @@
 """Cleaning CSV files into silver as they land."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,12 +16,19 @@ from helioframe.streaming.sinks import catch_up
 _SILVER_SCHEMA = f"file_id bigint, {CALENDAR_FIELDS}, {MEASURE_FIELDS}, timestamp timestamp_ntz"
 
 
-def stream_bronze_to_silver(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
-    """Let all archived files arrive in a landing folder, stream them into a new silver table and return it."""
-    lines = read_lines(spark, data_dir)
-    silver = folders.fresh_folder(spark, "silver")
-    files_per_batch = header_lines(lines).count() // batches + 1
-    catch_up(maintain_silver(spark, restore_files(lines), silver, files_per_batch))
+def stream_bronze_to_silver(
+    spark: SparkSession, data_dir: str, *, path: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Let all archived files arrive in a landing folder, stream them into silver and return that table.
+
+    ``path`` receives both ``landing`` and ``silver``. A run that was stopped resumes if it is given the same one.
+    """
+    path = path or folders.fresh_folder(spark, "ingest")
+    lines, landing, silver = read_lines(spark, data_dir), f"{path}/landing", f"{path}/silver"
+    if not folders.is_fully_written(spark, landing):
+        restore_files(lines, landing)
+    files_per_batch = max(math.ceil(header_lines(lines).count() / batches), 1)
+    catch_up(maintain_silver(spark, landing, silver, files_per_batch))
     return spark.read.schema(_SILVER_SCHEMA).parquet(silver)
 
 

@@ -61,7 +61,7 @@ def maintain_messages(feed: DataFrame, table: VersionedTable) -> DataStreamWrite
 def stream_station_latest(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """Stream the feed into a table of each station's newest valid reading, and mark the silent stations."""
     table = latest_table(spark, path or fresh_folder(spark, "latest"))
-    catch_up(maintain_latest(replay_feed(spark, data_dir, table.path), table))
+    catch_up(maintain_latest(replay_feed(spark, data_dir, table.path, table.columns), table))
     return with_silence(table.read()).drop("received_at")
 
 

@@ -1,31 +1,43 @@
 """The stored feed as a stream, to build a streaming table from history."""
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helioframe.schema import IRRADIANCE, MEASURES
 from helioframe.sources import folders
 from helioframe.sources.tables import read_table, stream_feed, table_path
 
 BATCHES = 3
 
 _FEED = "solar_readings"
+_MIN_ROWS_PER_TASK = 50_000
 
 
-def replay_feed(spark: SparkSession, data_dir: str, work_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Stream the feed in about ``batches`` batches.
+def replay_feed(
+    spark: SparkSession, data_dir: str, work_dir: str, measures: Collection[str] = MEASURES, batches: int = BATCHES
+) -> DataFrame:
+    """Stream the feed in about ``batches`` batches, with its irradiance and the given other measures.
 
     A stream takes whole files. A feed stored as a folder of enough files is read where it lies. Any other is
     first cut into smaller files below ``work_dir``, once, so that a restarted stream finds the same files.
     """
-    folder = table_path(data_dir, _FEED)
-    feed = read_table(spark, data_dir, _FEED)
-    copy = f"{work_dir}/replay"
-    if folders.exists(spark, f"{copy}/_SUCCESS"):
-        folder = copy
-    elif len(feed.inputFiles()) < max(batches, 2):
-        folder = copy
-        rows_per_file = math.ceil(feed.count() / batches)
-        feed.write.option("maxRecordsPerFile", rows_per_file).parquet(copy, mode="overwrite")
+    unused = [name for name in MEASURES if name not in (*measures, *IRRADIANCE)]
+    feed = read_table(spark, data_dir, _FEED).drop(*unused)
+    folder = f"{work_dir}/replay"
+    if not folders.is_fully_written(spark, folder):
+        if len(feed.inputFiles()) >= max(batches, 2):
+            folder = table_path(data_dir, _FEED)
+        else:
+            _cut_into_files(feed, folder, batches)
     files = len(spark.read.schema(feed.schema).parquet(folder).inputFiles())
-    return stream_feed(spark, folder, files_per_batch=max(round(files / batches), 1))
+    files_per_batch = math.ceil(files / batches) if files >= 2 * batches else 1
+    return stream_feed(spark, folder, files_per_batch).drop(*unused)
+
+
+def _cut_into_files(feed: DataFrame, folder: str, batches: int) -> None:
+    """Give each batch a file per core, unless the files would be tiny."""
+    rows_per_batch = math.ceil(feed.count() / batches)
+    tasks = min(rows_per_batch // _MIN_ROWS_PER_TASK + 1, feed.sparkSession.sparkContext.defaultParallelism)
+    feed.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(folder, mode="overwrite")

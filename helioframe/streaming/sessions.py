@@ -26,7 +26,7 @@ _SCHEMA = (
 def stream_sunshine_sessions(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """Stream the feed into sessions of sunny readings at most an hour apart, and return all of them."""
     table = session_table(spark, path or fresh_folder(spark, "sessions"))
-    catch_up(maintain_sessions(replay_feed(spark, data_dir, table.path), table))
+    catch_up(maintain_sessions(replay_feed(spark, data_dir, table.path, measures=()), table))
     return session_means(table.read())
 
 

@@ -16,13 +16,14 @@ from helioframe.sources.versioned import VersionedTable
 from helioframe.streaming.replay import replay_feed
 from helioframe.streaming.sinks import catch_up, publish_totals
 
-_CORRELATION = "correlation_with_relative_humidity"
+_HUMIDITY = "relative_humidity"
+_CORRELATION = f"correlation_with_{_HUMIDITY}"
 
 
 def stream_monthly_profile(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """Stream the feed into a stored monthly daylight profile, and return its final state."""
     table = profile_table(spark, path or fresh_folder(spark, "profile"))
-    catch_up(maintain_profile(replay_feed(spark, data_dir, table.path), table))
+    catch_up(maintain_profile(replay_feed(spark, data_dir, table.path, PROFILE_MEASURES), table))
     return table.read()
 
 
@@ -41,7 +42,7 @@ def maintain_profile(feed: DataFrame, table: VersionedTable) -> DataStreamWriter
 def stream_humidity_correlations(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """Stream the feed into a stored humidity study, and return its final ranking of all eight measures."""
     table = correlation_table(spark, path or fresh_folder(spark, "correlations"))
-    catch_up(maintain_correlations(replay_feed(spark, data_dir, table.path), table))
+    catch_up(maintain_correlations(replay_feed(spark, data_dir, table.path, (_HUMIDITY, *HUMIDITY_FEATURES)), table))
     features = small_table(spark, [(LABELS[name],) for name in HUMIDITY_FEATURES], "feature string")
     return order_by_strength(features.join(table.read(), "feature", "left").fillna({"pairs": 0}), _CORRELATION)
 
@@ -55,7 +56,7 @@ def correlation_table(spark: SparkSession, path: str) -> VersionedTable:
 def maintain_correlations(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Publish the correlations over all readings so far after each batch."""
     correlations = (
-        correlate_by(keep_valid(feed), [], "relative_humidity", HUMIDITY_FEATURES)
+        correlate_by(keep_valid(feed), [], _HUMIDITY, HUMIDITY_FEATURES)
         .withColumnRenamed("correlation", _CORRELATION)
         .withColumn("abs_correlation", F.abs(_CORRELATION))
     )

@@ -28,7 +28,7 @@ _SCHEMA = (
 def stream_site_windows(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """Stream the feed into three-hour windows per site that advance hourly, and return all of them."""
     table = window_table(spark, path or fresh_folder(spark, "windows"))
-    catch_up(maintain_windows(replay_feed(spark, data_dir, table.path), table))
+    catch_up(maintain_windows(replay_feed(spark, data_dir, table.path, _MEASURES), table))
     return window_means(table.read())
 
 

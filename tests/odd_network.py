@@ -12,7 +12,8 @@ NAN, INFINITY = math.nan, math.inf
 
 def odd_tables():
     lines, files = _exports()
-    stations = [(1, 1, 30), (2, 1, 30), (3, 1, 60), (4, 2, 30), (5, 2, 0), (6, 2, None), (7, 3, 10), (8, 3, -5), (50, 3, 5)]
+    stations = [(1, 1, 30), (2, 1, 30), (3, 1, 60), (4, 2, 30), (7, 3, 10), (50, 3, 5)]
+    stations += [(5, 2, 0), (6, 2, None), (8, 3, -5)]
     return {
         "solar_readings": _feed(),
         "bronze_lines": lines,
@@ -86,7 +87,8 @@ def _feed():
     for step in range(9 * 24):
         wind = 0.0 if 10 <= step <= 16 else NAN if 30 <= step <= 40 else 3.0 if 50 <= step <= 55 else step
         moment = at("2019-06-26") + timedelta(hours=step, minutes=step // 200)
-        rows.append(reading(moment, station_id=7, site_id=3, wind_speed=wind, relative_humidity=None if step % 9 < 3 else 30))
+        humidity = None if step % 9 < 3 else 30
+        rows.append(reading(moment, station_id=7, site_id=3, wind_speed=wind, relative_humidity=humidity))
 
     # The ends of the calendar, leap days, an unlisted station and site, and a station in two sites.
     for moment in ("0001-01-01 05:00", "1582-10-10 12:00", "2000-02-29 12:00", "9999-12-31 19:59"):

@@ -127,7 +127,7 @@ def assert_same_rows(actual, expected, ordered=False):
 
 def assert_matches_spec(result, name, data_dir, ordered=False):
     actual, expected = result.toArrow(), run_spec(name, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected, ordered)
 
 

@@ -17,9 +17,9 @@ from helioframe import build_silver, jobs, load_prepared, prepare
 from helioframe.functions.cells import parse_cell, split_cells
 from helioframe.functions.clock import clock_time, from_minute_number, is_real_minute, minute_number
 from helioframe.operators.prepare import normalize_columns
-from helioframe.schema import CALENDAR, CALENDAR_FIELDS, PREPARED_COLUMNS
+from helioframe.schema import CALENDAR_FIELDS, PREPARED_COLUMNS
 from helioframe.sources.archive import read_lines, record_lines, restore_files, restore_packed
-from helioframe.sources.bronze import read_inferred_csv, read_typed_csv
+from helioframe.sources.bronze import read_csv_by_header, read_inferred_csv, read_lenient_csv, read_typed_csv
 from helioframe.sources.tables import small_table
 from tests.support import (
     HEADER_LINE,
@@ -74,11 +74,8 @@ def test_real_minutes_are_those_of_the_gregorian_calendar(spark, settings, ansi)
         except (TypeError, ValueError):
             return False, None, None
 
-    columns = [F.col(name) for name in CALENDAR]
     result = small_table(spark, parts, CALENDAR_FIELDS).select(
-        is_real_minute(*columns).eqNullSafe(True),
-        clock_time(*columns),
-        from_minute_number(minute_number(clock_time(*columns))),
+        is_real_minute().eqNullSafe(True), clock_time(), from_minute_number(minute_number(clock_time()))
     )
     assert tuples(result) == [expected(fields) for fields in parts]
 
@@ -94,14 +91,16 @@ def test_known_names_are_normalized_and_others_pass_through(spark):
     [(HEADER_LINE, "\n"), ("\ufeff" + HEADER_LINE + "Unnamed: 18", "\r\n"), (HEADER_LINE.replace(" ", "_"), "\n")],
     ids=["plain", "byte order mark and named filler", "underscores"],
 )
-def test_all_three_readers_agree_on_a_file_in_the_declared_layout(spark, tmp_path, header, line_end):
+def test_all_readers_agree_on_a_file_in_the_declared_layout(spark, tmp_path, header, line_end):
     lines = [header, csv_line("2018-03-25 02:30", ghi=0.5), "", csv_line(NOON, ghi="ERR"), csv_line(NOON, pressure="?")]
     path = write_csv(tmp_path / "with space.csv", lines, line_end)
 
     typed = load_prepared(spark, path)
     assert typed.columns == list(PREPARED_COLUMNS)
-    assert tuples(typed.select("timestamp", "ghi", "pressure")) == [(at("2018-03-25 02:30"), 0.5, 1000), (at(NOON), 300, None)]
-    for other in (load_prepared(spark, path, use_schema=False), prepare(read_inferred_csv(spark, path)), prepare(typed)):
+    expected = [(at("2018-03-25 02:30"), 0.5, 1000), (at(NOON), 300, None)]
+    assert tuples(typed.select("timestamp", "ghi", "pressure")) == expected
+    for read in (read_csv_by_header, read_inferred_csv, read_lenient_csv, load_prepared):
+        other = prepare(read(spark, path))
         assert other.dtypes == typed.dtypes
         assert_same_rows(other, typed)
 
@@ -130,9 +129,10 @@ def test_silver_honours_the_save_mode(spark, tmp_path):
         build_silver(spark, bronze, silver, "error")
 
 
-def test_long_files_are_restored_in_parts_that_read_the_same(spark, odd_dir):
+def test_long_files_are_restored_in_parts_that_read_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("helioframe.sources.archive.STRETCH_LINES", 7)
     lines = read_lines(spark, odd_dir)
-    by_file, packed = restore_files(lines, lines_per_part=7), restore_packed(lines, lines_per_part=7)
+    by_file, packed = restore_files(lines), restore_packed(lines)
     assert len(list(Path(by_file).glob("*/file_id=5/*.txt"))) > 5
 
     records = read_typed_csv(spark, by_file, with_file_id=True)

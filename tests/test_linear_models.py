@@ -89,7 +89,8 @@ def test_principal_components_are_the_leading_singular_vectors(spark, data_dir):
         _, singular_values, vectors = np.linalg.svd((values - values.mean()) / values.std(ddof=0), full_matrices=False)
         for component, (eigenvalue, vector) in enumerate(zip(singular_values[:3] ** 2 / len(values), vectors), 1):
             loadings = vector * np.sign(max(vector, key=abs))
-            expected += [(component, LABELS[name], loading, eigenvalue, eigenvalue / 9) for name, loading in zip(features, loadings)]
+            for name, loading in zip(features, loadings):
+                expected.append((component, LABELS[name], loading, eigenvalue, eigenvalue / 9))
     assert_same_rows(jobs.weather_principal_components(spark, data_dir), expected)
 
 

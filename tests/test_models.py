@@ -13,7 +13,12 @@ from tests.odd_network import weather_series
 from tests.support import assert_same_rows, reading, run_spec, to_pandas, tuples, write_tables
 
 PREDICTING_JOBS = [jobs.ghi_weather_model, jobs.next_hour_ghi_forecast, jobs.humidity_band_classifier]
-LEARNING_JOBS = [*PREDICTING_JOBS, jobs.humidity_feature_importance, jobs.weather_regime_clusters, jobs.sensor_anomaly_scores]
+LEARNING_JOBS = [
+    *PREDICTING_JOBS,
+    jobs.humidity_feature_importance,
+    jobs.weather_regime_clusters,
+    jobs.sensor_anomaly_scores,
+]
 
 on_filled_data_sets = pytest.mark.parametrize("data_dir", ["medium", "odd"], indirect=True)
 

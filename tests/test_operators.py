@@ -84,8 +84,8 @@ def test_successive_positions_bridge_empty_blocks(spark, short_blocks):
     assert_same_rows(result, [(key, *step) for key, own in positions.items() for step in pairwise(own)])
 
 
-@pytest.mark.parametrize("max_pause", [0, 1, 4, 25])
-def test_intervals_merge_as_in_a_single_sweep(spark, short_blocks, max_pause):
+@pytest.mark.parametrize(("max_pause", "min_length"), [(0, 0), (1, 0), (1, 4), (4, 0), (25, 0)])
+def test_intervals_merge_as_in_a_single_sweep(spark, short_blocks, max_pause, min_length):
     chance = random.Random(max_pause)
     starts = [(key, chance.randrange(-400, 400)) for key in range(40) for _ in range(key * 3)]
     rows = [(key, start, start + chance.choice([0, 0, 0, 1, 3, 10, 35]), 1, chance.random()) for key, start in starts]
@@ -98,7 +98,8 @@ def test_intervals_merge_as_in_a_single_sweep(spark, short_blocks, max_pause):
         expected.append((key, start, end, count, peak))
 
     intervals = small_table(spark, rows, "key int, start int, end int, count int, peak double")
-    assert_same_rows(series.merge_intervals(intervals, ["key"], max_pause, {"count": F.sum, "peak": F.max}), expected)
+    merged = series.merge_intervals(intervals, ["key"], max_pause, {"count": F.sum, "peak": F.max}, min_length)
+    assert_same_rows(merged, [row for row in expected if row[2] - row[1] >= min_length])
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -148,4 +149,5 @@ def test_every_kind_of_correlation_is_null_exactly_where_it_is_undefined(spark,
     target, *features = columns
     assert_same_rows(correlate(rows, target, features), [tuple(expected(target, name)[1] for name in features)])
     assert_same_rows(correlate_by(rows, [], target, features), [(name, *expected(target, name)) for name in features])
-    assert_same_rows(correlate_all(rows, list(columns)), [(*pair, *expected(*pair)) for pair in combinations(columns, 2)])
+    all_pairs = [(*pair, *expected(*pair)) for pair in combinations(columns, 2)]
+    assert_same_rows(correlate_all(rows, list(columns)), all_pairs)

@@ -46,8 +46,8 @@ def results(spark, tmp_path_factory):
     """The results of a report whose folders held the remains of an earlier, stopped run."""
     root = tmp_path_factory.mktemp("report")
     bronze = write_csv(root / "bronze.csv", [HEADER_LINE, *KEPT, *DROPPED])
-    for leftover in ("silver/part-0.parquet", "results/baseline_monthly/part-0.csv", "results/experiment_metrics/part-0.csv"):
-        write_csv(root / leftover, ["half", "written"])
+    for folder in ("silver", "results/baseline_monthly", "results/experiment_metrics"):
+        write_csv(root / folder / "part-0.csv", ["half", "written"])
     main(["report", "--bronze", bronze, "--silver", str(root / "silver"), "--results", str(root / "results")])
     return root / "results"
 
@@ -115,7 +115,7 @@ def test_missing_input_stops_the_report_before_anything_is_replaced(spark, tmp_p
     kept = tmp_path / "silver" / "part-0.parquet"
     write_csv(kept, ["earlier output"])
     with pytest.raises(SystemExit, match="bronze input is missing"):
-        main(["report", "--bronze", str(tmp_path / "nowhere"), "--silver", str(kept.parent), "--results", str(tmp_path)])
+        main(["report", "--bronze", f"{tmp_path}/nowhere", "--silver", str(kept.parent), "--results", str(tmp_path)])
     with pytest.raises(FileNotFoundError, match="bronze input is missing"):
         jobs.solar_batch_report(spark, str(tmp_path), silver=str(kept.parent))
     assert kept.exists()

@@ -3,10 +3,32 @@
 import pytest
 
 from helioframe import jobs
+from helioframe.operators import joins, series
 from helioframe.specs import has_spec
 from tests.support import assert_matches_spec, nothing_is_cached
 
-ORDERED = {"monthly_daylight_profile", "monthly_conditions", "humidity_band_summary", "humidity_study", "prepared_preview"}
+ORDERED = {
+    "humidity_band_summary",
+    "humidity_study",
+    "monthly_conditions",
+    "monthly_daylight_profile",
+    "prepared_preview",
+}
+SPLITTING_JOBS = [
+    "bronze_feed_reconciliation",
+    "daily_insolation",
+    "ghi_ramp_events",
+    "humidity_rank_correlations",
+    "load_and_prepare_inferred",
+    "low_sun_spells",
+    "peak_ghi_conditions",
+    "reading_gaps",
+    "short_gap_interpolation",
+    "silver_incremental_append",
+    "stream_sunshine_sessions",
+    "stuck_sensor_runs",
+    "temperature_outliers",
+]
 
 
 @pytest.mark.parametrize("data_dir", ["medium", "odd", "empty"], indirect=True)
@@ -15,3 +37,20 @@ def test_job_returns_what_its_statement_does(spark, name, data_dir):
     assert_matches_spec(getattr(jobs, name)(spark, data_dir), name, data_dir, ordered=name in ORDERED)
     assert nothing_is_cached(spark)
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize("name", SPLITTING_JOBS)
+def test_the_ways_taken_by_huge_inputs_give_the_same_result(spark, settings, monkeypatch, odd_dir, name):
+    """No lookup fits a broadcast, series span many blocks, and the session has other habits."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(series, "BLOCK_LENGTH", 7)
+    settings(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.ansi.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.session.timeZone": "Pacific/Chatham",
+        }
+    )
+    assert_matches_spec(getattr(jobs, name)(spark, odd_dir), name, odd_dir)

@@ -58,7 +58,7 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", TABLES)
-def test_stops_just_before_and_just_after_a_commit_lose_and_double_nothing(spark, scattered_dir, odd_dir, tmp_path, name):
+def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(spark, scattered_dir, odd_dir, tmp_path, name):
     job, table = getattr(jobs, name), TABLES[name](spark, str(tmp_path))
     with stop_at_commit(2), pytest.raises(StreamingQueryException, match="Stopped"):
         job(spark, scattered_dir, path=table.path)
@@ -78,7 +78,8 @@ def test_a_feed_in_one_file_is_replayed_in_several_batches_and_only_once(spark,
     finished = table.latest()
     assert finished.batch_id >= 2
 
-    assert_matches_spec(jobs.stream_monthly_profile(spark, small_dir, path=table.path), "stream_monthly_profile", small_dir)
+    restarted = jobs.stream_monthly_profile(spark, small_dir, path=table.path)
+    assert_matches_spec(restarted, "stream_monthly_profile", small_dir)
     assert table.latest() == finished
 
 
@@ -100,7 +101,8 @@ def test_a_late_reading_finds_a_session_that_ends_in_a_later_month(spark, delive
     september = table.latest().periods["2018-09-01"]
 
     extended = deliver(sessions.maintain_sessions, table, [reading("2018-06-28 23:00")])
-    assert_same_rows(extended.select("session_start", "rows"), [(at("2018-06-28 23:00"), 73), (at("2018-09-01 12:00"), 1)])
+    expected = [(at("2018-06-28 23:00"), 73), (at("2018-09-01 12:00"), 1)]
+    assert_same_rows(extended.select("session_start", "rows"), expected)
     assert table.latest().periods["2018-09-01"] == september
 
 
@@ -111,3 +113,10 @@ def test_a_restarted_landing_stream_takes_only_the_new_files(spark, tmp_path):
         write_csv(landing / folder / "export.csv", lines)
         catch_up(maintain_silver(spark, str(landing), silver))
     assert_same_rows(spark.read.parquet(silver).select("file_id", "ghi"), [(1, 300), (5_000_000_000, 300), (None, 300)])
+
+
+def test_the_landing_job_runs_in_several_batches_and_a_rerun_adds_nothing(spark, odd_dir, tmp_path):
+    jobs.stream_bronze_to_silver(spark, odd_dir, path=str(tmp_path))
+    rerun = jobs.stream_bronze_to_silver(spark, odd_dir, path=str(tmp_path))
+    assert_matches_spec(rerun, "stream_bronze_to_silver", odd_dir)
+    assert len(list((tmp_path / "silver" / "_checkpoint" / "commits").glob("[0-9]"))) == 3
