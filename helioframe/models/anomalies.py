@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from helioframe.functions.numeric import all_finite, clamp
 from helioframe.functions.solar import is_daylight
 from helioframe.models.training import MAX_IRRADIANCE, plausible, within
+from helioframe.operators.joins import join_lookup
 from helioframe.operators.regression import Scaling, measure_correlations, measure_scaling
 from helioframe.operators.reuse import evaluate_once, materialize
-from helioframe.plans.inputs import current_readings
+from helioframe.operators.versions import current_versions
+from helioframe.plans.inputs import prepared_readings
 from helioframe.sources.tables import small_table
 
 SIGNALS = (
@@ -77,8 +79,11 @@ def sensor_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: floa
     null if nothing could be judged. ``suspect_measures`` lists the signals above ``threshold``. A broken relation
     implicates all of its members, since the data cannot tell which of them is off.
     """
-    day = ["station_id", F.col("timestamp").cast("date").alias("date")]
-    signals = materialize(current_readings(spark, data_dir).select(*day, *_signals()))
+    prepared = prepared_readings(spark, data_dir)
+    site_pressures = materialize(prepared.groupBy("site_id").agg(F.avg(plausible("pressure")).alias("site_pressure")))
+    readings = join_lookup(current_versions(prepared), site_pressures, ["site_id"])
+    signals = materialize(readings.select("station_id", F.col("timestamp").cast("date").alias("date"), *_signals()))
+
     capped = F.least(F.abs("surprise"), F.lit(_MAX_SURPRISE))
     per_signal = (
         surprises(signals, learn_behaviour(signals))
@@ -132,7 +137,10 @@ def _weighted_sum(names: Iterable[str], weights: Iterable[Column | float]) -> Co
 
 
 def _signals() -> list[Column]:
-    """The measures in forms in which their relations are nearly linear. Irradiance says nothing at night."""
+    """The measures in forms in which their relations are nearly linear.
+
+    Irradiance says nothing at night. Pressure is taken against the site's mean, or altitude would be a fault.
+    """
     sun_height = F.cos(F.radians(within(F.col("solar_zenith_angle"), 0, 180)))
     is_lit = is_daylight() | (sun_height > 0)
 
@@ -144,7 +152,10 @@ def _signals() -> list[Column]:
         "dni": irradiance("dni") * clamp(sun_height, 0, 1),
         "dhi": irradiance("dhi"),
         "clearsky_ghi": irradiance("clearsky_ghi"),
+        "temperature": plausible("temperature"),
         "dew_point": within(F.col("dew_point"), -80, 60),
         "relative_humidity": F.log(plausible("relative_humidity")),
+        "wind_speed": plausible("wind_speed"),
+        "pressure": plausible("pressure") - F.col("site_pressure"),
     }
-    return [(forms[name] if name in forms else plausible(name)).alias(name) for name in SIGNALS]
+    return [forms[name].alias(name) for name in SIGNALS]
