@@ -62,5 +62,6 @@ def _is_among(months: list[tuple[int, int]]) -> Column:
 
 
 def _write_months(prepared: DataFrame, silver: str, overwrite_mode: str) -> None:
-    writer = prepared.hint("rebalance", *_MONTH).write.option("partitionOverwriteMode", overwrite_mode)
+    """The feed is roughly in time order, so each task holds few months and the rows need no shuffle."""
+    writer = prepared.write.option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(silver, mode="overwrite", partitionBy=_MONTH)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from helioframe.functions.cells import is_blank
 from helioframe.operators.joins import join_lookup
-from helioframe.operators.reuse import cached
+from helioframe.operators.reuse import materialize
 from helioframe.schema import BYTE_ORDER_MARK
 from helioframe.sources.folders import scratch_folder
 from helioframe.sources.tables import read_table
@@ -68,16 +68,17 @@ def restore_packed(lines: DataFrame) -> str:
 
     files = lines.groupBy("file_id").agg(F.max(header).alias("header"), F.count("*").alias("lines")).fillna(0)
     packs = files.groupBy("header").agg(F.ceil(F.sum("lines") / lines_per_shard).cast("int").alias("shards"))
-    with cached(files.join(packs, "header")) as packing:
-        records = join_lookup(record_lines(lines), packing.drop("lines"), ["file_id"])
-        parts = (
-            packing.groupBy("header", "shards")
-            .agg(F.min("file_id").alias("file_id"))
-            .join(header_lines(lines), "file_id", "left")
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        )
-        all_lines = _with_headers(records.withColumn("shard", _shard(F.col("shards"))), parts, "header")
-        _write_parts(all_lines.repartition(total // lines_per_shard + 1, "shard", "header"), "header", folder)
+    packing = materialize(files.join(packs, "header").drop("lines"))
+
+    records = join_lookup(record_lines(lines), packing, ["file_id"]).withColumn("shard", _shard(F.col("shards")))
+    parts = (
+        packing.groupBy("header", "shards")
+        .agg(F.min("file_id").alias("file_id"))
+        .join(header_lines(lines), "file_id", "left")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    )
+    tasks = total // lines_per_shard + 1
+    _write_parts(_with_headers(records, parts, "header").repartition(tasks, "shard", "header"), "header", folder)
     return folder
 
 

@@ -21,7 +21,11 @@ def apply_batches(
 
 
 def publish_totals(aggregate: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Replace the table with the current result of a streaming aggregation after each batch."""
+    """Replace the table with the current result of a streaming aggregation after each batch.
+
+    Spark keeps one state store per shuffle partition, so a few totals are best run with a low
+    ``spark.sql.shuffle.partitions``. The rows are summed before the shuffle in any case.
+    """
     return _writer(aggregate, table).outputMode("complete").foreachBatch(table.overwrite)
 
 
