@@ -4,6 +4,7 @@ from helioframe.models.anomalies import sensor_anomaly_scores
 from helioframe.models.humidity import humidity_band_classifier, humidity_feature_importance
 from helioframe.models.irradiance import ghi_weather_model, next_hour_ghi_forecast
 from helioframe.models.regimes import weather_regime_clusters
+from helioframe.plans.correlations.effects import station_month_effects
 from helioframe.plans.correlations.humidity import (
     humidity_anomaly_correlations,
     humidity_rank_correlations,
@@ -11,12 +12,7 @@ from helioframe.plans.correlations.humidity import (
     seasonal_humidity_correlations,
     site_humidity_rankings,
 )
-from helioframe.plans.correlations.linear import (
-    humidity_linear_model,
-    robust_station_gain,
-    site_ghi_models,
-    station_month_effects,
-)
+from helioframe.plans.correlations.linear import humidity_linear_model, robust_station_gain, site_ghi_models
 from helioframe.plans.correlations.structure import correlation_matrix, weather_principal_components
 from helioframe.plans.estimates.sampling import monthly_ghi_bootstrap, stratified_daylight_sample
 from helioframe.plans.estimates.sketches import approx_daylight_quantiles, approx_network_coverage

@@ -14,7 +14,9 @@ from helioframe.operators.ranks import running_totals
 # A feature adds nothing if the others leave less than this share of its variance unexplained.
 COLLINEARITY_LIMIT = 1e-11
 
-_SUMMATION_NOISE = 1e-13
+# Below these shares, what is left of a variance or of a derivative is rounding noise and counts as zero.
+_VARIANCE_NOISE = 1e-13
+_DERIVATIVE_NOISE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,16 @@ def measure_scaling(rows: DataFrame, columns: Sequence[str]) -> Scaling:
 
 def measure_correlations(rows: DataFrame, scaling: Scaling) -> np.ndarray:
     """The correlation matrix of the rows behind ``scaling``, from one more scan. Constants get zeros."""
-    width = len(scaling.columns)
     scaled = rows.select(*scaling.scaled()).toDF(*scaling.columns)
     pairs = combinations_with_replacement(scaling.columns, 2)
     sums = scaled.agg(*(F.sum(F.col(first) * F.col(second)) for first, second in pairs)).first()
+    return symmetric_matrix([total or 0.0 for total in sums], len(scaling.columns)) / max(scaling.rows, 1)
 
+
+def symmetric_matrix(upper_triangle: Sequence[float], width: int) -> np.ndarray:
+    """The symmetric matrix with these entries, row by row, on and above its diagonal."""
     matrix = np.zeros((width, width))
-    matrix[np.triu_indices(width)] = [(total or 0.0) / max(scaling.rows, 1) for total in sums]
+    matrix[np.triu_indices(width)] = upper_triangle
     return matrix + np.triu(matrix, 1).T
 
 
@@ -79,7 +84,7 @@ def least_squares_by(rows: DataFrame, keys: Sequence[str], target: str, features
 
     solved = moments.withColumn("matrix", _eliminate(F.transform(matrix, to_correlations), last))
     slopes = [F.try_divide(matrix[index][last] * scale[last], scale[index]) for index in range(last)]
-    unexplained = F.when(matrix[last][last] < _SUMMATION_NOISE, 0.0).otherwise(matrix[last][last])
+    unexplained = F.when(matrix[last][last] < _VARIANCE_NOISE, 0.0).otherwise(matrix[last][last])
     return solved.select(
         *keys,
         "rows",
@@ -118,23 +123,20 @@ def huber_slope_by(rows: DataFrame, keys: Sequence[str], x: Column, y: Column, t
             ((y - direction * threshold) / x).alias("slope"),
             (direction * x * x).alias("rise"),
             (threshold * x - direction * x * y).alias("lift"),
+            (threshold * x / 2).alias("pull"),
         )
 
+    amounts = ["rise", "lift", "pull"]
     bends = (
         rows.select(*keys, F.inline(F.array(bend(1), bend(-1))))
         .groupBy(*keys, "slope")
-        .agg(F.sum("rise").alias("rise"), F.sum("lift").alias("lift"))
-    )
-    # The derivative starts at minus half of the total lift, where every residual is above the band.
-    slope, span = F.col("slope"), F.col("total_lift")
-    derivative = (F.col("running_rise") * slope + F.col("running_lift")) / span - 0.5
-    is_past_zero = derivative >= -_SUMMATION_NOISE
-    bracket = running_totals(bends, keys, "slope", ["rise", "lift"]).groupBy(*keys).agg(
-        F.max(F.when(~is_past_zero, slope)).alias("left"),
-        F.max(F.when(~is_past_zero, derivative)).alias("below"),
-        F.min(F.when(is_past_zero, slope)).alias("right"),
-        F.min(F.when(is_past_zero, F.greatest(derivative, F.lit(0.0)))).alias("above"),
+        .agg(*(F.sum(name).alias(name) for name in amounts))
     )
-    left, right, below, above = map(F.col, ("left", "right", "below", "above"))
-    crossing = left + (right - left) * below / (below - above)
-    return bracket.select(*keys, F.coalesce(crossing, right, left).alias("slope"))
+
+    # Before the first bend, every residual is above the band and pulls the slope upwards with all its force.
+    slope, full_pull = F.col("slope"), F.col("total_pull")
+    derivative = F.col("running_rise") * slope + F.col("running_lift") - full_pull
+    noise = _DERIVATIVE_NOISE * full_pull
+    overshoot = F.when(derivative > noise, F.try_divide(derivative, F.col("running_rise") - F.col("rise")))
+    first_zero = F.min_by(slope - F.zeroifnull(overshoot), F.when(derivative >= -noise, slope))
+    return running_totals(bends, keys, "slope", amounts).groupBy(*keys).agg(first_zero.alias("slope"))

@@ -1,9 +1,7 @@
-"""Linear models, which show the effect of one measure, place or season with the others held fixed."""
-
-from itertools import combinations_with_replacement
+"""Linear models, which show the effect of one measure with the others held fixed."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.functions.numeric import all_finite
@@ -15,14 +13,11 @@ from helioframe.operators.regression import (
     measure_correlations,
     measure_scaling,
 )
-from helioframe.operators.reuse import materialize
 from helioframe.plans.inputs import daylight_readings, prepared_readings
 from helioframe.schema import GHI_FEATURES, HUMIDITY_FEATURES, LABELS
 from helioframe.sources.tables import small_table
 
-_MONTHS = range(1, 13)
 _TERM_SCHEMA = "term string, coefficient double, standardized double, rows bigint, r_squared double"
-_EFFECT_SCHEMA = "factor string, level_id bigint, rows bigint, avg_ghi double, adjusted_ghi double"
 
 
 def humidity_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,77 +74,3 @@ def robust_station_gain(
         .join(robust, "station_id")
         .select("station_id", "rows", F.col("slope").alias("gain"), "plain_gain")
     )
-
-
-def station_month_effects(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:
-    """Daylight GHI split into an effect of each station and an effect of each calendar month.
-
-    ``adjusted_ghi`` is the overall mean plus the effect. It lets stations that measured in different months be
-    compared, and gives a monthly profile that does not depend on which stations were active. The effects
-    minimize the squared residuals plus ``penalty`` times their own squares.
-    """
-    stations = materialize(_monthly_totals(daylight_readings(spark, data_dir).where(all_finite(["ghi"]))))
-    month_rows, month_sums = (np.array(totals) for totals in _sum_by_month(stations, "counts", "sums"))
-    overall_mean = month_sums.sum() / max(month_rows.sum(), 1)
-
-    # Given the month effects, a station's effect is what they leave of its excess, shrunk towards zero.
-    excess = F.col("sum_ghi") - overall_mean * F.col("rows")
-    shrinkage = 1 / (F.col("rows") + penalty)
-    overlap, explained = _eliminate_stations(stations, excess, shrinkage)
-    month_excess = month_sums - overall_mean * month_rows
-    month_effects = np.linalg.solve(np.diag(month_rows + penalty) - overlap, month_excess - explained)
-
-    seasonal_excess = sum(F.col("counts")[index] * effect for index, effect in enumerate(month_effects))
-    by_station = stations.select(
-        F.lit("station"),
-        "station_id",
-        "rows",
-        F.col("sum_ghi") / F.col("rows"),
-        (excess - seasonal_excess) * shrinkage + overall_mean,
-    )
-    by_month = [
-        ("month", month, rows, total / rows, overall_mean + effect)
-        for month, rows, total, effect in zip(_MONTHS, month_rows, month_sums, month_effects)
-        if rows
-    ]
-    return small_table(spark, by_month, _EFFECT_SCHEMA).union(by_station)
-
-
-def _monthly_totals(daylight: DataFrame) -> DataFrame:
-    """One row per station with its readings and their GHI, in all and as arrays of twelve months."""
-    cells = daylight.groupBy("station_id", "month").agg(F.count("*").alias("rows"), F.sum("ghi").alias("ghi"))
-
-    def by_month(name: str) -> Column:
-        return F.array(*(F.sum(F.when(F.col("month") == month, F.col(name)).otherwise(0)) for month in _MONTHS))
-
-    return cells.groupBy("station_id").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("ghi").alias("sum_ghi"),
-        by_month("rows").alias("counts"),
-        by_month("ghi").alias("sums"),
-    )
-
-
-def _sum_by_month(stations: DataFrame, *names: str) -> list[list[float]]:
-    sums = (F.array(*(F.sum(F.col(name)[index]) for index in range(len(_MONTHS)))) for name in names)
-    return [[total or 0 for total in totals] for totals in stations.agg(*sums).first()]
-
-
-def _eliminate_stations(stations: DataFrame, excess: Column, shrinkage: Column) -> tuple[np.ndarray, np.ndarray]:
-    """What the station effects add to the twelve equations of the months: their Schur complement.
-
-    With it, the months are solved exactly by a 12 by 12 system, however many stations there are.
-    """
-    counts = [F.col("counts")[index] for index in range(len(_MONTHS))]
-    weight = F.col("weight")
-    pair_sums, excess_sums = (
-        stations.withColumns({"weight": shrinkage, "excess": excess})
-        .agg(
-            F.array(*(F.sum(weight * one * other) for one, other in combinations_with_replacement(counts, 2))),
-            F.array(*(F.sum(weight * count * F.col("excess")) for count in counts)),
-        )
-        .first()
-    )
-    overlap = np.zeros((len(_MONTHS), len(_MONTHS)))
-    overlap[np.triu_indices_from(overlap)] = [total or 0.0 for total in pair_sums]
-    return overlap + np.triu(overlap, 1).T, np.array([total or 0.0 for total in excess_sums])

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from helioframe.functions.clock import minute_number
 from helioframe.functions.statistics import pooled_means, sums_and_counts
+from helioframe.operators.joins import join_lookup
 from helioframe.operators.ranks import cumulative_histogram, top_per_group
+from helioframe.operators.reuse import materialize
 from helioframe.operators.series import with_neighbours
 from helioframe.operators.versions import distinct_messages
 from helioframe.plans.inputs import current_readings, daylight_readings
@@ -13,11 +15,20 @@ from helioframe.schema import GHI_FEATURES
 
 
 def top_ghi_readings(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """The strongest GHI readings of each site and year, with the conditions in that minute."""
-    messages = distinct_messages(daylight_readings(spark, data_dir))
+    """The strongest GHI readings of each site and year, with the conditions in that minute.
+
+    No reading below the ``count`` highest distinct values can be among them. Finding that floor first means
+    that only the few readings above it are shuffled to drop their copies.
+    """
+    keys = ["site_id", "year"]
+    daylight = daylight_readings(spark, data_dir)
+    highest = top_per_group(daylight.select(*keys, "ghi").distinct(), keys, [F.desc("ghi")], count, "place")
+    floors = materialize(highest.groupBy(*keys).agg(F.min("ghi").alias("floor")))
+    contenders = distinct_messages(join_lookup(daylight, floors, keys).where(F.col("ghi") >= F.col("floor")))
+
     strongest_first = [F.desc("ghi"), F.asc("timestamp"), F.asc("reading_id")]
-    return top_per_group(messages, ["site_id", "year"], strongest_first, count, "ghi_rank").select(
-        "site_id", "year", "ghi_rank", "reading_id", "station_id", "timestamp", "ghi", *GHI_FEATURES
+    return top_per_group(contenders, keys, strongest_first, count, "ghi_rank").select(
+        *keys, "ghi_rank", "reading_id", "station_id", "timestamp", "ghi", *GHI_FEATURES
     )
 
 

@@ -26,9 +26,8 @@ _SHARDS_PER_CORE = 4
 # shards gives each task many file folders to list instead of one.
 _MIN_SHARDS_FOR_LISTING = 33
 
-# Spark's reader would skip a blank first line and take the first record for the header.
+# Spark's reader skips such a line, even as a header. A trailing comma makes it count and changes no value.
 _INVISIBLE_LINE = rf"\A[\x00-\x20{BYTE_ORDER_MARK}]*\z"
-_NAMELESS_HEADER = ","
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +91,10 @@ def _shard(shards: Column) -> Column:
 
 def _with_headers(records: DataFrame, parts: DataFrame, group: str) -> DataFrame:
     """The records, and for each part its header as a line without a number."""
-    header = F.when(~F.col("line_text").rlike(_INVISIBLE_LINE), F.col("line_text")).otherwise(_NAMELESS_HEADER)
-    return records.unionByName(parts.select("shard", group, header.alias("line_text")), allowMissingColumns=True)
+    headers = parts.select("shard", group, "line_text").fillna({"line_text": ""})
+    text = F.col("line_text")
+    visible = F.when(text.rlike(_INVISIBLE_LINE), F.concat(text, F.lit(","))).otherwise(text)
+    return records.unionByName(headers, allowMissingColumns=True).withColumn("line_text", visible)
 
 
 def _write_parts(lines: DataFrame, group: str, folder: str) -> None:

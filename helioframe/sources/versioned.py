@@ -65,7 +65,8 @@ class VersionedTable:
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods in which some rows fall: at most one per month of the calendar."""
-        return {str(period) for (period,) in rows.select(self.period()).distinct().collect()}
+        periods = rows.select(self.period().alias("period")).distinct()
+        return {period for (period,) in periods.select(F.col("period").cast("string")).collect()}
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all periods or of some."""

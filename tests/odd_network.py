@@ -132,6 +132,7 @@ def _exports():
         ",,,",
         "",
         "   ",
+        "\t",
     ]
     swapped = HEADER_LINE.replace("DHI", "_").replace("GHI", "DHI").replace("_", "GHI")
     contents = {

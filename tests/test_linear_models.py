@@ -136,6 +136,6 @@ def test_gain_is_the_smallest_of_equally_good_ones_and_ignores_spikes(spark, tmp
     def station(station_id, values):
         return [reading("2018-06-01 12:00", station_id=station_id, dni=0, dhi=100.1, ghi=ghi) for ghi in values]
 
-    rows = station(1, [70.7] * 5 + [400.3] * 5) + station(2, [90] * 20 + [1500]) + station(3, [90] * 9)
+    rows = station(1, [70.7] * 5 + [400.3] * 5) + station(2, [90] * 20 + [1500, 3.4e38]) + station(3, [90] * 9)
     result = jobs.robust_station_gain(spark, write_tables(tmp_path, solar_readings=rows))
-    assert_same_rows(result.drop("plain_gain"), [(1, 10, 80.7 / 100.1), (2, 21, 90.5 / 100.1)])
+    assert_same_rows(result.drop("plain_gain"), [(1, 10, 80.7 / 100.1), (2, 22, 91 / 100.1)])

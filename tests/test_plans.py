@@ -36,7 +36,6 @@ ONE_SCAN_JOBS = [
     "site_monthly_conditions",
     "stratified_daylight_sample",
     "stuck_sensor_runs",
-    "top_ghi_readings",
     "typical_year_months",
     "year_over_year_ghi",
 ]

@@ -28,6 +28,7 @@ SPLITTING_JOBS = [
     "stream_sunshine_sessions",
     "stuck_sensor_runs",
     "temperature_outliers",
+    "top_ghi_readings",
 ]
 
 
