@@ -1,7 +1,7 @@
 """Correlations of every column with every other, each over the rows in which both are present.
 
 As aggregate expressions, 78 pairs need about a thousand running values, far more than Spark compiles into one
-stage. Four matrix products per Arrow batch give the same sums several times faster. Each task emits one small
+stage. A few matrix products per Arrow batch give the same sums several times faster. Each task emits one small
 summary per pair, and Spark merges these.
 """
 
@@ -63,39 +63,44 @@ def _summarizer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     Entry ``[i, j]`` of each matrix describes column ``i`` over the rows in which column ``j`` is present too.
     """
 
+    def moments(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """The counts, means, squares and products of one batch. A value that is not finite spoils its pairs."""
+        finite, weights = np.isfinite(values), present.astype(float)
+        # Centring on the median keeps the sums small whatever the offset and the spikes of a column.
+        centre = np.array([[np.median(row[ok]) if ok.any() else 0.0] for row, ok in zip(values, finite)])
+        centred = np.where(finite, values - centre, 0.0)
+
+        count, sums = weights @ weights.T, centred @ weights.T
+        drift = sums / np.maximum(count, 1)
+        squares = (centred * centred) @ weights.T - sums * drift
+        squares[(weights - finite) @ weights.T > 0] = np.nan
+        return np.stack([count, centre + drift, squares, centred @ centred.T - sums * drift.T])
+
+    def combine(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """The moments of two sets of rows together, by the update of Chan, Golub and LeVeque."""
+        (old_count, old_mean, *_), (new_count, new_mean, *_) = old, new
+        count, _, squares, products = old + new
+        share, step = new_count / np.maximum(count, 1), new_mean - old_mean
+        between = old_count * share * step
+        return np.stack([count, old_mean + share * step, squares + between * step, products + between * step.T])
+
+    def lowest(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """The least values of one batch. The complete rows count for every pair, and are searched only once."""
+        complete = present.all(axis=0)
+        in_complete = values.compress(complete, axis=1).min(axis=1, initial=np.inf, keepdims=True)
+        in_others = [np.fmin.reduce(values[:, has], axis=1, initial=np.inf) for has in present & ~complete]
+        return np.fmin(in_complete, np.transpose(in_others))
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, mean, squares, products = np.zeros((4, width, width))
+        totals = np.zeros((4, width, width))
         low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-
         for batch in batches:
             values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
             present = np.stack([column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns])
-            finite, weights = np.isfinite(values), present.astype(float)
-
-            # Centring on the median keeps the sums small whatever the offset and the spikes of a column.
-            centre = np.array([[np.median(row[ok]) if ok.any() else 0.0] for row, ok in zip(values, finite)])
-            centred = np.where(finite, values - centre, 0.0)
-            new_count, sums = weights @ weights.T, centred @ weights.T
-            drift = sums / np.maximum(new_count, 1)
-
-            share = new_count / np.maximum(count + new_count, 1)
-            step = centre + drift - mean
-            squares += (centred * centred) @ weights.T - sums * drift + count * share * step * step
-            products += centred @ centred.T - sums * drift.T + count * share * step * step.T
-            mean += share * step
-            count += new_count
-
-            for index in np.flatnonzero((present & ~finite).any(axis=1)):
-                squares[index, present[:, present[index] & ~finite[index]].any(axis=1)] = np.nan
-
-            complete = present.all(axis=0)
-            whole, partial = values.compress(complete, axis=1), values.compress(~complete, axis=1)
-            for extreme, bound in ((np.fmin, low), (np.fmax, high)):
-                extreme(bound, extreme.reduce(whole, axis=1, initial=np.nan, keepdims=True), out=bound)
-                for index, has_value in enumerate(present.compress(~complete, axis=1)):
-                    found = extreme.reduce(partial.compress(has_value, axis=1), axis=1, initial=np.nan)
-                    bound[:, index] = extreme(bound[:, index], found)
+            totals = combine(totals, moments(values, present))
+            low, high = np.fmin(low, lowest(values, present)), np.fmax(high, -lowest(-values, present))
 
+        count, mean, squares, products = totals
         upper = np.triu_indices(width, 1)
         matrices = (count, mean, mean.T, squares, squares.T, products, low, low.T, high, high.T)
         fields = {name: matrix[upper] for name, matrix in zip(_SUMMARY_FIELDS, matrices)}

@@ -36,18 +36,24 @@ def with_neighbours(
     return lent.withColumns(columns(window)).where(F.col("_block") == _block(here)).drop("_block")
 
 
-def successive_positions(series: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """Every two successive distinct positions of a series as ``earlier`` and ``later``, however far apart."""
-    points = series.select(*keys, position).distinct().withColumn("_block", _block(F.col(position)))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
-    inside = points.select(
-        *keys, F.lag(position).over(in_block).alias("earlier"), F.col(position).alias("later")
-    )
+def long_steps(series: DataFrame, keys: Sequence[str], position: str, limits: DataFrame) -> DataFrame:
+    """Successive positions of a series, ``earlier`` and ``later``, that are over ``max_step`` apart, however far.
 
-    ends = points.groupBy(*keys, "_block").agg(F.min(position).alias("later"), F.max(position).alias("last"))
-    block_by_block = Window.partitionBy(*keys).orderBy("_block")
-    across = ends.select(*keys, F.lag("last").over(block_by_block).alias("earlier"), "later")
-    return inside.unionByName(across).where(F.col("earlier").isNotNull())
+    ``limits`` has one row with ``max_step`` for each series that is of interest. It is joined to the blocks and
+    not to the rows, so it may be of any size.
+    """
+    block = [*keys, "_block"]
+    points = series.select(*keys, F.col(position).alias("later")).distinct()
+    points = points.withColumn("_block", _block(F.col("later")))
+    ends = points.groupBy(*block).agg(F.min("later").alias("later"), F.max("later").alias("last"))
+    blocks = ends.join(limits, list(keys))
+
+    previous_point = F.lag("later").over(Window.partitionBy(*block).orderBy("later"))
+    previous_block = F.lag("last").over(Window.partitionBy(*keys).orderBy("_block"))
+    inside = points.withColumn("earlier", previous_point).join(blocks.select(*block, "max_step"), block)
+    across = blocks.withColumn("earlier", previous_block).drop("last")
+    steps = inside.unionByName(across).select(*keys, "earlier", "later", "max_step")
+    return steps.where(F.col("later") - F.col("earlier") > F.col("max_step"))
 
 
 def merge_intervals(

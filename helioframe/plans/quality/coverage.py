@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.functions.clock import MINUTES_PER_DAY, from_minute_number, minute_number
-from helioframe.operators.joins import join_lookup
-from helioframe.operators.series import successive_positions
+from helioframe.operators.series import long_steps
 from helioframe.plans.inputs import prepared_readings
 from helioframe.schema import MEASURES
 from helioframe.sources.tables import read_table
@@ -40,18 +39,14 @@ def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pause in a station's series that is longer than its interval, and the readings that it lacks."""
     minutes = prepared_readings(spark, data_dir).withColumn("position", minute_number(F.col("timestamp")))
-    steps = successive_positions(minutes, ["station_id"], "position")
-    length, interval = F.col("later") - F.col("earlier"), F.col("interval_minutes")
-    return (
-        join_lookup(steps, _reading_intervals(spark, data_dir), ["station_id"])
-        .where(length > interval)
-        .select(
-            "station_id",
-            from_minute_number(F.col("earlier")).alias("gap_start"),
-            from_minute_number(F.col("later")).alias("gap_end"),
-            length.alias("gap_minutes"),
-            (F.ceil(length / interval) - 1).alias("missing_readings"),
-        )
+    limits = _reading_intervals(spark, data_dir).withColumnRenamed("interval_minutes", "max_step")
+    length = F.col("later") - F.col("earlier")
+    return long_steps(minutes, ["station_id"], "position", limits).select(
+        "station_id",
+        from_minute_number(F.col("earlier")).alias("gap_start"),
+        from_minute_number(F.col("later")).alias("gap_end"),
+        length.alias("gap_minutes"),
+        (F.ceil(length / F.col("max_step")) - 1).alias("missing_readings"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from helioframe.functions.cells import parse_cell, split_cells
+from helioframe.functions.numeric import any_of
 from helioframe.operators.joins import join_lookup
 from helioframe.operators.reuse import evaluate_once, materialize
 from helioframe.schema import BYTE_ORDER_MARK, CALENDAR, COLUMN_TYPES, IRRADIANCE, RAW_SCHEMA, column_of
@@ -64,15 +65,20 @@ def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     """Bind cells to the 18 known fields by the header of each file, so that files may differ in layout.
 
     Names match regardless of case, byte order marks and spaces for underscores; the first match wins. A field
-    that a header lacks is null, and unknown columns are dropped.
+    that a header lacks is null, and unknown columns are dropped. Only the files that depart from the declared
+    layout are looked up, so the lookup stays small and the records need no shuffle.
     """
-    layouts = materialize(_field_indexes(spark, path))
-    last_index = layouts.agg(F.max(F.greatest(*COLUMN_TYPES, F.lit(0)))).first()[0] or 0
-    names = [f"cell_{index}" for index in range(last_index + 1)]
+    declared = {name: index for index, name in enumerate(COLUMN_TYPES)}
+    is_unusual = any_of(F.col(name) != index for name, index in declared.items())
+    unusual_files = materialize(_field_indexes(spark, path).where(is_unusual))
+    last_index = unusual_files.agg(F.max(F.greatest(*declared))).first()[0] or 0
+
+    names = [f"cell_{index}" for index in range(max(last_index + 1, len(declared)))]
     lines = spark.read.options(**_FORMAT).csv(path, schema=_as_text(names))
     lines = lines.select("_metadata.file_path", F.array(*names).alias("cells"))
+    with_indexes = join_lookup(lines, unusual_files, ["file_path"], "left").fillna(declared)
     values = {name: parse_cell(F.get("cells", name), data_type) for name, data_type in COLUMN_TYPES.items()}
-    return _select_parsed(join_lookup(lines, layouts, ["file_path"]), values)
+    return _select_parsed(with_indexes, values)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

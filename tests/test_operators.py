@@ -77,11 +77,14 @@ def test_windows_see_across_block_borders(spark, short_blocks, back, ahead):
     assert_same_rows(result, expected)
 
 
-def test_successive_positions_bridge_empty_blocks(spark, short_blocks):
-    positions = random_positions(4)
+def test_long_steps_are_found_inside_blocks_and_across_empty_ones(spark, short_blocks):
+    positions, max_steps = random_positions(4), {0: 1, 1: 12, 3: 1}
     rows = [(key, position) for key, own in positions.items() for position in own] * 2
-    result = series.successive_positions(small_table(spark, rows, "key int, position int"), ["key"], "position")
-    assert_same_rows(result, [(key, *step) for key, own in positions.items() for step in pairwise(own)])
+    limits = small_table(spark, max_steps.items(), "key int, max_step int")
+    result = series.long_steps(small_table(spark, rows, "key int, position int"), ["key"], "position", limits)
+
+    steps = [(key, *step, limit) for key, limit in max_steps.items() for step in pairwise(positions[key])]
+    assert_same_rows(result, [step for step in steps if step[2] - step[1] > step[3]])
 
 
 @pytest.mark.parametrize(("max_pause", "min_length"), [(0, 0), (1, 0), (1, 4), (4, 0), (25, 0)])
