@@ -43,10 +43,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
-        options = "".join(f" [{option}={default}]" for option, default in _options(job).items())
-        print(f"{name}{options}\n    {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(_describe(getattr(jobs, name)) for name in jobs.__all__))
+
+
+def _describe(job: Callable[..., DataFrame]) -> str:
+    options = "".join(f" [{option}={default}]" for option, default in _options(job).items())
+    return f"{job.__name__}{options}\n    {inspect.getdoc(job).splitlines()[0]}"
 
 
 def _run(parsed: argparse.Namespace) -> None:

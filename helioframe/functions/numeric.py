@@ -21,6 +21,20 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def at_least(name: str, bound: float) -> Column:
+    """Whether a column reaches a bound, in a form that is safe to filter a Parquet scan by.
+
+    A bare comparison is handed to the Parquet reader, whose statistics ignore NaN and rank -0.0 below 0. It
+    would skip a row group of night readings together with the NaN or the negative zeros in it.
+    """
+    return F.isnotnull(name) & ((F.col(name) >= bound) | F.isnan(name))
+
+
+def above(name: str, bound: float) -> Column:
+    """Whether a column exceeds a bound; see ``at_least``."""
+    return F.isnotnull(name) & ((F.col(name) > bound) | F.isnan(name))
+
+
 def is_finite(value: Column) -> Column:
     """Whether a value is neither NaN nor infinite; null for null."""
     return F.abs(value) < math.inf

@@ -6,6 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from helioframe.functions.numeric import above
+
 # Borders of the humidity bands, in percent.
 HUMIDITY_EDGES = (30, 50, 70)
 
@@ -25,7 +27,7 @@ _CLOSURE_MIN_IRRADIANCE = 50
 
 def is_daylight() -> Column:
     """Whether a reading saw any sunlight."""
-    return F.col("ghi") > 0
+    return above("ghi", 0)
 
 
 def band_labels(edges: Sequence[float]) -> list[str]:

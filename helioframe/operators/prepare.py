@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from helioframe.functions.cells import parse_cell
 from helioframe.functions.clock import clock_time, is_real_minute
-from helioframe.functions.numeric import all_of, any_of
+from helioframe.functions.numeric import all_of, any_of, at_least
 from helioframe.schema import (
     BYTE_ORDER_MARK,
     CALENDAR,
@@ -64,7 +64,7 @@ def is_valid() -> Column:
 
 def has_valid_irradiance() -> Column:
     """Whether GHI, DNI and DHI are all present and not negative. NaN passes."""
-    return all_of(F.col(name) >= 0 for name in IRRADIANCE)
+    return all_of(at_least(name, 0) for name in IRRADIANCE)
 
 
 def rejection_reason() -> Column:

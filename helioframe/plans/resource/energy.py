@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from helioframe.functions.clock import HOURS_PER_DAY, from_hour_number, hour_number
+from helioframe.functions.numeric import above
 from helioframe.functions.statistics import means, snapped_means
 from helioframe.operators.ranks import cumulative_histogram, quantiles
 from helioframe.operators.series import merge_intervals, with_neighbours
@@ -66,7 +67,7 @@ def low_sun_spells(
     ghi, clearsky_ghi = F.col("ghi"), F.col("clearsky_ghi")
     dull_days = (
         prepared_readings(spark, data_dir)
-        .where(clearsky_ghi > 0)
+        .where(above("clearsky_ghi", 0))
         .groupBy("site_id", F.unix_date(F.make_date("year", "month", "day")).alias("start"))
         .agg(F.sum(ghi).alias("ghi"), F.sum(clearsky_ghi).alias("clearsky_ghi"))
         .where(ghi < dull_share * clearsky_ghi)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from helioframe.functions.numeric import at_least
 from helioframe.functions.solar import HUMIDITY_EDGES, band_index, band_labels, humidity_band, is_daylight
 from helioframe.functions.statistics import means, pooled_means, snapped_means, sums_and_counts
 from helioframe.operators.summaries import CONDITION_MEASURES, PROFILE_MEASURES
@@ -94,7 +95,7 @@ def clear_sky_summary(spark: SparkSession, data_dir: str, *, min_clearsky_ghi: f
     """
     return (
         prepared_readings(spark, data_dir)
-        .where(F.col("clearsky_ghi") >= min_clearsky_ghi)
+        .where(at_least("clearsky_ghi", min_clearsky_ghi))
         .withColumn("sky", band_index(F.try_divide("ghi", "clearsky_ghi"), SKY_EDGES))
         .groupBy("site_id", "month")
         .agg(

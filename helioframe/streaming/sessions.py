@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from helioframe.functions.clock import from_minute_number, minute_number, month_start
+from helioframe.functions.numeric import at_least
 from helioframe.operators.prepare import keep_valid
 from helioframe.operators.series import merge_intervals
 from helioframe.sources.folders import fresh_folder
@@ -59,7 +60,7 @@ def maintain_sessions(feed: DataFrame, table: VersionedTable) -> DataStreamWrite
         bounds = {f"session_{end}": from_minute_number(F.col(end)) for end in ("start", "end")}
         table.replace(sessions.withColumns(bounds), periods, batch_id)
 
-    sunny = keep_valid(feed).where(F.col("dni") >= SUNSHINE_DNI)
+    sunny = keep_valid(feed).where(at_least("dni", SUNSHINE_DNI))
     readings = sunny.select("station_id", minute_number(F.col("timestamp")).alias("position"), "dni", "ghi")
     return apply_batches(readings, table, add_batch)
 

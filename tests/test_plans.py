@@ -1,11 +1,12 @@
 """Properties of the physical plans on which speed at scale depends."""
 
+import math
 import re
 
 import pytest
 
 from helioframe import jobs, load_prepared
-from tests.support import HEADER_LINE, csv_line, physical_plan, write_csv
+from tests.support import HEADER_LINE, csv_line, physical_plan, reading, write_csv, write_tables
 
 # The JVM does not compile a method with more bytes of code than this, and interprets it many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -67,10 +68,19 @@ def test_the_profile_reads_only_its_columns_and_pushes_its_filters_down(spark, s
         r"PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>",
         physical_plan(jobs.monthly_daylight_profile(spark, small_dir)),
     ).groups()
-    assert "GreaterThan(ghi,0.0)" in pushed and "LessThanOrEqual(obs_year,9999)" in pushed
+    assert "IsNotNull(ghi)" in pushed and "LessThanOrEqual(obs_year,9999)" in pushed
     assert [name for name in re.findall(r"(\w+):", read) if "obs_" not in name] == ["temperature", "dhi", "dni", "ghi"]
 
 
+@pytest.mark.parametrize(
+    ("values", "kept", "months"), [([0, math.nan], 2, 1), ([-1, math.nan], 1, 1), ([-0.0, -1], 1, 0)]
+)
+def test_parquet_statistics_skip_no_row_that_passes(spark, tmp_path, values, kept, months):
+    data_dir = write_tables(tmp_path, solar_readings=[reading("2018-06-01 00:00", ghi=ghi) for ghi in values])
+    assert jobs.prepare_observations(spark, data_dir).count() == kept
+    assert jobs.monthly_daylight_profile(spark, data_dir).count() == months
+
+
 def test_all_eight_humidity_correlations_are_summed_in_one_compiled_stage(spark, small_dir):
     plan = physical_plan(jobs.humidity_correlations(spark, small_dir))
     assert plan.count("FileScan") == 1 and "*(1) HashAggregate" in plan
