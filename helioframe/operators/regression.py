@@ -31,7 +31,7 @@ class Scaling:
     def scaled(self) -> list[Column]:
         """Each column brought to mean 0 and variance 1; a constant becomes 0."""
         return [
-            (F.col(name) - mean) * (1 / deviation if deviation else 0.0)
+            (F.col(name) - mean) * (1 / deviation) if deviation else F.lit(0.0)
             for name, mean, deviation in zip(self.columns, self.means.tolist(), self.deviations.tolist())
         ]
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from helioframe.functions.clock import from_minute_number, minute_number
-from helioframe.functions.numeric import finite_or_null, snap_to_zero
+from helioframe.functions.numeric import is_finite, snap_to_zero
 from helioframe.functions.solar import is_daylight
 from helioframe.functions.statistics import means
 from helioframe.operators.joins import with_group_totals
@@ -16,6 +16,8 @@ from helioframe.plans.inputs import current_readings
 
 WEATHER_MEASURES = ("temperature", "relative_humidity", "wind_speed")
 
+_OUTSIZED = 1e7
+
 
 def short_gap_interpolation(spark: SparkSession, data_dir: str, *, max_span_minutes: int = 180) -> DataFrame:
     """Each current reading with short runs of missing temperature, humidity and wind filled in.
@@ -95,13 +97,14 @@ def station_ghi_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daylight GHI against that of the other stations of its site in the same minutes.
 
     A ``ghi_ratio`` well below 1 points to a soiled or miscalibrated sensor. The peers' mean is the minute's
-    total less the station's own part, so no pairs of stations are formed. NaN and infinity cannot be taken
-    back out of a sum, and are counted separately.
+    total less the station's own part, so no pairs of stations are formed. NaN, infinity and outsized error
+    codes could not be taken back out of a sum with ordinary values, so each kind has a total of its own.
     """
     ghi = F.col("ghi")
     own = {
         "stations": F.lit(1),
-        "finite_ghi": F.coalesce(finite_or_null(ghi), F.lit(0.0)),
+        "ordinary_ghi": F.when(ghi < _OUTSIZED, ghi).otherwise(0.0),
+        "outsized_ghi": F.when((ghi >= _OUTSIZED) & is_finite(ghi), ghi).otherwise(0.0),
         "nans": F.isnan(ghi).cast("int"),
         "infinities": (ghi == math.inf).cast("int"),
     }
@@ -109,7 +112,7 @@ def station_ghi_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     peer_ghi = (
         F.when(peers["nans"] > 0, math.nan)
         .when(peers["infinities"] > 0, math.inf)
-        .otherwise(peers["finite_ghi"] / peers["stations"])
+        .otherwise((peers["ordinary_ghi"] + peers["outsized_ghi"]) / peers["stations"])
     )
 
     current = current_readings(spark, data_dir).select("site_id", "station_id", "timestamp", ghi)

@@ -18,7 +18,8 @@ from helioframe.operators.reuse import evaluate_once, materialize
 from helioframe.schema import BYTE_ORDER_MARK, CALENDAR, COLUMN_TYPES, IRRADIANCE, RAW_SCHEMA, column_of
 from helioframe.sources import folders
 
-_FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "recursiveFileLookup": True}
+# Spark fails on a line with more than ``maxColumns`` cells, and a file that lost its line ends is one such line.
+_FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "recursiveFileLookup": True, "maxColumns": 500_000}
 
 
 def require_bronze(spark: SparkSession, path: str) -> None:

@@ -126,6 +126,7 @@ def _exports():
         csv_line("0001-01-01 00:00"),
         "#" + csv_line(noon),
         csv_line(noon) + ",surplus,cells",
+        csv_line(noon) + "," * 21_000,
         csv_line(noon).rsplit(",", 6)[0],
         "2018,3,25",
         HEADER_LINE,

@@ -5,7 +5,7 @@ import pytest
 from helioframe import jobs
 from helioframe.operators import joins, series
 from helioframe.specs import has_spec
-from tests.support import assert_matches_spec, nothing_is_cached
+from tests.support import assert_matches_spec, nothing_is_cached, reading, write_tables
 
 ORDERED = {
     "humidity_band_summary",
@@ -55,3 +55,9 @@ def test_the_ways_taken_by_huge_inputs_give_the_same_result(spark, settings, mon
         }
     )
     assert_matches_spec(getattr(jobs, name)(spark, odd_dir), name, odd_dir)
+
+
+def test_an_outsized_reading_does_not_swallow_its_peers(spark, tmp_path):
+    rows = [reading("2018-06-01 12:00", station_id=station, ghi=ghi) for station, ghi in enumerate((3.4e38, 100, 300))]
+    data_dir = write_tables(tmp_path, solar_readings=rows)
+    assert_matches_spec(jobs.station_ghi_bias(spark, data_dir), "station_ghi_bias", data_dir)
