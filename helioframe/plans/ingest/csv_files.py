@@ -21,9 +21,11 @@ def load_prepared(spark: SparkSession, bronze: str, *, use_schema: bool = True)
     return prepare(read_typed_csv(spark, bronze) if use_schema else read_csv_by_header(spark, bronze))
 
 
-def build_silver(spark: SparkSession, bronze: str, silver: str, mode: str = "overwrite") -> DataFrame:
+def build_silver(
+    spark: SparkSession, bronze: str, silver: str, mode: str = "overwrite", *, use_schema: bool = True
+) -> DataFrame:
     """Clean CSV files into a Parquet table, in one pass without a shuffle, and return the table."""
-    return read_silver(spark, write_silver(load_prepared(spark, bronze), silver, mode))
+    return read_silver(spark, write_silver(load_prepared(spark, bronze, use_schema=use_schema), silver, mode))
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str, *, schema: StructType = RAW_SCHEMA) -> DataFrame:

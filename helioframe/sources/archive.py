@@ -1,7 +1,8 @@
 """The line archive ``bronze_lines``, and the way back from it to CSV files for a backfill.
 
 A long file is restored as several parts that each start with its header, so that no task has to write all of
-it. Readers see the same records under the same header either way.
+it. Its stretches of lines are dealt out to numbered shards, and each shard becomes one part. Readers see the same
+records under the same header either way.
 """
 
 import math
@@ -63,8 +64,9 @@ def restore_packed(lines: DataFrame) -> str:
     folder = scratch_folder(lines.sparkSession, "bronze")
     total, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
     lines_per_shard = min(max(total // (_SHARDS_PER_CORE * cores), STRETCH_LINES), _MAX_LINES_PER_SHARD)
-    header = F.when(_is_header(), F.xxhash64("line_text"))
 
+    # Each distinct header gets as many shards as the lines of its files fill. Files without one share header 0.
+    header = F.when(_is_header(), F.xxhash64("line_text"))
     files = lines.groupBy("file_id").agg(F.max(header).alias("header"), F.count("*").alias("lines")).fillna(0)
     packs = files.groupBy("header").agg(F.ceil(F.sum("lines") / lines_per_shard).cast("int").alias("shards"))
     packing = materialize(files.join(packs, "header").drop("lines"))

@@ -107,11 +107,11 @@ def test_all_readers_agree_on_a_file_in_the_declared_layout(spark, tmp_path, hea
 
 def test_a_file_read_in_many_splits_keeps_its_own_header(spark, settings, tmp_path):
     lines = [HEADER_LINE, *(csv_line(NOON, ghi=number) for number in range(500))]
-    write_csv(tmp_path / "plain.csv", lines)
-    write_csv(tmp_path / "nested" / "reversed.csv", [",".join(reversed(line.split(","))) for line in lines])
+    write_csv(tmp_path / "in" / "plain.csv", lines)
+    write_csv(tmp_path / "in" / "nested" / "reversed.csv", [",".join(reversed(line.split(","))) for line in lines])
     settings({"spark.sql.files.maxPartitionBytes": "4096"})
 
-    rows = load_prepared(spark, str(tmp_path), use_schema=False)
+    rows = build_silver(spark, f"{tmp_path}/in", f"{tmp_path}/silver", use_schema=False)
     assert_same_rows(rows.select("ghi", "dhi"), [(float(number), 100.0) for number in range(500)] * 2)
 
 
