@@ -33,22 +33,27 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, amounts: Se
     # Range borders come from a sample, so the slices are stored to give both uses below the same ones.
     sliced = materialize(rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))
 
+    # Each slice of a group gets an opening row without an order: the sums of the slices before it, and the totals.
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slice_sums = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = slice_sums.select(
+    openings = slice_sums.select(
         *keys,
         "_slice",
-        *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"_before_{name}") for name in amounts),
         *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
+        *(F.sum(name).over(earlier_slices).alias(name) for name in amounts),
     )
 
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, [*keys, "_slice"]).select(
+    # Routing by number gives every slice a task of its own, where hashing would make some share one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    opened = sliced.unionByName(openings, allowMissingColumns=True).repartitionById(tasks, "_slice")
+    in_order = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(order))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return opened.select(
         *rows.columns,
-        *((F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in amounts),
-        *(f"total_{name}" for name in amounts),
-    )
+        *(F.sum(name).over(so_far).alias(f"running_{name}") for name in amounts),
+        *(F.max(f"total_{name}").over(so_far).alias(f"total_{name}") for name in amounts),
+    ).where(F.isnotnull(order))
 
 
 def cumulative_histogram(

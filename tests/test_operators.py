@@ -48,7 +48,7 @@ def test_running_totals_spread_one_group_over_many_tasks(spark, many_tasks):
         sums = list(accumulate(amount for _, _, amount in own))
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(own, sums)]
     assert_same_rows(result, expected)
-    assert largest_partition(result) < 1600
+    assert largest_partition(result) < 600
 
 
 def test_quantiles_are_exact(spark, many_tasks):
