@@ -1,21 +1,39 @@
 """Ways to compute something once and use it several times."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioframe.sources.folders import scratch_folder
+from helioframe.sources.folders import scratch_folder, temporary_folder
+
+Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder and continue from that copy, which survives the loss of executors."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for the steps of a long job, whose copies are removed when the block ends.
+
+    Nothing reads a step's shuffle files once its rows are stored, so within the block Spark is told to drop
+    them after each action. The job then needs the disk of its largest step, not that of all steps together.
+    """
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with temporary_folder(spark, "steps") as folder:
+            yield lambda rows: _stored(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)
 
 
 @contextmanager
@@ -40,3 +58,8 @@ def evaluate_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     others = [column for name, column in quoted.items() if name not in names]
     once = F.inline(F.array(F.struct(*(quoted[name] for name in names))))
     return rows.select(*others, once).select(*quoted.values())
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

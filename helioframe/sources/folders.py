@@ -1,6 +1,8 @@
 """Folders and small text files on whatever file system a path names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +40,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty folder in the shared folder, which is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a path or glob pattern matches anything."""
     file_system, path = _resolve(spark, location)
