@@ -10,48 +10,72 @@ from helioframe.operators.reuse import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEYS = 2_000
+HOT_GROUP_ROWS = 1_000
 SALTS = 1_024
 
+_SAMPLED_SHARE = 0.05
+
+Totals = Mapping[str, tuple[Callable[[Column], Column], Column]]
+
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    weight: str | None = None,
 ) -> DataFrame:
     """Attach to each row the one narrow row that ``lookup`` has for its key.
 
     The lookup is counted, so it should be stored or cheap. A small one is broadcast. Of a large one only the
     rows of the ``HOT_KEYS`` busiest keys are; the remaining keys are shuffled, and none of them can hold more
-    than one in ``HOT_KEYS`` of the rows.
+    than one in ``HOT_KEYS`` of the rows. If the lookup's column ``weight`` tells how busy a key is, the rows
+    need not be counted for that.
     """
     keys = list(keys)
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    busiest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot_keys = F.broadcast(materialize(busiest.select(*keys)))
+    ranked = lookup.orderBy(F.desc(weight)) if weight else rows.groupBy(*keys).count().orderBy(F.desc("count"))
+    hot_keys = F.broadcast(materialize(ranked.limit(HOT_KEYS).select(*keys)))
     hot_lookup = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
     hot = rows.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, how)
     others = rows.join(hot_keys, keys, "left_anti").join(lookup, keys, how)
     return hot.unionByName(others)
 
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
-    spread_by: str,
-) -> DataFrame:
-    """Attach to each row aggregates of its whole group, without ever gathering the group in one task.
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *steps: Totals, spread_by: str) -> DataFrame:
+    """Attach to each row aggregates of its whole group, without ever gathering a large group in one task.
 
-    ``totals`` maps each new column to a function that can be applied to its own results (``sum``, ``min`` or
-    ``max``) and to its input. A group is salted by ``spread_by``, which should tell its rows apart. The keys
-    must not be null, and the rows are read twice.
+    Each step maps new columns to a function (``sum``, ``min`` or ``max``) and its input, which may use the columns
+    of earlier steps. One window serves the ordinary groups. The busiest ones, which a sample reveals, are
+    aggregated apart and pass the window in portions by ``spread_by``, which should tell their rows apart. The
+    keys must not be null, and the rows should be stored or cheap.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    per_salt = salted.groupBy(*keys, "_salt").agg(
-        *(combine(value).alias(name) for name, (combine, value) in totals.items())
-    )
-    group = Window.partitionBy(*keys)
-    per_group = per_salt.withColumns(
-        {name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()}
+    keys = list(keys)
+    sampled = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    busiest = sampled.where(F.col("count") > HOT_GROUP_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = busiest.select(*keys).toArrow()
+    if not len(hot):
+        group = Window.partitionBy(*keys)
+        for totals in steps:
+            rows = rows.withColumns({name: combine(value).over(group) for name, (combine, value) in totals.items()})
+        return rows
+
+    hot_keys = rows.sparkSession.createDataFrame(hot, rows.select(*keys).schema).withColumn("_is_hot", F.lit(True))
+    is_hot = F.col("_is_hot")
+    salted = rows.join(F.broadcast(hot_keys), keys, "left").select(
+        *rows.columns, is_hot, F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(SALTS))).alias("_salt")
     )
-    return salted.join(per_group, [*keys, "_salt"]).drop("_salt")
+    hot_rows, portion = salted.where(is_hot), Window.partitionBy(*keys, "_salt")
+    for totals in steps:
+        aggregates = {name: combine(value) for name, (combine, value) in totals.items()}
+        whole = F.struct(*(total.alias(name) for name, total in aggregates.items()))
+        hot_totals = F.broadcast(materialize(hot_rows.groupBy(*keys).agg(whole.alias("_whole"))))
+        hot_rows = hot_rows.join(hot_totals, keys).select(*hot_rows.columns, "_whole.*")
+        attached = (
+            F.when(is_hot, F.col("_whole")[name]).otherwise(total.over(portion)).alias(name)
+            for name, total in aggregates.items()
+        )
+        salted = salted.join(hot_totals, keys, "left").select(*salted.columns, *attached)
+    return salted.drop("_is_hot", "_salt")

@@ -18,11 +18,17 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) rows, each task passes on only its own
-    leaders, so the size of a group does not matter.
+    Only the leaders of each task meet, so the size of a group does not matter. Spark picks them by itself up to
+    its own threshold, and beyond that they take a shuffle of their own.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+
+    def leaders(candidates: DataFrame, *group: str) -> DataFrame:
+        numbered = candidates.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return numbered.where(F.col(rank) <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leaders(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task").drop("_task")
+    return leaders(rows, *keys)
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from helioframe.operators.joins import join_lookup
+
 # With its borrowed rows, a block stays below the 4096 rows up to which Spark keeps a window in a plain array.
 BLOCK_LENGTH = 3_600
 
@@ -39,21 +41,24 @@ def with_neighbours(
 def long_steps(series: DataFrame, keys: Sequence[str], position: str, limits: DataFrame) -> DataFrame:
     """Successive positions of a series, ``earlier`` and ``later``, that are over ``max_step`` apart, however far.
 
-    ``limits`` has one row with ``max_step`` for each series that is of interest. It is joined to the blocks and
-    not to the rows, so it may be of any size.
+    ``limits`` has one row with ``max_step`` for each series that is of interest.
     """
-    block = [*keys, "_block"]
-    points = series.select(*keys, F.col(position).alias("later")).distinct()
-    points = points.withColumn("_block", _block(F.col("later")))
-    ends = points.groupBy(*block).agg(F.min("later").alias("later"), F.max("later").alias("last"))
-    blocks = ends.join(limits, list(keys))
-
-    previous_point = F.lag("later").over(Window.partitionBy(*block).orderBy("later"))
-    previous_block = F.lag("last").over(Window.partitionBy(*keys).orderBy("_block"))
-    inside = points.withColumn("earlier", previous_point).join(blocks.select(*block, "max_step"), block)
-    across = blocks.withColumn("earlier", previous_block).drop("last")
-    steps = inside.unionByName(across).select(*keys, "earlier", "later", "max_step")
-    return steps.where(F.col("later") - F.col("earlier") > F.col("max_step"))
+    earlier, later = F.col("earlier"), F.col("later")
+    is_long = later - earlier > F.col("max_step")
+    points = join_lookup(series.select(*keys, F.col(position).alias("later")).distinct(), limits, keys)
+
+    def in_order(block: Column) -> WindowSpec:
+        return Window.partitionBy(*keys, block).orderBy(later)
+
+    inside = in_order(F.col("_block"))
+    stepped = points.withColumn("_block", _block(later)).withColumns(
+        {"earlier": F.lag(later).over(inside), "_next": F.lead(later).over(inside)}
+    )
+    # The first and last points of all blocks meet in a block without number, where each first finds its predecessor.
+    is_border = earlier.isNull() | F.isnull("_next")
+    across = F.lag(later).over(in_order(F.when(~is_border, F.col("_block"))))
+    stitched = stepped.where(is_long | is_border).withColumn("earlier", F.coalesce(earlier, across))
+    return stitched.where(is_long).select(*keys, "earlier", "later", "max_step")
 
 
 def merge_intervals(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helioframe.operators import joins, series
 from helioframe.operators.correlation import correlate, correlate_by
 from helioframe.operators.pairwise import correlate_all
-from helioframe.operators.ranks import cumulative_histogram, quantiles, running_totals
+from helioframe.operators.ranks import cumulative_histogram, quantiles, running_totals, top_per_group
 from helioframe.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -128,6 +128,21 @@ def test_group_totals_do_not_pile_up_a_hot_group(spark, many_tasks):
     assert largest_partition(result) < 500
 
 
+def test_later_totals_of_a_hot_group_can_use_earlier_ones(spark):
+    rows = small_table(spark, [(int(number >= 3000), number) for number in range(3003)], "key int, id int")
+    steps = {"highest": (F.max, F.col("id"))}, {"lower": (F.sum, (F.col("id") < F.col("highest")).cast("int"))}
+    result = joins.with_group_totals(rows, ["key"], *steps, spread_by="id")
+    assert_same_rows(result.groupBy("key", "highest", "lower").count(), [(0, 2999, 2999, 3000), (1, 3002, 2, 3)])
+
+
+def test_long_rankings_pick_the_leaders_of_each_task_first(spark, many_tasks):
+    rows = spark.range(20_000, numPartitions=4).withColumn("key", (F.col("id") < 5).cast("int"))
+    result = top_per_group(rows, ["key"], [F.desc("id")], 1_500, "place")
+    expected = [(20_000 - place, 0, place) for place in range(1, 1_501)]
+    assert_same_rows(result, expected + [(5 - place, 1, place) for place in range(1, 6)])
+    assert "_task" in physical_plan(result)
+
+
 def test_every_kind_of_correlation_is_null_exactly_where_it_is_undefined(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     chance = random.Random(6)

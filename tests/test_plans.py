@@ -104,3 +104,11 @@ def test_no_window_spans_a_whole_station(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["hourly_resample", "stratified_daylight_sample", "top_ghi_readings"])
 def test_leaders_are_picked_before_the_shuffle(spark, small_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(getattr(jobs, name)(spark, small_dir)))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"), [("reading_gaps", 2, 3), ("station_ghi_bias", 1, 2), ("run_speedup", 1, 1)]
+)
+def test_lags_and_group_totals_take_few_scans_and_shuffles(spark, small_dir, name, scans, shuffles):
+    plan = physical_plan(getattr(jobs, name)(spark, small_dir))
+    assert (plan.count("FileScan"), len(re.findall(r"\bExchange", plan))) == (scans, shuffles)
