@@ -38,9 +38,6 @@ SIGNALS = (
 # Readings with a greater surprise under the first fit are taken to be faulty, and do not shape the second.
 _NORMAL_SURPRISE = 3.0
 
-# A single spike must not make a whole day look faulty.
-_MAX_SURPRISE = 10.0
-
 # Every signal is granted this share of its variance as noise, so that exact relations can be inverted too.
 _NOISE_FLOOR = 1e-5
 
@@ -72,19 +69,24 @@ class Behaviour:
         return dict(zip(usable, weights.tolist()))
 
 
-def sensor_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float = 4.0) -> DataFrame:
+def sensor_anomaly_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = 4.0, max_surprise: float = 10.0
+) -> DataFrame:
     """Score every station day by how badly its measures fit together.
 
     ``score`` is the root mean square surprise of the day's most surprising signal: about 1 on a healthy day, and
     null if nothing could be judged. ``suspect_measures`` lists the signals above ``threshold``. A broken relation
     implicates all of its members, since the data cannot tell which of them is off.
+
+    A reading's surprise counts up to ``max_surprise``, so that a single spike does not make a whole day look
+    faulty. That is also the highest score; raise it to rank badly broken days among themselves.
     """
     prepared = prepared_readings(spark, data_dir)
     site_pressures = materialize(prepared.groupBy("site_id").agg(F.avg(plausible("pressure")).alias("site_pressure")))
     readings = join_lookup(current_versions(prepared), site_pressures, ["site_id"])
     signals = materialize(readings.select("station_id", F.col("timestamp").cast("date").alias("date"), *_signals()))
 
-    capped = F.least(F.abs("surprise"), F.lit(_MAX_SURPRISE))
+    capped = F.least(F.abs("surprise"), F.lit(max_surprise))
     per_signal = (
         surprises(signals, learn_behaviour(signals))
         .groupBy("station_id", "date", "signal")

@@ -30,9 +30,11 @@ def weather_regime_clusters(
     regime = F.lit(None).cast("int")
     if scaling.rows:
         clustering = k_means(readings.select(*scaling.scaled()).toDF(*CONDITION_MEASURES), regimes)
-        mean_ghi = clustering.means[:, CONDITION_MEASURES.index("ghi")]
-        numbers = mean_ghi.argsort().argsort() + 1
-        regime = F.get(F.lit(numbers.tolist()), nearest_centre(scaling.scaled(), clustering.centres))
+        nearest = nearest_centre(scaling.scaled(), clustering.centres)
+        # One spike can make the scaled means of the other groups equal, so they are ranked by their own GHI.
+        groups = readings.groupBy(nearest.alias("centre")).agg(F.avg("ghi").alias("ghi")).collect()
+        dullest_first = [centre for _, centre in sorted((group.ghi, group.centre) for group in groups)]
+        regime = F.array_position(F.lit(dullest_first), nearest).cast("int")
 
     labelled = readings.withColumn("regime", regime)
     summary = labelled.groupBy("regime").agg(F.count("*").alias("rows"), *means(*CONDITION_MEASURES))

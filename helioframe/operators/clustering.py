@@ -18,7 +18,6 @@ from helioframe.functions.numeric import clamp
 _GRID_REACH = 9
 _STARTS = 16
 _STEPS_PER_START = 50
-_MAX_PASSES = 100
 _SAME_POINT = 1e-24
 
 
@@ -37,13 +36,12 @@ def k_means(points: DataFrame, clusters: int, tolerance: float = 0.002, seed: in
     Every column of ``points`` is a coordinate. There are fewer groups only if there are fewer distinct points.
     """
     current = _group(points, _seed_centres(points, clusters, np.random.default_rng(seed)))
-    for _ in range(_MAX_PASSES):
+    while True:
         stray = _farthest_point(points, current.means) if len(current.means) < clusters else None
         refined = _group(points, current.means if stray is None else np.vstack([current.means, stray]))
         if stray is None and refined.cost >= (1 - tolerance) * current.cost - _SAME_POINT:
-            break
+            return current
         current = refined
-    return current
 
 
 def nearest_centre(coordinates: Sequence[Column], centres: np.ndarray) -> Column:

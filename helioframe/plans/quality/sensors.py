@@ -16,8 +16,6 @@ from helioframe.plans.inputs import current_readings
 
 WEATHER_MEASURES = ("temperature", "relative_humidity", "wind_speed")
 
-_OUTSIZED = 1e7
-
 
 def short_gap_interpolation(spark: SparkSession, data_dir: str, *, max_span_minutes: int = 180) -> DataFrame:
     """Each current reading with short runs of missing temperature, humidity and wind filled in.
@@ -97,14 +95,14 @@ def station_ghi_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daylight GHI against that of the other stations of its site in the same minutes.
 
     A ``ghi_ratio`` well below 1 points to a soiled or miscalibrated sensor. The peers' mean is the minute's
-    total less the station's own part, so no pairs of stations are formed. NaN, infinity and outsized error
-    codes could not be taken back out of a sum with ordinary values, so each kind has a total of its own.
+    total less the station's own part, so no pairs of stations are formed. NaN, infinity and the minute's largest
+    value could not be taken back out of a sum with the rest, so they are counted instead.
     """
-    ghi = F.col("ghi")
+    ghi, largest = F.col("ghi"), F.col("largest_ghi")
     own = {
         "stations": F.lit(1),
-        "ordinary_ghi": F.when(ghi < _OUTSIZED, ghi).otherwise(0.0),
-        "outsized_ghi": F.when((ghi >= _OUTSIZED) & is_finite(ghi), ghi).otherwise(0.0),
+        "lesser_ghi": F.when(ghi < largest, ghi).otherwise(0.0),
+        "at_largest": F.when(ghi == largest, 1).otherwise(0),
         "nans": F.isnan(ghi).cast("int"),
         "infinities": (ghi == math.inf).cast("int"),
     }
@@ -112,14 +110,15 @@ def station_ghi_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     peer_ghi = (
         F.when(peers["nans"] > 0, math.nan)
         .when(peers["infinities"] > 0, math.inf)
-        .otherwise((peers["ordinary_ghi"] + peers["outsized_ghi"]) / peers["stations"])
+        .otherwise((peers["lesser_ghi"] + peers["at_largest"] * largest) / peers["stations"])
     )
 
     current = current_readings(spark, data_dir).select("site_id", "station_id", "timestamp", ghi)
     daylight = materialize(current.where(is_daylight()))
+    extremes = {"largest_ghi": (F.max, F.when(is_finite(ghi), ghi))}
     totals = {name: (F.sum, part) for name, part in own.items()}
     return (
-        with_group_totals(daylight, ["timestamp", "site_id"], totals, spread_by="station_id")
+        with_group_totals(daylight, ["timestamp", "site_id"], extremes, totals, spread_by="station_id")
         .where(peers["stations"] > 0)
         .withColumn("peer_ghi", peer_ghi)
         .groupBy("site_id", "station_id")
