@@ -16,7 +16,7 @@ from helioframe.plans.ingest.csv_files import build_silver, load_prepared
 from helioframe.plans.report.batch import run_batch_report
 from helioframe.plans.report.comparisons import compare_layers, compare_scenarios
 from helioframe.plans.report.studies import write_ghi_study, write_humidity_study
-from helioframe.sources.bronze import read_csv_by_header, read_inferred_csv, read_lenient_csv, read_typed_csv
+from helioframe.sources.bronze import read_csv_by_header, read_typed_csv
 from helioframe.sources.results import export_csv
 from helioframe.sources.silver import read_silver, write_silver
 
@@ -33,8 +33,6 @@ __all__ = [
     "profile_by_month",
     "rank_features",
     "read_csv_by_header",
-    "read_inferred_csv",
-    "read_lenient_csv",
     "read_silver",
     "read_typed_csv",
     "run_batch_report",

@@ -2,7 +2,12 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, DoubleType, FractionalType, IntegerType, IntegralType, StringType
+
+from helioframe.schema import BYTE_ORDER_MARK
+
+# Each type can hold every value of the types before it.
+WIDENING_TYPES = (IntegerType(), DoubleType(), StringType())
 
 _WHOLE_NUMBER_CHARACTERS = "0123456789+-"
 _DECIMAL_CHARACTERS = "0123456789.+-eE "
@@ -18,10 +23,25 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def split_cells(line: Column) -> Column:
-    """The cells of a line. One in double quotes may hold commas, and ``""`` in it stands for a quote."""
+def split_cells(line: Column, needed: int | None = None) -> Column:
+    """The cells of a line. One in double quotes may hold commas, and ``""`` in it stands for a quote.
+
+    Any other quote is an ordinary character. What follows the first ``needed`` cells may be left in one piece.
+    """
     quoted_or_plain = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(quoted_or_plain, _unquote)).otherwise(F.split(line, ","))
+    plain = F.split(line, ",", needed + 1 if needed else -1)
+    return F.when(line.contains('"'), F.transform(quoted_or_plain, _unquote)).otherwise(plain)
+
+
+def header_cells(header: Column) -> Column:
+    """The cells of a header. A leading byte order mark goes first, or it would hide an opening quote."""
+    return split_cells(F.regexp_replace(header, f"^{BYTE_ORDER_MARK}+", ""))
+
+
+def narrowest_type(cell: Column) -> Column:
+    """The index of the first of the ``WIDENING_TYPES`` that a cell parses as; null for an empty cell."""
+    fitting = (F.when(parse_cell(cell, kind).isNotNull(), index) for index, kind in enumerate(WIDENING_TYPES))
+    return F.coalesce(*fitting)
 
 
 def parse_cell(cell: Column, data_type: DataType) -> Column:

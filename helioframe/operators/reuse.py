@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.schema import quoted
 from helioframe.sources.folders import scratch_folder, temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -54,10 +55,9 @@ def evaluate_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     if not names:
         return rows
-    quoted = {name: f"`{name}`" for name in rows.columns}
-    others = [column for name, column in quoted.items() if name not in names]
-    once = F.inline(F.array(F.struct(*(quoted[name] for name in names))))
-    return rows.select(*others, once).select(*quoted.values())
+    others = [quoted(name) for name in rows.columns if name not in names]
+    once = F.inline(F.array(F.struct(*map(quoted, names))))
+    return rows.select(*others, once).select(*map(quoted, rows.columns))
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:

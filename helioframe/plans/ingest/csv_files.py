@@ -7,18 +7,25 @@ from the line archive.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from helioframe.operators.prepare import normalize_columns, prepare
+from helioframe.operators.prepare import keep_valid, normalize_columns, prepare
 from helioframe.schema import FILLER_HEADER, RAW_SCHEMA
-from helioframe.sources.archive import read_lines, restore_files, restore_packed
+from helioframe.sources.archive import read_lines, restore_files, restore_packed, restore_records
 from helioframe.sources.bronze import read_csv_by_header, read_typed_csv, require_bronze
 from helioframe.sources.folders import fresh_folder
 from helioframe.sources.silver import read_silver, write_silver
 
 
-def load_prepared(spark: SparkSession, bronze: str, *, use_schema: bool = True) -> DataFrame:
-    """Read and clean CSV files. Cells bind to the declared schema by position, or else by each file's header."""
+def load_prepared(
+    spark: SparkSession, bronze: str, *, use_schema: bool = True, keep_unknown: bool = False
+) -> DataFrame:
+    """Read and clean CSV files. Cells bind to the declared schema by position, or else by each file's header.
+
+    ``keep_unknown`` binds by header too, and keeps the columns outside the known layout with inferred types.
+    """
     require_bronze(spark, bronze)
-    return prepare(read_typed_csv(spark, bronze) if use_schema else read_csv_by_header(spark, bronze))
+    if use_schema and not keep_unknown:
+        return prepare(read_typed_csv(spark, bronze))
+    return keep_valid(read_csv_by_header(spark, bronze, keep_unknown=keep_unknown))
 
 
 def build_silver(
@@ -46,5 +53,5 @@ def bronze_to_silver(
 
     ``mode`` says what happens if the table exists: overwrite, append, ignore or error.
     """
-    bronze = restore_packed(read_lines(spark, data_dir))
+    bronze = restore_records(read_lines(spark, data_dir))
     return build_silver(spark, bronze, silver or fresh_folder(spark, "silver"), mode)

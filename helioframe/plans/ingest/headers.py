@@ -2,15 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
 
-from helioframe.functions.cells import is_blank, parse_cell, split_cells
+from helioframe.functions.cells import WIDENING_TYPES, header_cells, is_blank, narrowest_type, split_cells
 from helioframe.schema import BYTE_ORDER_MARK, FILLER_HEADER, HEADERS, LABELS
 from helioframe.sources.archive import header_lines, read_lines, record_lines
 
-# Each type can hold every value of the types before it.
-_WIDENING_TYPES = ["int", "double", "string"]
-
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidied header of every file, and whether binding its cells by position reads it correctly.
@@ -31,7 +27,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (
         header_lines(read_lines(spark, data_dir))
-        .withColumn("cells", _header_cells())
+        .withColumn("cells", header_cells(F.col("line_text")))
         .withColumn("names", F.filter(F.transform(cells, tidy), is_field))
         .select(
             "file_id",
@@ -54,22 +50,18 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = (
         header_lines(lines)
         .where(~is_blank(F.col("line_text")))
-        .select("file_id", F.posexplode(_header_cells()).alias("position", "cell"))
+        .select("file_id", F.posexplode(header_cells(F.col("line_text"))).alias("position", "cell"))
         .select("file_id", "position", name.alias("column_name"))
     )
 
-    narrowest_type = (
-        F.when(parse_cell(cell, IntegerType()).isNotNull(), _WIDENING_TYPES.index("int"))
-        .when(parse_cell(cell, DoubleType()).isNotNull(), _WIDENING_TYPES.index("double"))
-        .otherwise(_WIDENING_TYPES.index("string"))
-    )
+    type_names = [kind.simpleString() for kind in WIDENING_TYPES]
     contents = (
         record_lines(lines)
         .select("file_id", F.posexplode(split_cells(F.col("line_text"))).alias("position", "cell"))
         .where(cell != "")
         .groupBy("file_id", "position")
-        .agg(F.max(narrowest_type).alias("widest"), F.count("*").alias("filled_cells"))
-        .withColumn("inferred_type", F.get(F.lit(_WIDENING_TYPES), "widest"))
+        .agg(F.max(narrowest_type(cell)).alias("widest"), F.count("*").alias("filled_cells"))
+        .withColumn("inferred_type", F.get(F.lit(type_names), "widest"))
     )
     return (
         columns.join(contents, ["file_id", "position"], "left")
@@ -78,10 +70,5 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _header_cells() -> Column:
-    """A leading byte order mark goes first, or it would hide the opening quote of the first name."""
-    return split_cells(F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}+", ""))
-
-
 def _without_bom(text: Column) -> Column:
     return F.replace(text, F.lit(BYTE_ORDER_MARK))

@@ -35,6 +35,11 @@ def column_of(header: str) -> str:
     return label_of(header).lower()
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark takes it whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 CALENDAR = tuple(map(column_of, CALENDAR_HEADERS))
 MEASURES = tuple(map(column_of, MEASURE_HEADERS))
 IRRADIANCE = ("ghi", "dni", "dhi")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from helioframe.functions.cells import is_blank
 from helioframe.operators.joins import join_lookup
 from helioframe.operators.reuse import materialize
-from helioframe.schema import BYTE_ORDER_MARK
+from helioframe.schema import BYTE_ORDER_MARK, FILLER_HEADER, RAW_SCHEMA
 from helioframe.sources.folders import scratch_folder
 from helioframe.sources.tables import read_table
 
@@ -27,7 +27,7 @@ _SHARDS_PER_CORE = 4
 # shards gives each task many file folders to list instead of one.
 _MIN_SHARDS_FOR_LISTING = 33
 
-# Spark's reader skips such a line, even as a header. A trailing comma makes it count and changes no value.
+# Spark's reader skips such a line, even as a header.
 _INVISIBLE_LINE = rf"\A[\x00-\x20{BYTE_ORDER_MARK}]*\z"
 
 
@@ -62,8 +62,8 @@ def restore_packed(lines: DataFrame) -> str:
     This spares jobs that do not ask which file a record came from the cost of many small files.
     """
     folder = scratch_folder(lines.sparkSession, "bronze")
-    total, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
-    lines_per_shard = min(max(total // (_SHARDS_PER_CORE * cores), STRETCH_LINES), _MAX_LINES_PER_SHARD)
+    total = lines.count()
+    lines_per_shard = _lines_per_shard(lines.sparkSession, total)
 
     # Each distinct header gets as many shards as the lines of its files fill. Files without one share header 0.
     header = F.when(_is_header(), F.xxhash64("line_text"))
@@ -83,6 +83,34 @@ def restore_packed(lines: DataFrame) -> str:
     return folder
 
 
+def restore_records(lines: DataFrame) -> str:
+    """All records under the declared header, for jobs that bind cells by position and ask for no file.
+
+    Each task writes the lines that it reads, so nothing is shuffled.
+    """
+    folder = scratch_folder(lines.sparkSession, "bronze")
+    lines_per_file = _lines_per_shard(lines.sparkSession, lines.count())
+    # The lower 33 bits of this id count the rows of a task.
+    opens_file = F.monotonically_increasing_id() % 2**33 % lines_per_file == 0
+    header = F.when(opens_file, ",".join(RAW_SCHEMA.names))
+    text = record_lines(lines).select(F.concat_ws("\n", header, _as_written(F.col("line_text"))))
+    text.write.mode("append").option("maxRecordsPerFile", lines_per_file).text(folder)
+    return folder
+
+
+def _lines_per_shard(spark: SparkSession, total: int) -> int:
+    shards = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(max(total // shards, STRETCH_LINES), _MAX_LINES_PER_SHARD)
+
+
+def _as_written(line: Column) -> Column:
+    """A line in a form that reads back with the same values.
+
+    A comma makes an invisible line count, and a second return keeps a final one from passing for the line's end.
+    """
+    return F.concat(line, F.when(line.rlike(_INVISIBLE_LINE), ",").when(line.endswith("\r"), "\r").otherwise(""))
+
+
 def _is_header() -> Column:
     return F.col("line_no") == 1
 
@@ -92,11 +120,11 @@ def _shard(shards: Column) -> Column:
 
 
 def _with_headers(records: DataFrame, parts: DataFrame, group: str) -> DataFrame:
-    """The records, and for each part its header as a line without a number."""
-    headers = parts.select("shard", group, "line_text").fillna({"line_text": ""})
+    """The records, and for each part its header as a line without a number. A blank one names only the filler."""
     text = F.col("line_text")
-    visible = F.when(text.rlike(_INVISIBLE_LINE), F.concat(text, F.lit(","))).otherwise(text)
-    return records.unionByName(headers, allowMissingColumns=True).withColumn("line_text", visible)
+    header = F.when(~text.rlike(_INVISIBLE_LINE), text).otherwise(FILLER_HEADER)
+    headers = parts.select("shard", group, header.alias("line_text"))
+    return records.unionByName(headers, allowMissingColumns=True).withColumn("line_text", _as_written(text))
 
 
 def _write_parts(lines: DataFrame, group: str, folder: str) -> None:

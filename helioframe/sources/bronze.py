@@ -1,25 +1,38 @@
 """The bronze layer: UTF-8 CSV files as the stations export them, each starting with a header.
 
-No cell can fail a read. One that is missing or does not parse is null and spoils no other, surplus cells are
-cut, and blank lines are skipped.
+Files are read as whole lines, which end at a line feed with or without a carriage return, and ``split_cells`` cuts
+them exactly as it cuts archived lines. No line can fail a read. A cell that is missing or does not parse is null
+and spoils no other, surplus cells are cut, and blank lines are skipped.
 """
 
-from collections.abc import Mapping, Sequence
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-from helioframe.functions.cells import parse_cell, split_cells
+from helioframe.functions.cells import WIDENING_TYPES, header_cells, narrowest_type, parse_cell, split_cells
 from helioframe.functions.numeric import any_of
 from helioframe.operators.joins import join_lookup
 from helioframe.operators.reuse import evaluate_once, materialize
-from helioframe.schema import BYTE_ORDER_MARK, CALENDAR, COLUMN_TYPES, IRRADIANCE, RAW_SCHEMA, column_of
+from helioframe.schema import (
+    BYTE_ORDER_MARK,
+    CALENDAR,
+    COLUMN_TYPES,
+    FILLER_HEADER,
+    IRRADIANCE,
+    RAW_SCHEMA,
+    column_of,
+)
 from helioframe.sources import folders
 
-# Spark fails on a line with more than ``maxColumns`` cells, and a file that lost its line ends is one such line.
-_FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "recursiveFileLookup": True, "maxColumns": 500_000}
+# An unknown column that is named like one that loading adds gets this ending. No name from a header has a space.
+CLASH_SUFFIX = " in file"
+
+# With a separator and a quote that no line can hold, Spark's reader does nothing but skip headers and blank lines.
+_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "recursiveFileLookup": True}
+_LINE_SCHEMA = "line string"
+_DECLARED_INDEXES = {name: index for index, name in enumerate(COLUMN_TYPES)}
 
 
 def require_bronze(spark: SparkSession, path: str) -> None:
@@ -35,90 +48,142 @@ def read_typed_csv(
 
     ``with_file_id`` adds the id of each row's file, taken from a folder ``file_id=<id>`` in its path.
     """
-    cells = spark.read.options(**_FORMAT).csv(path, schema=_as_text(schema.names))
-    return _bind_by_position(cells, schema, with_file_id)
-
-
-def read_lenient_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
-    """Like ``read_typed_csv`` with Spark's own number parser, which is faster but reads ``72F`` as 72."""
-    return spark.read.options(**_FORMAT).csv(path, schema=schema)
+    return _bind_by_position(_read_records(spark, path), schema, with_file_id)
 
 
 def stream_typed_csv(
     spark: SparkSession, folder: str, schema: StructType = RAW_SCHEMA, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of ``read_typed_csv``, with file ids, as a stream of the files that arrive in a folder."""
-    reader = spark.readStream.options(**_FORMAT)
+    reader = spark.readStream.options(**_WHOLE_LINES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _bind_by_position(reader.csv(folder, schema=_as_text(schema.names)), schema, with_file_id=True)
-
-
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Let Spark take the names from one header and infer the types in an extra pass.
-
-    This suits a first look at files that share a header. Where headers differ, use ``read_csv_by_header``.
-    """
-    return spark.read.options(**_FORMAT).csv(path, inferSchema=True)
+    return _bind_by_position(_as_records(reader.csv(folder, schema=_LINE_SCHEMA)), schema, with_file_id=True)
 
 
-def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, path: str, *, keep_unknown: bool = False, with_file_id: bool = False
+) -> DataFrame:
     """Bind cells to the 18 known fields by the header of each file, so that files may differ in layout.
 
-    Names match regardless of case, byte order marks and spaces for underscores; the first match wins. A field
-    that a header lacks is null, and unknown columns are dropped. Only the files that depart from the declared
-    layout are looked up, so the lookup stays small and the records need no shuffle.
+    Names are matched as ``column_names`` spells them; the first match wins, and a field that a header lacks is
+    null. Only the files that depart from the declared layout are looked up, so the records need no shuffle.
+
+    ``keep_unknown`` adds every other column but the filler, null for files without it. One more pass gives it the
+    narrowest of int, double and string that holds all its cells in all files.
     """
-    declared = {name: index for index, name in enumerate(COLUMN_TYPES)}
-    is_unusual = any_of(F.col(name) != index for name, index in declared.items())
-    unusual_files = materialize(_field_indexes(spark, path).where(is_unusual))
-    last_index = unusual_files.agg(F.max(F.greatest(*declared))).first()[0] or 0
+    records, layouts = _read_records(spark, path), _layouts(_read_headers(spark, path))
+    if keep_unknown:
+        layouts = layouts.withColumn("unknown", _unknown_indexes()).where(_is_unusual() | (F.size("unknown") > 0))
+    else:
+        layouts = layouts.where(_is_unusual())
+    indexed = join_lookup(records, materialize(layouts.drop("names")), ["file_path"], "left", weight="file_size")
+    split = _with_cells(indexed.fillna(_DECLARED_INDEXES))
 
-    names = [f"cell_{index}" for index in range(max(last_index + 1, len(declared)))]
-    lines = spark.read.options(**_FORMAT).csv(path, schema=_as_text(names))
-    lines = lines.select("_metadata.file_path", F.array(*names).alias("cells"))
-    with_indexes = join_lookup(lines, unusual_files, ["file_path"], "left").fillna(declared)
-    values = {name: parse_cell(F.get("cells", name), data_type) for name, data_type in COLUMN_TYPES.items()}
-    return _select_parsed(with_indexes, values)
+    values = ({"file_id": _file_id()} if with_file_id else {}) | _indexed_values()
+    for name, data_type in _unknown_types(split).items() if keep_unknown else ():
+        column = name + CLASH_SUFFIX if name in ("file_id", "timestamp") else name
+        values[column] = parse_cell(F.get("cells", F.try_element_at("unknown", F.lit(name))), data_type)
+    return _select_parsed(split, values)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the ``cells`` of each ``line_text``, and the 18 fields that they bind to by position."""
-    split = evaluate_once(lines.withColumn("cells", split_cells(F.col("line_text"))), ["cells"])
-    values = {
-        name: parse_cell(F.get("cells", index), data_type)
-        for index, (name, data_type) in enumerate(COLUMN_TYPES.items())
-    }
+    split = _with_cells(lines)
+    values = {name: parse_cell(F.get("cells", index), COLUMN_TYPES[name]) for name, index in _DECLARED_INDEXES.items()}
     return _select_parsed(split, {name: F.col(name) for name in split.columns} | values)
 
 
-def _as_text(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def parse_lines_by_header(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by the 18 fields, bound by the row that ``headers`` has for the line's ``file_id``.
 
+    Further columns of that row are added too, and lines without one are left out.
+    """
+    layouts = materialize(_layouts(headers).drop("names"))
+    split = _with_cells(join_lookup(records, layouts, ["file_id"]))
+    others = {name: F.col(name) for name in split.columns if name not in ("line_text", "cells")}
+    return _select_parsed(split, others | _indexed_values())
 
-def _bind_by_position(cells: DataFrame, schema: StructType, with_file_id: bool) -> DataFrame:
-    values = {field.name: parse_cell(F.col(f"`{field.name}`"), field.dataType) for field in schema}
-    if with_file_id:
-        below_id = F.substring_index("_metadata.file_path", "/file_id=", -1)
-        values = {"file_id": F.substring_index(below_id, "/", 1).try_cast("bigint")} | values
-    return _select_parsed(cells, values)
 
+def column_names(header: Column) -> Column:
+    """A header's names in lower case, with underscores for spaces and ``_c<position>`` for an empty one."""
+
+    def spelled(cell: Column, index: Column) -> Column:
+        name = F.lower(F.translate(cell, f" {BYTE_ORDER_MARK}", "_"))
+        return F.when(name == "", F.concat(F.lit("_c"), index)).otherwise(name)
+
+    return F.transform(header_cells(header), spelled)
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    return _as_records(spark.read.options(**_WHOLE_LINES).csv(path, schema=_LINE_SCHEMA))
 
-def _select_parsed(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Select the values. Those that cleaning tests are parsed once, and the others only if they are used."""
-    tested = [name for name in values if column_of(name) in CALENDAR + IRRADIANCE]
-    return evaluate_once(rows.select(*(value.alias(name) for name, value in values.items())), tested)
 
+def _as_records(lines: DataFrame) -> DataFrame:
+    return lines.select("_metadata.file_path", _without_return(F.col("line")).alias("line_text"))
 
-def _field_indexes(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file with the index of each field in its header; -1 if it is absent."""
-    opening_blocks = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("read_order"))
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first visible line of each file. The other lines of its first split are passed over without a look.
+
+    Spark would sort the lines to keep a text per file. Asking for a set as well makes it use a hash table.
+    """
+    opening_lines = (
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
+        .select("_metadata.file_path", "_metadata.file_size", "value")
     )
-    headers = opening_blocks.groupBy("file_path").agg(F.min_by("value", "read_order").alias("header"))
-    folded = F.translate("header", f"{ascii_uppercase} {BYTE_ORDER_MARK}", f"{ascii_lowercase}_")
-    return headers.withColumn("names", split_cells(folded)).select(
-        "file_path", *((F.array_position("names", name) - 1).cast("int").alias(name) for name in COLUMN_TYPES)
+    return opening_lines.groupBy("file_path").agg(
+        _without_return(F.first("value")).alias("line_text"), F.collect_set("file_size")[0].alias("file_size")
     )
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by its ``names`` and the index of each field among them; -1 if it is absent."""
+    named = headers.withColumn("names", column_names(F.col("line_text"))).drop("line_text")
+    indexes = {name: (F.array_position("names", name) - 1).cast("int") for name in COLUMN_TYPES}
+    return evaluate_once(named, ["names"]).withColumns(indexes)
+
+
+def _is_unusual() -> Column:
+    return any_of(F.col(name) != index for name, index in _DECLARED_INDEXES.items())
+
+
+def _unknown_indexes() -> Column:
+    unknown = F.array_except("names", F.lit([*COLUMN_TYPES, column_of(FILLER_HEADER)]))
+    indexes = F.transform(unknown, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return F.map_from_arrays(unknown, indexes)
+
+
+def _unknown_types(split: DataFrame) -> dict[str, DataType]:
+    """The type of each unknown column that has a record. One without a filled cell is text."""
+    cells = split.select("cells", F.explode("unknown").alias("name", "index"))
+    widest = cells.groupBy("name").agg(F.max(narrowest_type(F.get("cells", "index")))).collect()
+    return {name: WIDENING_TYPES[-1 if index is None else index] for name, index in sorted(widest)}
+
+
+def _with_cells(lines: DataFrame, needed: int | None = None) -> DataFrame:
+    return evaluate_once(lines.withColumn("cells", split_cells(F.col("line_text"), needed)), ["cells"])
+
+
+def _indexed_values() -> dict[str, Column]:
+    return {name: parse_cell(F.get("cells", name), data_type) for name, data_type in COLUMN_TYPES.items()}
+
+
+def _file_id() -> Column:
+    return F.substring_index(F.substring_index("file_path", "/file_id=", -1), "/", 1).try_cast("bigint")
+
+
+def _bind_by_position(records: DataFrame, schema: StructType, with_file_id: bool) -> DataFrame:
+    values = {field.name: parse_cell(F.get("cells", index), field.dataType) for index, field in enumerate(schema)}
+    return _select_parsed(_with_cells(records, len(schema)), ({"file_id": _file_id()} if with_file_id else {}) | values)
+
+
+def _select_parsed(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Select the values. Those that cleaning tests are parsed once, and the others only if they are used."""
+    tested = [name for name in values if column_of(name) in CALENDAR + IRRADIANCE]
+    return evaluate_once(rows.select(*(value.alias(name) for name, value in values.items())), tested)
