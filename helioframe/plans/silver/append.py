@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helioframe.operators.joins import join_lookup
 from helioframe.operators.prepare import keep_valid
 from helioframe.operators.ranks import top_per_group
-from helioframe.operators.reuse import materialize
+from helioframe.operators.reuse import scratch_tables
 from helioframe.plans.silver.arrivals import split_by_arrival
 from helioframe.schema import CALENDAR_FIELDS, MEASURE_FIELDS, PREPARED_COLUMNS
 from helioframe.sources import folders
@@ -64,20 +64,20 @@ def read_appended(spark: SparkSession, silver: str) -> DataFrame:
 def append_new_files(files: DataFrame, lines: DataFrame, silver: str, ledger: VersionedTable) -> int:
     """Handle those of ``files`` that the ledger does not list yet, and return how many there were."""
     handled = ledger.read()
-    new_files = files.join(handled, "file_id", "left_anti").select("file_id", "station_id", "received_at")
-    count, lowest_id, highest_id = new_files.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
-    if not count:
-        return 0
-
-    # The range holds every new file, and lets the scan skip the parts of the archive that cannot.
-    nearby_lines = lines.where(F.col("file_id").between(lowest_id, highest_id))
-    entries = materialize(_with_status(_with_content(new_files, nearby_lines), handled))
-
-    to_load = entries.where(F.col("status") == "loaded").select("file_id", "station_id")
-    records = parse_lines(join_lookup(record_lines(nearby_lines), to_load, ["file_id"]))
-    prepared = keep_valid(records).select("file_id", "station_id", *PREPARED_COLUMNS)
-    write_silver(prepared, f"{silver}/load={ledger.latest().version + 1}")
-    ledger.append(entries)
+    with scratch_tables(files.sparkSession) as store:
+        new_files = store(files.join(handled, "file_id", "left_anti").select("file_id", "station_id", "received_at"))
+        count = new_files.count()
+        if not count:
+            return 0
+
+        # The archive is scanned once. Fingerprints and rows both come from this copy of the new lines.
+        new_lines = store(join_lookup(lines, new_files.select("file_id"), ["file_id"]))
+        entries = store(_with_status(_with_content(new_files, new_lines), handled))
+        to_load = entries.where(F.col("status") == "loaded").select("file_id", "station_id")
+        records = parse_lines(join_lookup(record_lines(new_lines), to_load, ["file_id"]))
+        prepared = keep_valid(records).select("file_id", "station_id", *PREPARED_COLUMNS)
+        write_silver(prepared, f"{silver}/load={ledger.latest().version + 1}")
+        ledger.append(entries)
     return count
 
 
@@ -89,8 +89,7 @@ def _with_content(files: DataFrame, lines: DataFrame) -> DataFrame:
     digest = F.sha2(F.concat_ws(":", "line_no", "line_text"), 256)
     words = [F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16)]
     fingerprints = (
-        join_lookup(lines, files.select("file_id"), ["file_id"])
-        .withColumn("digest", digest)
+        lines.withColumn("digest", digest)
         .groupBy("file_id")
         .agg(F.concat_ws("-", F.count("*"), *map(F.bit_xor, words)).alias("content"))
     )

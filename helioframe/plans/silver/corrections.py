@@ -28,12 +28,12 @@ def silver_corrections_upsert(
 
 def corrected_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of current readings at ``path``, stored by the month of measurement."""
-    return VersionedTable(spark, path, _SCHEMA, month_of="timestamp")
+    return VersionedTable(spark, path, _SCHEMA, month_of="timestamp", combine=current_versions)
 
 
 def merge_readings(table: VersionedTable, feed: DataFrame) -> None:
-    """Insert new minutes and replace older versions, rewriting only the months that ``feed`` touches.
+    """Insert new minutes and replace older versions, at the cost of writing ``feed`` alone.
 
     The valid message that arrived last wins with its whole row, so batches may come again or out of order.
     """
-    table.merge(keep_valid(feed), current_versions)
+    table.append(keep_valid(feed))

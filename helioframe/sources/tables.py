@@ -50,7 +50,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``read_feed`` as a stream over a folder in which Parquet files of the feed arrive."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS["solar_readings"])
+    reader = spark.readStream.schema(TABLE_SCHEMAS["solar_readings"]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).withColumnsRenamed(_FEED_CALENDAR)

@@ -6,8 +6,10 @@ that file exists, readers see the previous version. A table has one writer at a
 """
 
 import json
-from collections.abc import Callable, Collection
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +20,13 @@ from helioframe.functions.clock import month_start
 from helioframe.sources import folders
 from helioframe.sources.tables import small_table
 
+# So many folders of one generation in a period are rewritten as one of the next.
+FAN_IN = 8
+
 _ONLY_PERIOD = "all"
 
+Contents = Mapping[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -34,14 +41,17 @@ class Commit:
 class VersionedTable:
     """A table at ``path``, split into periods by the month of its ``month_of`` column, if it names one.
 
-    A period is spelled as the first day of its month, so periods sort as text. An update rewrites only the
-    periods that it touches.
+    A period is spelled as the first day of its month. An update is only appended, so it costs what it holds.
+    ``combine`` says how rows of different updates become one, such as by keeping the newest or by adding up. It is
+    applied on reading and must accept its own results. Only with ``across_periods`` may it join different months.
     """
 
     spark: SparkSession
     path: str
     schema: str
     month_of: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    across_periods: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -49,11 +59,16 @@ class VersionedTable:
         return StructType.fromDDL(self.schema).names
 
     def latest(self) -> Commit:
-        """The current version; version 0 is the empty table."""
-        names = folders.list_names(self.spark, f"{self.path}/commits")
-        if not names:
+        """The current version; version 0 is the empty table. Versions have no gaps, so a few probes find it."""
+
+        def is_missing(version: int) -> bool:
+            return not folders.exists(self.spark, f"{self.path}/commits/{_commit_name(version)}")
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        version = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        if not version:
             return Commit()
-        return Commit(**json.loads(folders.read_text(self.spark, f"{self.path}/commits/{names[-1]}")))
+        return Commit(**json.loads(folders.read_text(self.spark, f"{self.path}/commits/{_commit_name(version)}")))
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a stream batch is already in the table, as when it is replayed after a stop."""
@@ -63,50 +78,57 @@ class VersionedTable:
         """The period that a row belongs to."""
         return month_start(F.col(self.month_of)) if self.month_of else F.lit(_ONLY_PERIOD)
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods in which some rows fall: at most one per month of the calendar."""
-        periods = rows.select(self.period().alias("period")).distinct()
-        return {period for (period,) in periods.select(F.col("period").cast("string")).collect()}
-
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all periods or of some."""
-        paths = [
-            f"{self.path}/data/{folder}/period={period}"
-            for period, data_folders in self.latest().periods.items()
-            if periods is None or period in periods
-            for folder in data_folders
-        ]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        wanted = {name: parts for name, parts in self.latest().periods.items() if periods is None or name in periods}
+        unsettled = self._unsettled(wanted)
+        rows = self.scan({name: parts for name, parts in wanted.items() if name not in unsettled})
+        return rows.union(self._combined(self.scan(unsettled))) if unsettled else rows
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows."""
-        self.replace(rows, (), batch_id)
+        """Add rows. Small updates are gathered now and then, so that a row is rewritten once per generation."""
+        self._write(self._combined(rows), {}, batch_id)
+        for generation in count():
+            contents = self.latest().periods.items()
+            peers = {name: [part for part in parts if part.startswith(f"{generation}-")] for name, parts in contents}
+            due = {name: parts for name, parts in peers.items() if len(parts) >= FAN_IN}
+            if not due:
+                return
+            self._write(self._combined(self.scan(due)), due, generation=generation + 1)
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.replace(rows, self.latest().periods, batch_id)
+        self._write(self._combined(rows), self.latest().periods, batch_id)
 
-    def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Rewrite the periods of ``updates`` as ``combine`` of their stored and their new rows together."""
-        periods = self.periods_of(updates)
-        if periods:
-            stored = self.read(periods)
-            self.replace(combine(stored.union(updates.select(*stored.columns))), periods, batch_id)
-
-    def replace(self, rows: DataFrame, periods: Collection[str], batch_id: int | None = None) -> None:
-        """In one step, drop the stored rows of ``periods`` and add ``rows``."""
+    def consolidate(self) -> None:
+        """Store the combined rows of the periods that were updated, so that reading them is a plain scan again."""
+        if unsettled := self._unsettled(self.latest().periods):
+            self._write(self._combined(self.scan(unsettled)), unsettled, generation=None)
+
+    def scan(self, contents: Contents) -> DataFrame:
+        """The rows in some folders of some periods, as they are stored."""
+        paths = [f"{self.path}/data/{part}/period={name}" for name, parts in contents.items() for part in parts]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def new_folder(self, generation: int | None = None) -> str:
+        """A path to write rows to, in folders by ``period``. Without a generation they are never gathered."""
+        return f"{self.path}/data/{'base' if generation is None else generation}-{uuid4().hex}"
+
+    def commit(self, folder: str, dropped: Contents, batch_id: int | None = None) -> None:
+        """In one step, add the rows of a ``new_folder`` and give up those in ``dropped``."""
         base = self.latest()
-        contents = {period: kept for period, kept in base.periods.items() if period not in periods}
-        folder = uuid4().hex
-        for period in self._write(rows, f"{self.path}/data/{folder}"):
-            contents[period] = [*contents.get(period, []), folder]
+        contents = {
+            name: kept
+            for name, parts in base.periods.items()
+            if (kept := [part for part in parts if part not in dropped.get(name, ())])
+        }
+        for name in self._periods_in(folder):
+            contents.setdefault(name, []).append(folder.rpartition("/")[2])
         commit = Commit(base.version + 1, base.batch_id if batch_id is None else batch_id, contents)
-        name = f"{commit.version:012d}.json"
-        folders.publish_text(self.spark, f"{self.path}/commits", name, json.dumps(asdict(commit)))
+        text = json.dumps(asdict(commit))
+        folders.publish_text(self.spark, f"{self.path}/commits", _commit_name(commit.version), text)
 
     def superseded_paths(self) -> list[str]:
         """Data that the current version does not use. Its owner may expire it while no job is running."""
@@ -118,13 +140,28 @@ class VersionedTable:
             if folder not in in_use.get(period, ())
         ]
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        labelled = rows.select(*self.columns, self.period().alias("period"))
+    def _unsettled(self, contents: Contents) -> Contents:
+        """The periods that hold rows of different updates which ``combine`` could join."""
+        if self.across_periods:
+            return contents if len({part for parts in contents.values() for part in parts}) > 1 else {}
+        return {name: parts for name, parts in contents.items() if self.combine and len(parts) > 1}
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return (self.combine(rows) if self.combine else rows).select(*self.columns)
+
+    def _write(
+        self, rows: DataFrame, dropped: Contents, batch_id: int | None = None, generation: int | None = 0
+    ) -> None:
+        labelled, folder = rows.withColumn("period", self.period()), self.new_folder(generation)
         if self.month_of:
             # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-            labelled = labelled.hint("rebalance", "period")
+            labelled = labelled.hint("rebalance", "period").sortWithinPartitions("period", self.month_of)
         labelled.write.partitionBy("period").parquet(folder)
-        return self._periods_in(folder)
+        self.commit(folder, dropped, batch_id)
 
     def _periods_in(self, folder: str) -> list[str]:
         return [name.removeprefix("period=") for name in folders.list_names(self.spark, folder)]
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"

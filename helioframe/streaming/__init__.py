@@ -1,8 +1,8 @@
 """Jobs that keep tables up to date as files and readings arrive.
 
 Readings can be months late and all of them count, so there are no watermarks. State of a fixed size is left to
-Spark's state store. State that grows with history lives in the output table itself, of which a batch reads and
-rewrites only the months that it touches.
+Spark's state store. State that grows with history lives in the output table itself, to which a batch only appends
+its own rows; they are combined with the older ones when the table is read or consolidated.
 
 Each ``maintain_*`` function takes any stream of raw readings and returns a writer to start with the trigger of
 your choice. The ``stream_*`` jobs run these over the stored feed until they have caught up.

@@ -5,12 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from helioframe.operators.joins import join_lookup
 from helioframe.operators.prepare import prepare
 from helioframe.schema import CALENDAR_FIELDS, MEASURE_FIELDS
 from helioframe.sources import folders
 from helioframe.sources.archive import header_lines, read_lines, restore_files
 from helioframe.sources.bronze import stream_typed_csv
-from helioframe.streaming.replay import BATCHES
+from helioframe.streaming.replay import BATCHES, deliver_new
 from helioframe.streaming.sinks import catch_up
 
 _SILVER_SCHEMA = f"file_id bigint, {CALENDAR_FIELDS}, {MEASURE_FIELDS}, timestamp timestamp_ntz"
@@ -21,12 +22,16 @@ def stream_bronze_to_silver(
 ) -> DataFrame:
     """Let all archived files arrive in a landing folder, stream them into silver and return that table.
 
-    ``path`` receives both ``landing`` and ``silver``. A run that was stopped resumes if it is given the same one.
+    ``path`` receives both ``landing`` and ``silver``. Given the same one, a later run takes only the files that
+    were archived since or that a stop left unloaded.
     """
     path = path or folders.fresh_folder(spark, "ingest")
     lines, landing, silver = read_lines(spark, data_dir), f"{path}/landing", f"{path}/silver"
-    if not folders.is_fully_written(spark, landing):
-        restore_files(lines, landing)
+
+    def restore(new_files: DataFrame, delivery: str) -> None:
+        restore_files(join_lookup(lines, new_files, ["file_id"]), delivery)
+
+    deliver_new(lines.select("file_id"), landing, restore)
     files_per_batch = max(math.ceil(header_lines(lines).count() / batches), 1)
     catch_up(maintain_silver(spark, landing, silver, files_per_batch))
     return spark.read.schema(_SILVER_SCHEMA).parquet(silver)

@@ -1,12 +1,16 @@
 """Tables of individual readings: every message once, and the newest of each station."""
 
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from helioframe.functions.clock import from_hour_number, hour_number
+from helioframe.functions.numeric import any_of
 from helioframe.operators.prepare import keep_valid
+from helioframe.operators.reuse import cached
 from helioframe.operators.versions import ARRIVAL_ORDER, distinct_messages, last_per_group
 from helioframe.schema import MEASURE_FIELDS
 from helioframe.sources.folders import fresh_folder
@@ -17,6 +21,8 @@ from helioframe.streaming.sinks import apply_batches, catch_up
 LATE_AFTER = timedelta(minutes=60)
 SILENT_AFTER = timedelta(hours=24)
 
+_MAX_SPANS = 32
+
 _MESSAGE_SCHEMA = (
     "reading_id bigint, site_id bigint, station_id bigint, timestamp timestamp_ntz, "
     f"received_at timestamp_ntz, is_late boolean, {MEASURE_FIELDS}"
@@ -42,17 +48,16 @@ def message_table(spark: SparkSession, path: str) -> VersionedTable:
 def maintain_messages(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Append the messages of each batch that the table lacks, however long ago their first copy came.
 
-    A copy repeats ``received_at``, so only stored rows from the batch's own span of arrival times are read.
+    A copy repeats ``received_at``, so only stored rows from around the batch's own hours of arrival are read.
     """
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        spans = batch.groupBy(table.period()).agg(F.min("received_at"), F.max("received_at")).collect()
-        if not spans:
-            return
-        periods, firsts, lasts = zip(*spans)
-        first, last = (F.lit(str(moment)).cast("timestamp_ntz") for moment in (min(firsts), max(lasts)))
-        seen = table.read({str(period) for period in periods}).where(F.col("received_at").between(first, last))
-        table.append(_without(distinct_messages(batch), seen), batch_id)
+        with cached(batch):
+            arrivals = batch.select(table.period(), hour_number(F.col("received_at"))).distinct().collect()
+            if arrivals:
+                periods, hours = zip(*arrivals)
+                seen = table.read(set(map(str, periods))).where(_arrived_around(sorted(hours)))
+                table.append(_without(distinct_messages(batch), seen), batch_id)
 
     messages = keep_valid(feed).withColumn("is_late", F.col("received_at") - F.col("timestamp") > LATE_AFTER)
     return apply_batches(messages.select(*table.columns), table, append_unseen)
@@ -67,17 +72,16 @@ def stream_station_latest(spark: SparkSession, data_dir: str, *, path: str | Non
 
 def latest_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored newest readings: one row per station."""
-    return VersionedTable(spark, path, _LATEST_SCHEMA)
-
-
-def maintain_latest(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Keep the reading of each station that was measured last. An older one that arrives late changes nothing."""
 
     def newest(rows: DataFrame) -> DataFrame:
         return last_per_group(rows, ["station_id"], ["timestamp", *ARRIVAL_ORDER])
 
-    readings = keep_valid(feed).select(*table.columns)
-    return apply_batches(readings, table, lambda batch, batch_id: table.merge(batch, newest, batch_id))
+    return VersionedTable(spark, path, _LATEST_SCHEMA, combine=newest)
+
+
+def maintain_latest(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
+    """Keep the reading of each station that was measured last. An older one that arrives late changes nothing."""
+    return apply_batches(keep_valid(feed).select(*table.columns), table, table.append)
 
 
 def with_silence(latest: DataFrame) -> DataFrame:
@@ -86,6 +90,17 @@ def with_silence(latest: DataFrame) -> DataFrame:
     return latest.withColumn("is_silent", network_time - F.col("timestamp") > SILENT_AFTER)
 
 
+def _arrived_around(hours: list[int]) -> Column:
+    """A few spans of ``received_at`` that cover the sorted hours and skip the longest pauses between them."""
+    pauses = sorted((pair for pair in pairwise(hours) if pair[1] - pair[0] > 1), key=lambda pair: pair[0] - pair[1])
+    edges = [hours[0], *(hour for pause in sorted(pauses[: _MAX_SPANS - 1]) for hour in pause), hours[-1]]
+    arrival = F.col("received_at")
+    return any_of(
+        (arrival >= from_hour_number(F.lit(first))) & (arrival < from_hour_number(F.lit(last + 1)))
+        for first, last in zip(edges[::2], edges[1::2])
+    )
+
+
 def _without(messages: DataFrame, seen: DataFrame) -> DataFrame:
     """An outer join, because Spark would move an anti join ahead of the step that thins out the copies."""
     marks = seen.select("reading_id", F.lit(True).alias("is_stored"))

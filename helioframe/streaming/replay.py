@@ -1,41 +1,66 @@
-"""The stored feed as a stream, to build a streaming table from history."""
+"""Stored tables as streams, to build a streaming table from history and to catch up when history has grown."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from helioframe.operators.reuse import scratch_tables
 from helioframe.schema import IRRADIANCE, MEASURES
 from helioframe.sources import folders
-from helioframe.sources.tables import read_table, stream_feed, table_path
+from helioframe.sources.tables import read_table, stream_feed
 
 BATCHES = 3
 
-_FEED = "solar_readings"
 _MIN_ROWS_PER_TASK = 50_000
 
 
 def replay_feed(
     spark: SparkSession, data_dir: str, work_dir: str, measures: Collection[str] = MEASURES, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream the feed in about ``batches`` batches, with its irradiance and the given other measures.
+    """Stream the feed, with its irradiance and the given other measures.
 
-    A stream takes whole files. A feed stored as a folder of enough files is read where it lies. Any other is
-    first cut into smaller files below ``work_dir``, once, so that a restarted stream finds the same files.
+    A stream takes whole files. So on every run the files of the feed that are new by name, however many, are cut
+    into pieces below ``work_dir`` that make about ``batches`` batches.
     """
     unused = [name for name in MEASURES if name not in (*measures, *IRRADIANCE)]
-    feed = read_table(spark, data_dir, _FEED).drop(*unused)
+    feed = read_table(spark, data_dir, "solar_readings")
+    source = F.col("_metadata.file_path")
+
+    def cut(new_files: DataFrame, delivery: str) -> None:
+        paths = [path for (path,) in new_files.collect()]
+        _cut_into_files(feed.where(source.isin(paths)).drop(*unused), delivery, batches)
+
     folder = f"{work_dir}/replay"
-    if not folders.is_fully_written(spark, folder):
-        if len(feed.inputFiles()) >= max(batches, 2):
-            folder = table_path(data_dir, _FEED)
-        else:
-            _cut_into_files(feed, folder, batches)
-    files = len(spark.read.schema(feed.schema).parquet(folder).inputFiles())
+    files = len(folders.list_names(spark, deliver_new(feed.select(source), folder, cut)))
     files_per_batch = math.ceil(files / batches) if files >= 2 * batches else 1
     return stream_feed(spark, folder, files_per_batch).drop(*unused)
 
 
+def deliver_new(sources: DataFrame, watched: str, write: Callable[[DataFrame, str], object]) -> str:
+    """Have ``write`` put the ``sources`` that no earlier run delivered into a new subfolder of ``watched``.
+
+    A delivery counts once its sources are listed beside the watched folder. One that was stopped before that has
+    not been streamed either, and the next run writes it anew. Returns the subfolder of the latest delivery.
+    """
+    spark, lists = sources.sparkSession, f"{watched}-delivered"
+    done = len(folders.list_names(spark, lists))
+    if done and not folders.is_fully_written(spark, f"{lists}/{done}"):
+        done -= 1
+    new = sources.distinct()
+    if done:
+        delivered = spark.read.schema(new.schema).parquet(*(f"{lists}/{number + 1}" for number in range(done)))
+        new = new.join(delivered, new.columns, "left_anti")
+    with scratch_tables(spark) as store:
+        new = store(new)
+        if not done or not new.isEmpty():
+            done += 1
+            write(new, f"{watched}/{done}")
+            new.write.parquet(f"{lists}/{done}", mode="overwrite")
+    return f"{watched}/{done}"
+
+
 def _cut_into_files(feed: DataFrame, folder: str, batches: int) -> None:
     """Give each batch a file per core, unless the files would be tiny."""
     rows_per_batch = math.ceil(feed.count() / batches)

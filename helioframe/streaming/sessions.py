@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from helioframe.functions.clock import from_minute_number, minute_number, month_start
+from helioframe.functions.clock import from_minute_number, minute_number
 from helioframe.functions.numeric import at_least
 from helioframe.operators.prepare import keep_valid
 from helioframe.operators.series import merge_intervals
@@ -33,7 +33,7 @@ def stream_sunshine_sessions(spark: SparkSession, data_dir: str, *, path: str |
 
 def session_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored sessions, by the month in which they end."""
-    return VersionedTable(spark, path, _SCHEMA, month_of="session_end")
+    return VersionedTable(spark, path, _SCHEMA, month_of="session_end", combine=_join_sessions, across_periods=True)
 
 
 def session_means(sessions: DataFrame) -> DataFrame:
@@ -46,40 +46,17 @@ def maintain_sessions(feed: DataFrame, table: VersionedTable) -> DataStreamWrite
     """Let each sunny reading start, extend or join sessions, however late it is."""
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        periods = _affected_periods(table, batch)
-        if not periods:
-            return
-        minutes = batch.groupBy("station_id", F.col("position").alias("start")).agg(
+        minutes = batch.groupBy("station_id", F.col("timestamp").alias("session_start")).agg(
             F.count("*").alias("rows"), F.sum("dni").alias("sum_dni"), F.max("ghi").alias("max_ghi")
         )
-        stored = table.read(periods).select(
-            "station_id", *(minute_number(F.col(f"session_{end}")).alias(end) for end in ("start", "end")), *_TOTALS
-        )
-        intervals = stored.unionByName(minutes.withColumn("end", F.col("start")))
-        sessions = merge_intervals(intervals, ["station_id"], MAX_PAUSE_MINUTES, _TOTALS)
-        bounds = {f"session_{end}": from_minute_number(F.col(end)) for end in ("start", "end")}
-        table.replace(sessions.withColumns(bounds), periods, batch_id)
+        table.append(minutes.withColumn("session_end", F.col("session_start")), batch_id)
 
     sunny = keep_valid(feed).where(at_least("dni", SUNSHINE_DNI))
-    readings = sunny.select("station_id", minute_number(F.col("timestamp")).alias("position"), "dni", "ghi")
-    return apply_batches(readings, table, add_batch)
-
-
-def _affected_periods(table: VersionedTable, batch: DataFrame) -> set[str]:
-    """The months within reach of the batch, and the later ones with a session that began by such a month."""
-    position = F.col("position")
-    reach = batch.select(F.explode(F.array(position - MAX_PAUSE_MINUTES, position + MAX_PAUSE_MINUTES)))
-    moments = reach.select(from_minute_number(F.col("col")).alias("session_end"))
-    reached = table.periods_of(moments)
-    if not reached:
-        return reached
-
-    later = {period for period in table.latest().periods if period > min(reached)} - reached
-    if not later:
-        return reached
-    beginnings = table.read(later).groupBy(table.period()).agg(F.min(month_start(F.col("session_start"))))
-    return reached | {
-        str(period)
-        for period, beginning in beginnings.collect()
-        if any(str(beginning) <= month < str(period) for month in reached)
-    }
+    return apply_batches(sunny.select("station_id", "timestamp", "dni", "ghi"), table, add_batch)
+
+
+def _join_sessions(sessions: DataFrame) -> DataFrame:
+    ends = ("start", "end")
+    intervals = sessions.withColumns({end: minute_number(F.col(f"session_{end}")) for end in ends})
+    joined = merge_intervals(intervals, ["station_id"], MAX_PAUSE_MINUTES, _TOTALS)
+    return joined.withColumns({f"session_{end}": from_minute_number(F.col(end)) for end in ends})

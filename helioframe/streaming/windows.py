@@ -33,7 +33,7 @@ def stream_site_windows(spark: SparkSession, data_dir: str, *, path: str | None
 
 def window_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored windows. They hold sums and counts, to which a late reading can simply be added."""
-    return VersionedTable(spark, path, _SCHEMA, month_of="window_start")
+    return VersionedTable(spark, path, _SCHEMA, month_of="window_start", combine=_add_up)
 
 
 def window_means(windows: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def maintain_windows(feed: DataFrame, table: VersionedTable) -> DataStreamWriter
         )
         window = F.window(from_hour_number(F.col("hour")), f"{WINDOW_HOURS} hours", "1 hour")
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        table.merge(hours.withColumn("window", window).withColumns(bounds), _add_up, batch_id)
+        table.append(hours.withColumn("window", window).withColumns(bounds), batch_id)
 
     readings = keep_valid(feed).select("site_id", hour_number(F.col("timestamp")).alias("hour"), *_MEASURES)
     return apply_batches(readings, table, add_batch)

@@ -13,6 +13,7 @@ from helioframe.streaming.landing import maintain_silver
 from helioframe.streaming.sinks import catch_up
 from tests.support import (
     HEADER_LINE,
+    archived,
     assert_matches_spec,
     assert_same_rows,
     at,
@@ -21,6 +22,7 @@ from tests.support import (
     stop_at_commit,
     write_csv,
     write_table,
+    write_tables,
 )
 
 TABLES = {
@@ -91,7 +93,9 @@ def test_a_late_reading_joins_sessions_across_the_end_of_a_month(spark, deliver,
 
     joined = deliver(sessions.maintain_sessions, table, [reading("2018-07-01 00:00", dni=130, ghi=900)])
     assert_same_rows(sessions.session_means(joined), [(1, early, late, 3, 310, 900)])
+    table.consolidate()
     assert list(table.latest().periods) == ["2018-07-01"]
+    assert_same_rows(table.read(), joined)
 
 
 def test_a_late_reading_finds_a_session_that_ends_in_a_later_month(spark, deliver, tmp_path):
@@ -120,3 +124,24 @@ def test_the_landing_job_runs_in_several_batches_and_a_rerun_adds_nothing(spark,
     rerun = jobs.stream_bronze_to_silver(spark, odd_dir, path=str(tmp_path))
     assert_matches_spec(rerun, "stream_bronze_to_silver", odd_dir)
     assert len(list((tmp_path / "silver" / "_checkpoint" / "commits").glob("[0-9]"))) == 3
+
+
+@pytest.mark.parametrize(("name", "files_at_first"), list(zip(TABLES, [1, 2, 3, 1, 2, 3])))
+def test_a_rerun_takes_the_files_that_the_feed_has_gained(spark, odd_dir, tmp_path, name, files_at_first):
+    rows, files = pq.read_table(table_path(odd_dir, "solar_readings")).to_pylist(), files_at_first + 1
+    for part in range(files):
+        write_table(f"{table_path(tmp_path, 'solar_readings')}/{part}.parquet", "solar_readings", rows[part::files])
+        if part + 1 >= files_at_first:
+            result = getattr(jobs, name)(spark, str(tmp_path), path=str(tmp_path / "table"))
+    assert_matches_spec(result, name, odd_dir)
+
+
+def test_a_rerun_of_the_landing_job_takes_a_newly_archived_file(spark, tmp_path):
+    lines = []
+    for file_id in (7, 3):
+        lines += archived(file_id, [HEADER_LINE, csv_line("2018-06-01 12:00")])
+        data_dir = write_tables(tmp_path / str(file_id), bronze_lines=lines)
+        silver = jobs.stream_bronze_to_silver(spark, data_dir, path=str(tmp_path / "ingest"))
+        # What a run leaves behind if it is stopped while it delivers.
+        write_csv(tmp_path / "ingest" / "landing" / "2" / "half.csv", [HEADER_LINE, csv_line("2018-06-01 12:00")])
+    assert_same_rows(silver.select("file_id"), [(3,), (7,)])
