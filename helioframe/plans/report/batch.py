@@ -38,12 +38,12 @@ def run_batch_report(
     run that was stopped is simply started again. Returns the six analysis tables by name, as read back.
     """
     prepared = build_silver(spark, bronze, silver)
-    scenarios = compare_scenarios(spark, bronze, results)
-    layers = compare_layers(spark, bronze, silver)
+    scenarios = compare_scenarios(spark, bronze, results, timed=run_log is None)
+    layers = compare_layers(spark, bronze, silver, timed=run_log is None)
     if len({trial.rows_processed for trial in layers}) > 1:
         raise RuntimeError(f"The files at {bronze} changed while the report ran; silver does not match them.")
 
-    # The trials above were timed and so had the cluster to themselves. What is left can share it.
+    # Timed trials need the cluster to themselves. What is left can share it.
     runs = as_run_log(spark, [scenarios, layers]) if run_log is None else run_log
     writes = [
         lambda: write_ghi_study(prepared, results),

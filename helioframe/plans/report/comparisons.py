@@ -1,11 +1,11 @@
 """One workload, a row count and the monthly profile, run in different ways side by side.
 
-The scenarios differ in how they read the CSV files, and the layers in whether they read them at all. Each trial
-is timed, so that it can be added to the run log.
+The scenarios differ in how they read the CSV files, and the layers in whether they read them at all. A timed trial
+counts and profiles in two steps, so that it can be added to the run log. An untimed one does both in a single pass.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -14,10 +14,11 @@ from time import monotonic
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.operators.runs import with_speedup, with_throughput
 from helioframe.operators.summaries import count_and_profile, shared_working_set
 from helioframe.plans.ingest.csv_files import build_silver, load_prepared
-from helioframe.sources.archive import read_lines, restore_packed
-from helioframe.sources.folders import fresh_folder, scratch_folder
+from helioframe.sources.archive import read_lines, restore_packed, restore_records
+from helioframe.sources.folders import exists, fresh_folder, scratch_folder
 from helioframe.sources.results import write_summary
 from helioframe.sources.silver import read_silver
 from helioframe.sources.tables import TABLE_SCHEMAS, small_table
@@ -27,14 +28,14 @@ Opener = Callable[[], AbstractContextManager[DataFrame]]
 
 @dataclass(frozen=True)
 class Trial:
-    """One run of the workload. ``profile`` reads the table that the run wrote."""
+    """One run of the workload. ``profile`` reads the table that the run wrote; untimed runs have no times."""
 
     variant: str
     profile: DataFrame
     started_at: datetime
     rows_processed: int
-    load_time_s: float
-    processing_time_s: float
+    load_time_s: float | None = None
+    processing_time_s: float | None = None
 
 
 def scenario_comparison(spark: SparkSession, data_dir: str, *, results: str | None = None) -> DataFrame:
@@ -43,67 +44,88 @@ def scenario_comparison(spark: SparkSession, data_dir: str, *, results: str | No
     They differ only where a file's header departs from the declared layout.
     """
     bronze = restore_packed(read_lines(spark, data_dir))
-    trials = compare_scenarios(spark, bronze, results or fresh_folder(spark, "results"))
+    trials = compare_scenarios(spark, bronze, results or fresh_folder(spark, "results"), timed=False)
     return _side_by_side(trials, "scenario")
 
 
 def layer_comparison(spark: SparkSession, data_dir: str, *, silver: str | None = None) -> DataFrame:
     """Build silver, then show that it gives the same row count and monthly profile as the CSV files."""
-    bronze = restore_packed(read_lines(spark, data_dir))
+    bronze = restore_records(read_lines(spark, data_dir))
     silver = silver or fresh_folder(spark, "silver")
     build_silver(spark, bronze, silver)
-    return _side_by_side(compare_layers(spark, bronze, silver), "layer")
+    return _side_by_side(compare_layers(spark, bronze, silver, timed=False), "layer")
+
+
+def timed_experiment_runs(spark: SparkSession, data_dir: str, *, log: str | None = None) -> DataFrame:
+    """Time both scenarios and both layers, add the four runs to the run log at ``log``, and return them.
 
+    The CSV files and silver are in place before any clock starts.
+    """
+    bronze, work = restore_packed(read_lines(spark, data_dir)), scratch_folder(spark, "experiments")
+    build_silver(spark, bronze, f"{work}/silver")
+    comparisons = [compare_scenarios(spark, bronze, work), compare_layers(spark, bronze, f"{work}/silver")]
+
+    log, highest_id = log or fresh_folder(spark, "run-log"), None
+    if exists(spark, log):
+        logged = spark.read.schema(TABLE_SCHEMAS["run_log"]).parquet(log)
+        (highest_id,) = logged.agg(F.max(F.greatest("run_id", "comparison_id"))).first()
+    runs = as_run_log(spark, comparisons, first_id=0 if highest_id is None else highest_id + 1)
+    runs.coalesce(1).write.parquet(log, mode="append")
+
+    profiled = [(trial.variant, trial.profile.count()) for trials in comparisons for trial in trials]
+    months = small_table(spark, profiled, "variant_name string, profile_months int")
+    speedups = with_speedup(with_throughput(runs)).select("variant_name", "speedup")
+    described = runs.join(months, "variant_name").join(speedups, "variant_name")
+    return described.select(
+        "variant_name", "is_baseline", "rows_processed", "profile_months", "load_time_s", "processing_time_s", "speedup"
+    )
 
-def compare_scenarios(spark: SparkSession, bronze: str, results: str) -> list[Trial]:
+
+def compare_scenarios(spark: SparkSession, bronze: str, results: str, *, timed: bool = True) -> list[Trial]:
     """Run both scenarios, writing ``baseline_monthly`` and ``optimized_monthly`` to ``results``.
 
     The baseline first learns the columns from the headers. The optimized scenario reads the files once, with
     the declared schema, and keeps nine columns for the count and the profile.
     """
-
-    @contextmanager
-    def optimized() -> Iterator[DataFrame]:
-        with shared_working_set(load_prepared(spark, bronze)) as rows:
-            rows.count()
-            yield rows
-
-    return [
-        run_trial("baseline", lambda: nullcontext(load_prepared(spark, bronze, use_schema=False)), results),
-        run_trial("optimized", optimized, results),
-    ]
+    scenarios = {
+        "baseline": lambda: nullcontext(load_prepared(spark, bronze, use_schema=False)),
+        "optimized": lambda: shared_working_set(load_prepared(spark, bronze)),
+    }
+    # With its rows kept, the optimized scenario loses nothing by counting them first.
+    return [run_trial(name, opener, results, timed or name == "optimized") for name, opener in scenarios.items()]
 
 
-def compare_layers(spark: SparkSession, bronze: str, silver: str) -> list[Trial]:
+def compare_layers(spark: SparkSession, bronze: str, silver: str, *, timed: bool = True) -> list[Trial]:
     """Run the workload on the CSV files, cleaning as it reads, and on an existing silver table."""
     layers = {
         "bronze": lambda: nullcontext(load_prepared(spark, bronze)),
         "silver": lambda: nullcontext(read_silver(spark, silver)),
     }
     profiles = scratch_folder(spark, "layers")
-    return [run_trial(variant, opener, profiles) for variant, opener in layers.items()]
+    return [run_trial(variant, opener, profiles, timed) for variant, opener in layers.items()]
 
 
-def run_trial(variant: str, open_rows: Opener, results: str) -> Trial:
+def run_trial(variant: str, open_rows: Opener, results: str, timed: bool = True) -> Trial:
     """Count the prepared rows that ``open_rows`` provides, and write their profile as ``<variant>_monthly``.
 
-    The load time is that of ``open_rows``, and the processing time that of the pass over the rows.
+    The load time runs until the count is known, and the processing time from then until the profile is complete.
     """
     started_at, start = datetime.now(UTC).replace(tzinfo=None), monotonic()
     with open_rows() as prepared:
-        opened = monotonic()
+        if timed:
+            prepared.count()
+        counted = monotonic()
         rows, profile = count_and_profile(prepared)
-        finished = monotonic()
-    written = write_summary(profile, f"{results}/{variant}_monthly")
-    return Trial(variant, written, started_at, rows, opened - start, finished - opened)
+        times = (counted - start, monotonic() - counted) if timed else ()
+    return Trial(variant, write_summary(profile, f"{results}/{variant}_monthly"), started_at, rows, *times)
 
 
-def as_run_log(spark: SparkSession, comparisons: Sequence[Sequence[Trial]]) -> DataFrame:
+def as_run_log(spark: SparkSession, comparisons: Sequence[Sequence[Trial]], first_id: int = 0) -> DataFrame:
     """Trials in the shape of ``run_log``. The first trial of each comparison is its baseline."""
     runs = []
-    for comparison_id, trials in enumerate(comparisons):
+    for comparison_id, trials in enumerate(comparisons, first_id):
         for trial in trials:
-            identity = (len(runs), comparison_id, trial.variant, trial is trials[0], trial.started_at)
+            identity = (first_id + len(runs), comparison_id, trial.variant, trial is trials[0], trial.started_at)
             runs.append((*identity, trial.rows_processed, trial.load_time_s, trial.processing_time_s))
     return small_table(spark, runs, TABLE_SCHEMAS["run_log"])
 
