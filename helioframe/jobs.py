@@ -1,157 +1,91 @@
-"""Every job in one place. Each is called as ``job(spark, data_dir, **options)`` and returns a DataFrame."""
+"""Every job by name. Each is called as ``job(spark, data_dir, **options)`` and returns a DataFrame."""
 
-from helioframe.models.anomalies import sensor_anomaly_scores
-from helioframe.models.humidity import humidity_band_classifier, humidity_feature_importance
-from helioframe.models.irradiance import ghi_weather_model, next_hour_ghi_forecast
-from helioframe.models.regimes import weather_regime_clusters
-from helioframe.plans.correlations.effects import station_month_effects
-from helioframe.plans.correlations.humidity import (
-    humidity_anomaly_correlations,
-    humidity_rank_correlations,
-    lagged_humidity_ghi_correlation,
-    seasonal_humidity_correlations,
-    site_humidity_rankings,
-)
-from helioframe.plans.correlations.linear import humidity_linear_model, robust_station_gain, site_ghi_models
-from helioframe.plans.correlations.structure import correlation_matrix, weather_principal_components
-from helioframe.plans.estimates.sampling import monthly_ghi_bootstrap, stratified_daylight_sample
-from helioframe.plans.estimates.sketches import approx_daylight_quantiles, approx_network_coverage
-from helioframe.plans.ingest.audit import bronze_feed_reconciliation, bronze_file_audit, bronze_quarantine
-from helioframe.plans.ingest.csv_files import bronze_to_silver, csv_typed_scan, load_and_prepare_inferred
-from helioframe.plans.ingest.feed import (
-    feed_latency,
-    prepare_observations,
-    prepared_preview,
-    prepared_row_count,
-    rejection_summary,
-    working_set,
-)
-from helioframe.plans.ingest.headers import csv_schema_inference, normalize_headers
-from helioframe.plans.quality.coverage import conflicting_readings, reading_gaps, station_completeness
-from helioframe.plans.quality.sensors import short_gap_interpolation, station_ghi_bias, stuck_sensor_runs
-from helioframe.plans.quality.values import measure_profile, plausibility_flags, temperature_outliers
-from helioframe.plans.report.batch import solar_batch_report
-from helioframe.plans.report.comparisons import layer_comparison, scenario_comparison
-from helioframe.plans.report.studies import (
-    ghi_correlations,
-    ghi_study,
-    humidity_band_summary,
-    humidity_correlations,
-    humidity_study,
-    monthly_conditions,
-    monthly_daylight_profile,
-)
-from helioframe.plans.resource.energy import (
-    daily_insolation,
-    hourly_resample,
-    insolation_exceedance,
-    low_sun_spells,
-    typical_year_months,
-)
-from helioframe.plans.resource.export import daylight_csv_export
-from helioframe.plans.resource.extremes import ghi_ramp_events, peak_ghi_conditions, top_ghi_readings
-from helioframe.plans.resource.profiles import (
-    clear_sky_summary,
-    daylight_rollup,
-    diurnal_profile,
-    humidity_band_by_month,
-    site_monthly_conditions,
-    year_over_year_ghi,
-)
-from helioframe.plans.runs.metrics import bronze_vs_silver_metrics, experiment_metrics
-from helioframe.plans.runs.timings import run_speedup, run_throughput, run_variant_summary
-from helioframe.plans.silver.append import silver_incremental_append
-from helioframe.plans.silver.corrections import silver_corrections_upsert
-from helioframe.plans.silver.months import silver_month_rebuild
-from helioframe.streaming.landing import stream_bronze_to_silver
-from helioframe.streaming.messages import stream_deduplicate_readings, stream_station_latest
-from helioframe.streaming.sessions import stream_sunshine_sessions
-from helioframe.streaming.totals import stream_humidity_correlations, stream_monthly_profile
-from helioframe.streaming.windows import stream_site_windows
+from collections.abc import Callable
+from importlib import import_module
 
-__all__ = [
-    "approx_daylight_quantiles",
-    "approx_network_coverage",
-    "bronze_feed_reconciliation",
-    "bronze_file_audit",
-    "bronze_quarantine",
-    "bronze_to_silver",
-    "bronze_vs_silver_metrics",
-    "clear_sky_summary",
-    "conflicting_readings",
-    "correlation_matrix",
-    "csv_schema_inference",
-    "csv_typed_scan",
-    "daily_insolation",
-    "daylight_csv_export",
-    "daylight_rollup",
-    "diurnal_profile",
-    "experiment_metrics",
-    "feed_latency",
-    "ghi_correlations",
-    "ghi_ramp_events",
-    "ghi_study",
-    "ghi_weather_model",
-    "hourly_resample",
-    "humidity_anomaly_correlations",
-    "humidity_band_by_month",
-    "humidity_band_classifier",
-    "humidity_band_summary",
-    "humidity_correlations",
-    "humidity_feature_importance",
-    "humidity_linear_model",
-    "humidity_rank_correlations",
-    "humidity_study",
-    "insolation_exceedance",
-    "lagged_humidity_ghi_correlation",
-    "layer_comparison",
-    "load_and_prepare_inferred",
-    "low_sun_spells",
-    "measure_profile",
-    "monthly_conditions",
-    "monthly_daylight_profile",
-    "monthly_ghi_bootstrap",
-    "next_hour_ghi_forecast",
-    "normalize_headers",
-    "peak_ghi_conditions",
-    "plausibility_flags",
-    "prepare_observations",
-    "prepared_preview",
-    "prepared_row_count",
-    "reading_gaps",
-    "rejection_summary",
-    "robust_station_gain",
-    "run_speedup",
-    "run_throughput",
-    "run_variant_summary",
-    "scenario_comparison",
-    "seasonal_humidity_correlations",
-    "sensor_anomaly_scores",
-    "short_gap_interpolation",
-    "silver_corrections_upsert",
-    "silver_incremental_append",
-    "silver_month_rebuild",
-    "site_ghi_models",
-    "site_humidity_rankings",
-    "site_monthly_conditions",
-    "solar_batch_report",
-    "station_completeness",
-    "station_ghi_bias",
-    "station_month_effects",
-    "stratified_daylight_sample",
-    "stream_bronze_to_silver",
-    "stream_deduplicate_readings",
-    "stream_humidity_correlations",
-    "stream_monthly_profile",
-    "stream_site_windows",
-    "stream_station_latest",
-    "stream_sunshine_sessions",
-    "stuck_sensor_runs",
-    "temperature_outliers",
-    "top_ghi_readings",
-    "typical_year_months",
-    "weather_principal_components",
-    "weather_regime_clusters",
-    "working_set",
-    "year_over_year_ghi",
-]
+from pyspark.sql import DataFrame
+
+_JOBS_BY_MODULE = {
+    "models.anomalies": ["sensor_anomaly_scores"],
+    "models.humidity": ["humidity_band_classifier", "humidity_feature_importance"],
+    "models.irradiance": ["ghi_weather_model", "next_hour_ghi_forecast"],
+    "models.regimes": ["weather_regime_clusters"],
+    "plans.correlations.effects": ["station_month_effects"],
+    "plans.correlations.humidity": [
+        "humidity_anomaly_correlations",
+        "humidity_rank_correlations",
+        "lagged_humidity_ghi_correlation",
+        "seasonal_humidity_correlations",
+        "site_humidity_rankings",
+    ],
+    "plans.correlations.linear": ["humidity_linear_model", "robust_station_gain", "site_ghi_models"],
+    "plans.correlations.structure": ["correlation_matrix", "weather_principal_components"],
+    "plans.estimates.sampling": ["monthly_ghi_bootstrap", "stratified_daylight_sample"],
+    "plans.estimates.sketches": ["approx_daylight_quantiles", "approx_network_coverage"],
+    "plans.ingest.audit": ["bronze_feed_reconciliation", "bronze_file_audit", "bronze_quarantine"],
+    "plans.ingest.csv_files": ["bronze_to_silver", "csv_typed_scan", "load_and_prepare_inferred"],
+    "plans.ingest.feed": [
+        "feed_latency",
+        "prepare_observations",
+        "prepared_preview",
+        "prepared_row_count",
+        "rejection_summary",
+        "working_set",
+    ],
+    "plans.ingest.headers": ["csv_schema_inference", "normalize_headers"],
+    "plans.quality.coverage": ["conflicting_readings", "reading_gaps", "station_completeness"],
+    "plans.quality.sensors": ["short_gap_interpolation", "station_ghi_bias", "stuck_sensor_runs"],
+    "plans.quality.values": ["measure_profile", "plausibility_flags", "temperature_outliers"],
+    "plans.report.batch": ["solar_batch_report"],
+    "plans.report.comparisons": ["layer_comparison", "scenario_comparison", "timed_experiment_runs"],
+    "plans.report.studies": [
+        "ghi_correlations",
+        "ghi_study",
+        "humidity_band_summary",
+        "humidity_correlations",
+        "humidity_study",
+        "monthly_conditions",
+        "monthly_daylight_profile",
+    ],
+    "plans.resource.energy": [
+        "daily_insolation",
+        "hourly_resample",
+        "insolation_exceedance",
+        "low_sun_spells",
+        "typical_year_months",
+    ],
+    "plans.resource.export": ["daylight_csv_export"],
+    "plans.resource.extremes": ["ghi_ramp_events", "peak_ghi_conditions", "top_ghi_readings"],
+    "plans.resource.panels": ["panel_yield_by_tilt"],
+    "plans.resource.profiles": [
+        "clear_sky_summary",
+        "daylight_rollup",
+        "diurnal_profile",
+        "humidity_band_by_month",
+        "site_monthly_conditions",
+        "year_over_year_ghi",
+    ],
+    "plans.resource.site_series": ["gold_site_irradiance"],
+    "plans.runs.metrics": ["bronze_vs_silver_metrics", "experiment_metrics"],
+    "plans.runs.timings": ["run_speedup", "run_throughput", "run_variant_summary"],
+    "plans.silver.append": ["silver_incremental_append"],
+    "plans.silver.backfill": ["silver_backfill_from_files"],
+    "plans.silver.compaction": ["silver_compaction"],
+    "plans.silver.corrections": ["silver_corrections_upsert"],
+    "plans.silver.evolution": ["silver_schema_evolution"],
+    "plans.silver.months": ["silver_month_rebuild"],
+    "streaming.landing": ["stream_bronze_to_silver"],
+    "streaming.messages": ["stream_deduplicate_readings", "stream_station_latest"],
+    "streaming.sessions": ["stream_sunshine_sessions"],
+    "streaming.totals": ["stream_humidity_correlations", "stream_monthly_profile"],
+    "streaming.windows": ["stream_site_windows"],
+}
+_MODULES = {job: module for module, jobs in _JOBS_BY_MODULE.items() for job in jobs}
+
+__all__ = sorted(_MODULES)
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if name not in _MODULES:
+        raise AttributeError(f"There is no job named {name!r}.")
+    return getattr(import_module(f"helioframe.{_MODULES[name]}"), name)

@@ -5,6 +5,7 @@ import io
 import random
 import re
 from datetime import datetime
+from functools import partial
 from itertools import product
 from pathlib import Path
 
@@ -18,17 +19,21 @@ from helioframe.functions.cells import parse_cell, split_cells
 from helioframe.functions.clock import clock_time, from_minute_number, is_real_minute, minute_number
 from helioframe.operators.prepare import normalize_columns
 from helioframe.schema import CALENDAR_FIELDS, PREPARED_COLUMNS
-from helioframe.sources.archive import read_lines, record_lines, restore_files, restore_packed
-from helioframe.sources.bronze import read_csv_by_header, read_inferred_csv, read_lenient_csv, read_typed_csv
+from helioframe.sources.archive import read_lines, record_lines, restore_files, restore_packed, restore_records
+from helioframe.sources.bronze import read_csv_by_header, read_typed_csv
 from helioframe.sources.tables import small_table
 from tests.support import (
     HEADER_LINE,
+    archived,
     assert_matches_spec,
     assert_same_rows,
     at,
     csv_line,
+    delivered,
+    physical_plan,
     tuples,
     write_csv,
+    write_tables,
 )
 
 NOON = "2018-06-01 12:00"
@@ -99,7 +104,7 @@ def test_all_readers_agree_on_a_file_in_the_declared_layout(spark, tmp_path, hea
     assert typed.columns == list(PREPARED_COLUMNS)
     expected = [(at("2018-03-25 02:30"), 0.5, 1000), (at(NOON), 300, None)]
     assert tuples(typed.select("timestamp", "ghi", "pressure")) == expected
-    for read in (read_csv_by_header, read_inferred_csv, read_lenient_csv, load_prepared):
+    for read in (read_csv_by_header, partial(read_csv_by_header, keep_unknown=True), load_prepared):
         other = prepare(read(spark, path))
         assert other.dtypes == typed.dtypes
         assert_same_rows(other, typed)
@@ -139,6 +144,7 @@ def test_long_files_are_restored_in_parts_that_read_the_same(spark, odd_dir, mon
     assert_matches_spec(prepare(records), "stream_bronze_to_silver", odd_dir)
     assert_matches_spec(load_prepared(spark, packed, use_schema=False), "load_and_prepare_inferred", odd_dir)
     assert records.count() == read_typed_csv(spark, packed).count() == record_lines(lines).count()
+    assert_same_rows(read_typed_csv(spark, restore_records(lines)), records.drop("file_id"))
 
 
 def test_quarantine_and_silver_add_up_and_are_replaced_by_a_rerun(spark, odd_dir, tmp_path):
@@ -149,3 +155,43 @@ def test_quarantine_and_silver_add_up_and_are_replaced_by_a_rerun(spark, odd_dir
     silver = spark.read.parquet(folders["silver"])
     assert_matches_spec(silver, "bronze_to_silver", odd_dir)
     assert rejected.count() + silver.count() == record_lines(read_lines(spark, odd_dir)).count()
+
+
+def test_a_stray_quote_a_return_or_a_huge_line_spoils_nothing(spark, tmp_path):
+    cells = [{"temperature": junk} for junk in ('"7', '"', "7\r", "\x007")]
+    cells += [{"filler": filler} for filler in ("a\rb", "end\r", "x," * 600_000, '"y,z",' * 600_000)]
+    lines = [csv_line(NOON, ghi=number, **odd) for number, odd in enumerate(cells)] + ["\x00" + csv_line(NOON), "\t"]
+    data_dir = write_tables(
+        tmp_path, bronze_lines=archived(1, [HEADER_LINE, *lines]), bronze_files=[delivered(1, 1, NOON)]
+    )
+    expected = [(number, None, None) for number in range(4)]
+    expected += [(4, 15, "a\rb"), (5, 15, "end\r"), (6, 15, "x"), (7, 15, "y,z"), (300, 15, None), (None, None, None)]
+    assert_same_rows(jobs.csv_typed_scan(spark, data_dir).select("ghi", "temperature", "filler"), expected)
+
+    assert tuples(jobs.bronze_file_audit(spark, data_dir).select("data_lines", "kept_rows")) == [(10, 8)]
+    assert jobs.bronze_quarantine(spark, data_dir).count() == 2
+    assert jobs.bronze_to_silver(spark, data_dir).count() == 8
+    with_returns = write_csv(tmp_path / "returns.csv", [HEADER_LINE, *lines], "\r\n")
+    assert [load_prepared(spark, with_returns, use_schema=typed).count() for typed in (True, False)] == [8, 8]
+
+
+def test_one_very_wide_header_does_not_widen_the_plan(spark, tmp_path):
+    write_csv(tmp_path / "plain.csv", [HEADER_LINE, csv_line(NOON)])
+    narrow = physical_plan(read_csv_by_header(spark, str(tmp_path)))
+    write_csv(tmp_path / "wide.csv", ["," * 2_000 + line for line in (HEADER_LINE, csv_line(NOON, ghi=7))])
+    rows = read_csv_by_header(spark, str(tmp_path))
+    assert len(physical_plan(rows)) < 1.1 * len(narrow)
+    assert_same_rows(rows.select("ghi"), [(300,), (7,)])
+
+
+def test_unknown_columns_are_kept_with_types_that_hold_all_their_cells(spark, tmp_path):
+    first = [HEADER_LINE + "PM2.5,Mast No,Timestamp,a`b", csv_line(NOON, filler="3,4,5,")]
+    second = [HEADER_LINE + "pm2.5,timestamp", csv_line(NOON, ghi=-1, filler="0.5,noon")]
+    lines = archived(1, first) + archived(2, second) + archived(3, [HEADER_LINE[:-1], csv_line(NOON)])
+    listed = jobs.silver_schema_evolution(spark, write_tables(tmp_path, bronze_lines=lines))
+    expected = [(1, "pm2.5", "double", 3, None), (1, "mast_no", "int", 4, None), (1, "timestamp", "string", None, "5")]
+    expected += [(1, "a`b", "string", None, None), (3, None, None, None, None)]
+    assert_same_rows(listed.drop("timestamp", "ghi"), expected)
+
+    alone = load_prepared(spark, write_csv(tmp_path / "first.csv", first), keep_unknown=True)
+    assert alone.dtypes[18:22] == [("a`b", "string"), ("mast_no", "int"), ("pm2.5", "int"), ("timestamp in file", "int")]

@@ -1,11 +1,15 @@
 """The batch report, from a small made-up CSV file whose tables can be worked out by hand."""
 
 import csv
+import time
+from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import functions as F
 
 from helioframe import compare_scenarios, jobs, load_prepared, profile_by_month, shared_working_set
 from helioframe.cli import main
+from helioframe.plans.report.comparisons import run_trial
 from tests.support import HEADER_LINE, assert_matches_spec, nothing_is_cached, run_spec, tuples, write_csv
 
 KEPT = [
@@ -152,3 +156,28 @@ def test_scenarios_differ_where_a_header_departs_from_the_layout(spark, tmp_path
     baseline, optimized = compare_scenarios(spark, write_csv(tmp_path / "in.csv", [swapped, KEPT[1]]), str(tmp_path))
     assert tuples(baseline.profile) == [(1, 40, 200, 100, 2)]
     assert tuples(optimized.profile) == [(1, 100, 200, 40, 2)]
+
+
+def test_the_load_time_includes_the_count(spark, tmp_path):
+    prepared = load_prepared(spark, write_csv(tmp_path / "in.csv", [HEADER_LINE, *KEPT]))
+    prepared.count = lambda: time.sleep(0.5)
+    assert run_trial("slow", lambda: nullcontext(prepared), str(tmp_path)).load_time_s >= 0.5
+
+
+def test_timed_runs_are_appended_to_the_log_as_two_comparisons(spark, odd_dir, empty_dir, tmp_path):
+    log = str(tmp_path / "log")
+    assert {row[2:4] for row in tuples(jobs.timed_experiment_runs(spark, empty_dir, log=log))} == {(0, 0)}
+    runs = {row.variant_name: row for row in jobs.timed_experiment_runs(spark, odd_dir, log=log).collect()}
+
+    by_header, by_position = (len(run_spec(name, odd_dir)) for name in ("load_and_prepare_inferred", "bronze_to_silver"))
+    assert {name: (run.is_baseline, run.rows_processed) for name, run in runs.items()} == {
+        "baseline": (True, by_header),
+        "optimized": (False, by_position),
+        "bronze": (True, by_position),
+        "silver": (False, by_position),
+    }
+    totals = {name: run.load_time_s + run.processing_time_s for name, run in runs.items()}
+    assert runs["silver"].speedup == pytest.approx(totals["bronze"] / totals["silver"], rel=0.01)
+    logged = spark.read.parquet(log)
+    assert tuples(logged.select(F.count_distinct("run_id"), F.count_distinct("comparison_id"))) == [(8, 4)]
+    assert nothing_is_cached(spark)

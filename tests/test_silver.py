@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from helioframe import jobs
 from helioframe.plans.inputs import prepared_readings
+from helioframe.plans.silver import compaction
 from helioframe.plans.silver.append import append_new_files, file_ledger, read_appended
 from helioframe.plans.silver.arrivals import received_before, split_by_arrival
 from helioframe.plans.silver.corrections import corrected_table, merge_readings
 from helioframe.plans.silver.months import load_all_months, rebuild_touched_months
-from helioframe.sources import folders
+from helioframe.sources import folders, versioned
 from helioframe.sources.archive import read_lines
-from helioframe.sources.tables import read_feed, read_table
+from helioframe.sources.tables import read_feed, read_table, small_table
 from tests.support import Stopped, assert_matches_spec, assert_same_rows, reading, stop_at_commit, tuples, write_tables
 
 
@@ -44,14 +45,18 @@ def test_a_stopped_merge_leaves_the_previous_table_and_a_restart_finishes(spark,
     assert_matches_spec(restarted, "silver_corrections_upsert", odd_dir)
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
+def test_a_late_reading_rewrites_nothing_and_consolidating_only_its_month(spark, tmp_path):
     table = corrected_table(spark, str(tmp_path / "silver"))
     deliveries = [[reading("2018-01-31 12:00"), reading("2018-02-01 12:00")], [reading("2018-02-01 12:00", ghi=7)]]
     for number, rows in enumerate(deliveries):
         merge_readings(table, read_feed(spark, write_tables(tmp_path / str(number), solar_readings=rows)))
 
     assert_same_rows(table.read().select(F.month("timestamp"), "ghi"), [(1, 300), (2, 7)])
-    assert [Path(path).name for path in table.superseded_paths()] == ["period=2018-02-01"]
+    assert table.superseded_paths() == [] and table.scan(table.latest().periods).count() == 3
+
+    table.consolidate()
+    assert_same_rows(table.read().select(F.month("timestamp"), "ghi"), [(1, 300), (2, 7)])
+    assert [Path(path).name for path in table.superseded_paths()] == ["period=2018-02-01"] * 2
 
 
 def test_a_second_writer_cannot_replace_a_commit(spark, tmp_path):
@@ -101,3 +106,40 @@ def test_a_stopped_load_is_redone_and_an_idle_one_changes_nothing(spark, odd_dir
     before = data_files(tmp_path)
     assert append_new_files(files, lines, silver, ledger) == 0
     assert data_files(tmp_path) == before
+
+
+def test_small_updates_are_gathered_and_the_latest_commit_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
+    table = versioned.VersionedTable(
+        spark, str(tmp_path), "total bigint", combine=lambda rows: rows.agg(F.sum("total").alias("total"))
+    )
+    for batch_id in range(5):
+        table.append(small_table(spark, [(10**batch_id,)], table.schema), batch_id)
+
+    monkeypatch.delattr(folders, "list_names")
+    assert (table.latest().version, table.latest().batch_id) == (8, 4)
+    assert [part.partition("-")[0] for part in table.latest().periods["all"]] == ["2", "0"]
+    assert tuples(table.read()) == [(11_111,)]
+
+
+def test_compaction_keeps_every_row_survives_a_stop_and_then_rests(spark, odd_dir, tmp_path):
+    table, prepared = compaction.delivery_table(spark, str(tmp_path)), prepared_readings(spark, odd_dir)
+    compaction.store_deliveries(table, prepared)
+    with stop_at_commit(1), pytest.raises(Stopped):
+        compaction.compact_months(table, max_rows=50)
+    before = compaction.compact_months(table, max_rows=50)
+    assert max(month.largest for month in before.values()) > 50
+    assert_same_rows(table.read(), prepared.select(*table.columns))
+
+    files = data_files(tmp_path)
+    for month in compaction.compact_months(table, max_rows=50).values():
+        assert month.largest <= 50 and month.files <= (1 if month.rows <= 50 else 2 * -(-month.rows // 50))
+    assert data_files(tmp_path) == files
+
+
+def test_a_delivery_runs_from_monday_to_sunday(spark, empty_dir, tmp_path):
+    arrivals = {"2018-06-03 23:59": 0, "2018-06-04 00:00": 100, "2018-06-10 23:59": 300}
+    rows = [reading("2018-05-31 12:00", received_at=moment, ghi=ghi) for moment, ghi in arrivals.items()]
+    report = jobs.silver_compaction(spark, write_tables(tmp_path, solar_readings=rows))
+    assert tuples(report) == [(2018, 5, 3, 2, 200, 2, 1)]
+    assert jobs.silver_compaction(spark, empty_dir).isEmpty()
