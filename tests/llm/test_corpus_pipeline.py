@@ -50,7 +50,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus_dir):
     ]
     docs = read_corpus_table(spark, corpus_dir, "documents")
     for place, (_, stage) in enumerate(corpus_pipeline.STAGES):
-        docs = materialize(stage(spark, with_clashing_columns(docs, "kept", "leaks", "start", "kept_bytes"), corpus_dir))
+        cluttered = with_clashing_columns(docs, "kept", "leaks", "start", "kept_bytes")
+        docs = materialize(stage(spark, cluttered, corpus_dir))
         rows = docs.collect()
         if place < len(survivors):
             assert tuple(docs.columns) == corpus_pipeline.DOCUMENT_COLUMNS

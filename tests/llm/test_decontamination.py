@@ -52,7 +52,7 @@ def test_a_short_question_leaks_only_with_its_answer(spark):
     # Made-up test items.
     rows = [("q1", "Which river passes Bazomu?", "Lorina"), ("q2", "Who built the mill at Cefo?", None)]
     items = small_table(spark, rows, "item_id string, question string, answer string")
-    texts = ["Which river passes Bazomu? Who knows.", "Which river passes Bazomu? Lorina.", "Who built the mill at Cefo"]
+    texts = [f"{rows[0][1]} Who knows.", f"{rows[0][1]} Lorina.", "Who built the mill at Cefo"]
     found = find_leaks(documents(spark, texts), items, question_col="question", answer_col="answer").collect()
     assert [[leak.item_id for leak in row.leaks] for row in found] == [[], ["q1"], ["q2"]]
 

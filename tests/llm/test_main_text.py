@@ -58,7 +58,8 @@ def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
 
 def test_odd_rows(spark):
     long = "<div>" * 5_000 + "<article>" + f"<p>{FIRST}" * 20_000
-    rows = [(None, None), (1, ""), (2, f"<nav>{MENU}"), (3, BODY), (3, BODY), (4, long), (5, "<p class='" + "<" * 9_999)]
+    rows = [(None, None), (1, ""), (2, f"<nav>{MENU}"), (3, BODY), (3, BODY), (4, long)]
+    rows.append((5, "<p class='" + "<" * 9_999))
     pages = with_clashing_columns(small_table(spark, rows, "page_id long, html string").coalesce(1), "text")
     texts = [row.text for row in extract_main_text(pages).collect()]
     assert texts == ["", "", "", STORY, STORY, "\n\n".join([FIRST] * 20_000), ""]

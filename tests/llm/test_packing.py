@@ -40,7 +40,8 @@ def test_repeats_meet_the_conditions_of_a_least_squares_optimum():
 
 
 @pytest.mark.parametrize(
-    ("window", "typical", "pieces"), [(2048, 600, 1_000), (2048, 600, 2_000_000), (2048, 3, 200_000), (1001, 200, 5_000)]
+    ("window", "typical", "pieces"),
+    [(2048, 600, 1_000), (2048, 600, 2_000_000), (2048, 3, 200_000), (1001, 200, 5_000)],
 )
 def test_every_piece_gets_one_place_with_little_padding(window, typical, pieces):
     lengths = np.random.default_rng(2).lognormal(np.log(typical), 0.9, pieces).astype(int) % window + 1

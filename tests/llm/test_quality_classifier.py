@@ -34,7 +34,8 @@ def test_held_out_documents_are_graded_well(spark, medium_dir):
 def test_odd_rows(spark):
     texts = [f"{'dreadful' if number % 2 else 'fine'} text {number}" for number in range(40)]
     grades = [(number, 1 if number % 2 else 5) for number in range(40)]
-    ratings = small_table(spark, [*grades, *grades[:3], (None, 1), (2, None), (99, 1), (40, 5)], "doc_id long, grade int")
+    grades += [*grades[:3], (None, 1), (2, None), (99, 1), (40, 5)]
+    ratings = small_table(spark, grades, "doc_id long, grade int")
     model = fit_grade_model(with_clashing_columns(documents(spark, [*texts, None]), "grade", "features"), ratings)
     assert model.grades.tolist() == [1, 5]
 
