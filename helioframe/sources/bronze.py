@@ -128,13 +128,14 @@ def _without_return(line: Column) -> Column:
 
 
 def _read_headers(spark: SparkSession, path: str) -> DataFrame:
-    """The first visible line of each file. The other lines of its first split are passed over without a look.
+    """The first visible line of each file. Spark cannot stop there, so the rest of its first split is passed over.
 
     Spark would sort the lines to keep a text per file. Asking for a set as well makes it use a hash table.
     """
+    is_visible = (F.ascii("value") > ord(" ")) | F.col("value").rlike(r"[^\x00-\x20]")
     opening_lines = (
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
+        .where((F.col("_metadata.file_block_start") == 0) & is_visible)
         .select("_metadata.file_path", "_metadata.file_size", "value")
     )
     return opening_lines.groupBy("file_path").agg(

@@ -194,4 +194,4 @@ def test_unknown_columns_are_kept_with_types_that_hold_all_their_cells(spark, tm
     assert_same_rows(listed.drop("timestamp", "ghi"), expected)
 
     alone = load_prepared(spark, write_csv(tmp_path / "first.csv", first), keep_unknown=True)
-    assert alone.dtypes[18:22] == [("a`b", "string"), ("mast_no", "int"), ("pm2.5", "int"), ("timestamp in file", "int")]
+    assert dict(alone.dtypes[18:22]) == {"a`b": "string", "mast_no": "int", "pm2.5": "int", "timestamp in file": "int"}

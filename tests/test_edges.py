@@ -7,7 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from helioframe import jobs
-from tests.support import HEADER_LINE, archived, assert_same_rows, at, csv_line, delivered, reading, tuples, write_tables
+from tests.support import (
+    HEADER_LINE,
+    archived,
+    assert_same_rows,
+    at,
+    csv_line,
+    delivered,
+    reading,
+    tuples,
+    write_tables,
+)
 
 START = at("2018-06-01 06:00")
 

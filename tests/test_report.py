@@ -169,7 +169,8 @@ def test_timed_runs_are_appended_to_the_log_as_two_comparisons(spark, odd_dir, e
     assert {row[2:4] for row in tuples(jobs.timed_experiment_runs(spark, empty_dir, log=log))} == {(0, 0)}
     runs = {row.variant_name: row for row in jobs.timed_experiment_runs(spark, odd_dir, log=log).collect()}
 
-    by_header, by_position = (len(run_spec(name, odd_dir)) for name in ("load_and_prepare_inferred", "bronze_to_silver"))
+    by_header = len(run_spec("load_and_prepare_inferred", odd_dir))
+    by_position = len(run_spec("bronze_to_silver", odd_dir))
     assert {name: (run.is_baseline, run.rows_processed) for name, run in runs.items()} == {
         "baseline": (True, by_header),
         "optimized": (False, by_position),
