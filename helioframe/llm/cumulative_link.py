@@ -8,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 
 _ADMITTED_AT_ONCE = 64
-_TOLERANCE = 1e-4
+# Descent ends once a step gains less than this share of the objective, and less than this much log-likelihood.
+_RELATIVE_GAIN, _ABSOLUTE_GAIN = 1e-4, 0.05
 
 
 class Examples(NamedTuple):
@@ -98,7 +99,7 @@ def _descend(
         gain = value - (trial_loss + penalties @ np.abs(trial))
         if gain > 0:
             previous, point, value = point, trial, value - gain
-        if gain > _TOLERANCE * value:
+        if gain > min(_RELATIVE_GAIN * value, _ABSOLUTE_GAIN):
             streak += 1
         elif streak:
             streak = 0
