@@ -30,7 +30,7 @@ MIN_BYTES = 400
 MAX_BUCKET = 1_024
 
 _STRIPS = 8
-_SORTED_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 20
 _ANCHORS = "text_key binary, start long, size long, lead long, anchor long, echo long"
 _SEGMENTS = "text_key binary, start long, lead long, anchor long, copied boolean, bytes binary"
 _SPANS = "text_key binary, start long, end long"
@@ -83,7 +83,7 @@ def _repeated_spans(docs: DataFrame, text_col: str, window: int, max_bucket: int
     )
     sources = distinct_texts(docs, text_col).join(wanted, "text_key")
     sources = sources.withColumns({"text": F.col("text").cast("binary"), "wanted": F.sort_array("wanted")})
-    segments = store(sources.mapInArrow(_cut_segments, _SEGMENTS))
+    segments = store(sources.mapInArrow(partial(_cut_segments, window=window), _SEGMENTS))
 
     buckets, twins = _bound_buckets(segments.drop("copied"), window, max_bucket, store)
     in_buckets = buckets.repartition("anchor").sortWithinPartitions("anchor")
@@ -163,30 +163,30 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             done += len(texts)
 
 
-def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Segments overlap and can outweigh their texts many times, so they leave in batches of bounded size."""
+    step = max(_BATCH_BYTES // window, 1)
     for batch in batches:
-        done = 0
-        for texts in chunks(batch["text"]):
-            rows = batch.slice(done, len(texts))
-            data, bounds = _concatenated(texts)
-            wanted = rows["wanted"].flatten()
-            owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["wanted"]).to_numpy())
+        data, bounds = _concatenated(batch["text"])
+        all_wanted = batch["wanted"].flatten()
+        all_owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["wanted"]).to_numpy())
+        for first in range(0, len(all_wanted), step):
+            wanted, owners = all_wanted.slice(first, step), all_owners[first : first + step]
             starts = bounds[owners] + wanted.field("start").to_numpy()
             ranges = zip(starts.tolist(), (starts + wanted.field("size").to_numpy()).tolist(), strict=True)
             yield pa.record_batch(
                 {
-                    "text_key": rows["text_key"].take(owners),
+                    "text_key": batch["text_key"].take(owners),
                     **{name: wanted.field(name) for name in ("start", "lead", "anchor")},
-                    "copied": rows["copies"].to_numpy()[owners] > 1,
+                    "copied": batch["copies"].to_numpy()[owners] > 1,
                     "bytes": pa.array([data[start:end].tobytes() for start, end in ranges], pa.binary()),
                 }
             )
-            done += len(texts)
 
 
 def _search_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Search a stream that is sorted by anchor, a bounded number of whole buckets at a time."""
-    step = max(_SORTED_BYTES // window, 1)
+    step = max(_BATCH_BYTES // window, 1)
     held: list[pa.RecordBatch] = []
     for batch in batches:
         for start in range(0, len(batch), step):
