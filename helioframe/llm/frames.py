@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from helioframe.llm.words import CHUNK_BYTES
 
-_SLICE_BITS = 12
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -66,12 +65,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in the order of a hash of their ``identity`` columns.
 
-    The leading bits of the hash cut a group into slices, which are numbered side by side and then shifted by
-    the sizes of the slices before them. So no task holds a whole group. The group must not be null.
+    The leading bits of the hash cut a group into about as many slices as there are shuffle partitions. These are
+    numbered side by side and then shifted by the sizes of the slices before them, so no task holds a whole group
+    and the numbers do not depend on the slicing. The group must not be null.
     """
     slice_, before = unused_name(rows, "slice"), unused_name(rows, "before")
     place = F.xxhash64(*identity)
-    sliced = rows.withColumn(slice_, F.shiftright(place, 64 - _SLICE_BITS))
+    bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    sliced = rows.withColumn(slice_, F.shiftright(place, 64 - bits))
     running = F.sum(F.count("*")).over(Window.partitionBy(group).orderBy(slice_))
     starts = sliced.groupBy(group, slice_).agg((running - F.count("*")).alias(before))
     in_slice = F.row_number().over(Window.partitionBy(group, slice_).orderBy(place, *identity))
