@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helioframe.llm.components import component_roots
-from helioframe.llm.frames import bound_arrow_batches, distinct_texts, text_key, text_or_empty
+from helioframe.llm.frames import bound_arrow_batches, distinct_texts, text_key, text_or_empty, unused_name
 from helioframe.llm.shingle_sets import compare_blocks, shingle_set
 from helioframe.operators.reuse import Store, materialize, scratch_tables
 
@@ -53,23 +53,58 @@ def link_near_duplicates(
     rows link with each other and each get their result. A null id names a component only if it has no other.
     Other columns are not read, and an empty table gives an empty result.
     """
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return _link(named, min_similarity, shingle_words, boundary, block_sets).drop("follower")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Of each component of ``link_near_duplicates``, exactly one row, with all its columns.
+
+    That is the row with the smallest id. Null ids come last, and a digest of the text settles a tie. Rows are told
+    apart by id and text together, so one that merely shares its id with a dropped row stays, and rows that repeat
+    both stay once. A null text counts as empty, and an empty table stays empty.
+    """
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    name = unused_name(docs, "identity")
+    followers = _link(named, min_similarity).select(F.col("follower").alias(name)).dropna().distinct()
+    identified = docs.withColumn(name, _identity(F.col(id_col), text_key(text_or_empty(text_col))))
+    return identified.dropDuplicates([name]).join(followers, name, "left_anti").drop(name)
+
+
+def cheapest_boundary(prefixes: DataFrame) -> int:
+    """The size that minimises the subsets which smaller sets enumerate plus the list entries which the rest scan."""
+    length = F.size("prefix")
+    saving = F.sum(F.col("list_entries") - length * (length - 1) / 2)
+    by_size = dict(prefixes.where(F.col("size") < MAX_BOUNDARY).groupBy("size").agg(saving).collect())
+    savings = list(accumulate((by_size.get(size, 0) for size in range(MAX_BOUNDARY)), initial=0))
+    return savings.index(max(savings))
+
+
+def _link(
+    docs: DataFrame,
+    min_similarity: float,
+    shingle_words: int = SHINGLE_WORDS,
+    boundary: int | None = None,
+    block_sets: int = BLOCK_SETS,
+) -> DataFrame:
+    """The result of ``link_near_duplicates``, and as ``follower`` the identity of each row but a component's first."""
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must lie above 0 and at most at 1.")
     threshold = Fraction(min_similarity).limit_denominator(10_000)
-    text = text_or_empty(text_col)
+    text = text_or_empty("text")
     # Half as many again as a set can spare: enough to show for most sets that they have too many of their own.
     screened_share = min(max((1 - threshold) * Fraction(3, 2), Fraction(1, 10)), 1)
 
     bound_arrow_batches(docs.sparkSession)
     with scratch_tables(docs.sparkSession) as store:
         shingled = docs.select(
-            F.col(id_col).alias("doc_id"),
-            text_key(text).alias("text_key"),
-            shingle_set(text, shingle_words, screened_share).alias("set"),
+            "doc_id", text_key(text).alias("text_key"), shingle_set(text, shingle_words, screened_share).alias("set")
         )
         rows = store(shingled.select("doc_id", "text_key", "set.*", F.monotonically_increasing_id().alias("row")))
         nodes = store(_linkable_nodes(rows, threshold))
-        texts = distinct_texts(docs, text_col).drop("copies").join(nodes, "text_key")
+        texts = distinct_texts(docs, "text").drop("copies").join(nodes, "text_key")
         shingles = shingle_set(F.col("text"), shingle_words)["shingles"]
         sets = store(texts.select("node", "copies", "size", shingles.alias("shingles")))
 
@@ -78,35 +113,21 @@ def link_near_duplicates(
         visits = _block_visits(_signatures(prefixes, boundary, threshold), block_sets, store)
         links = store(_compare(visits.join(sets, "node"), threshold))
         classes = store(_classes(nodes, links, store))
+        identity = _identity(F.col("doc_id"), F.col("text_key"))
         return materialize(
             rows.join(classes, "set_key", "left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
-                F.coalesce("component_id", "doc_id").alias("component_id"),
+                F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                F.when(identity != F.col("leader"), identity).alias("follower"),
             )
         )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Of each component of ``link_near_duplicates``, the row with the smallest id, with all its columns.
-
-    Rows that repeat both id and text stay once. Rows are dropped by their id, so those without one stay.
-    """
-    linked = link_near_duplicates(docs, min_similarity, id_col=id_col, text_col=text_col)
-    followers = linked.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_col))
-    return docs.join(followers, id_col, "left_anti").dropDuplicates([id_col, text_col])
-
-
-def cheapest_boundary(prefixes: DataFrame) -> int:
-    """The size that minimises the subsets which smaller sets enumerate plus the list entries which the rest scan."""
-    length = F.size("prefix")
-    saving = F.sum(F.col("list_entries") - length * (length - 1) / 2)
-    by_size = dict(prefixes.where(F.col("size") < MAX_BOUNDARY).groupBy("size").agg(saving).collect())
-    savings = list(accumulate((by_size.get(size, 0) for size in range(MAX_BOUNDARY)), initial=0))
-    return savings.index(max(savings))
+def _identity(doc_id: Column, key: Column) -> Column:
+    """What tells rows apart and ranks them within a component."""
+    return F.struct(doc_id.isNull().alias("is_nameless"), doc_id.alias("doc_id"), key.alias("text_key"))
 
 
 def _spare(threshold: Fraction) -> Column:
@@ -125,10 +146,10 @@ def _linkable_nodes(rows: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("set_key", "size")
         .agg(
             F.min("row").alias("node"),
-            F.min("doc_id").alias("first_id"),
-            F.min("text_key").alias("text_key"),
+            F.min(_identity(F.col("doc_id"), F.col("text_key"))).alias("first"),
             F.count("*").alias("copies"),
         )
+        .withColumn("text_key", F.col("first.text_key"))
     )
 
 
@@ -201,11 +222,11 @@ def _compare(visitors: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _classes(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    """Per ``set_key``, its ``component_id`` and the ``n_links`` of each of its rows."""
+    """Per ``set_key``, the identity of its component's ``leader`` and the ``n_links`` of each of its rows."""
     roots = component_roots(links.where(F.col("root") < F.col("node")).select("node", "root"), store)
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = store(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    names = store(rooted.groupBy("root").agg(F.min("first").alias("leader")))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     named = rooted.join(degrees, "node", "left").join(names, "root")
-    return named.select("set_key", "component_id", n_links.alias("n_links"))
+    return named.select("set_key", "leader", n_links.alias("n_links"))

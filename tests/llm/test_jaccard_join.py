@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from helioframe.llm.components import component_roots
-from helioframe.llm.jaccard_join import cheapest_boundary, link_near_duplicates
+from helioframe.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, link_near_duplicates
 from helioframe.operators.reuse import scratch_tables
 from helioframe.sources.tables import small_table
 from tests.llm.support import documents, made_up_words, with_clashing_columns, words_of
@@ -57,6 +57,19 @@ def test_families_of_all_sizes_and_odd_rows(spark):
     assert Counter(map(tuple, rows)) == Counter(brute_force(ids, texts))
 
 
+def test_exactly_one_row_of_each_group_stays_whatever_the_ids_are(spark):
+    rng = random.Random(4)
+    copied, alone, nameless, namesakes = (" ".join(made_up_words(rng, 60)) for _ in range(4))
+    rows = [(1, copied), (1, copied), (2, f"{copied} more"), (None, copied), (2, alone), (4, None), (5, "")]
+    rows += [(None, nameless), (None, f"{nameless} more"), (3, namesakes), (3, f"{namesakes} more")]
+    ids, texts = zip(*rows, strict=True)
+    docs = with_clashing_columns(documents(spark, texts, ids), "identity", "follower", "leader")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = Counter((row.doc_id, row.text and row.text.removesuffix(" more")) for row in kept.collect())
+    assert found == Counter([(1, copied), (2, alone), (None, nameless), (3, namesakes), (4, None), (5, "")])
+
+
 @pytest.mark.parametrize("boundary", [0, 5])
 def test_the_boundary_does_not_change_the_links(spark, boundary):
     rng = random.Random(2)
