@@ -5,18 +5,22 @@ Case and punctuation play no part.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helioframe.llm.frames import bound_arrow_batches, share, text_or_empty
+from helioframe.llm.frames import bound_arrow_batches, share, text_key, text_or_empty, unused_name
 from helioframe.llm.item_index import ItemIndex
 from helioframe.llm.words import Words, bare_forms, bounds_of, chunks, hash_runs, hash_words, split_words
-from helioframe.operators.reuse import scratch_tables
+from helioframe.operators.joins import join_lookup
+from helioframe.operators.reuse import materialize, scratch_tables
 
 MAX_INDEX_WORDS = 500_000
 
@@ -59,7 +63,8 @@ def find_leaks(
     ``leaks`` has one entry per leaked item, by ascending ``item_id``, with the ``first_word``, ``score``,
     ``question_overlap`` and ``answer_overlap`` of its best passage (the earliest in a tie). Without an
     ``answer_col``, the last quarter of an item's words is its answer. An empty answer overlaps fully. A benchmark of
-    more than ``max_index_words`` is indexed and broadcast in parts, with the same result.
+    more than ``max_index_words`` is indexed in parts, with the same result. Each part takes one pass over the
+    documents and is released before the next, so memory does not grow with the benchmark.
 
     Null texts are empty. Empty documents are clean and empty questions match nothing. Passages overlap by the
     longest item and cover long texts whole. Repeated items count once; repeated documents each get their
@@ -73,17 +78,30 @@ def find_leaks(
         id_type = worded.schema["item_id"].dataType.simpleString()
         measures = "first_word: long, score: double, question_overlap: double, answer_overlap: double"
         leak_type = f"array<struct<item_id: {id_type}, {measures}>>"
-        found = [F.array().cast(leak_type)]
-        if count:
-            weighted = store(_bm25_weights(worded, count, total / count))
-            parts = math.ceil(total / max_index_words)
-            for part in range(parts):
-                own = weighted.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).toArrow()
-                if len(own):
-                    searcher = _LeakSearcher(own, max(longest, _MIN_MARGIN), criteria)
-                    found.append(_search(docs, text_col, searcher, leak_type))
-    marked = docs.withColumn("leaks", F.sort_array(F.concat(*found)))
-    return marked.withColumn("contaminated", F.size("leaks") > 0)
+        no_leaks = F.array().cast(leak_type)
+        if not count:
+            return _marked(docs, no_leaks)
+
+        weighted = store(_bm25_weights(worded, count, total / count))
+        parts = math.ceil(total / max_index_words)
+        searchers = _shared_searchers(weighted, parts, max(longest, _MIN_MARGIN), criteria)
+        text = text_or_empty(text_col)
+        if parts == 1:
+            return _marked(docs, _search(text, next(searchers), leak_type))
+
+        key, leaks = unused_name(docs, "text_key"), unused_name(docs, "found")
+        hits = []
+        for searcher in searchers:
+            found = F.explode_outer(_search(text, searcher, leak_type)).alias(leaks)
+            hits.append(store(docs.select(text_key(text).alias(key), found).dropna()))
+            searcher.destroy()
+        per_text = reduce(DataFrame.union, hits).groupBy(key).agg(F.collect_set(leaks).alias(leaks))
+        joined = join_lookup(docs.withColumn(key, text_key(text)), materialize(per_text), [key], "left")
+        return _marked(joined, F.coalesce(leaks, no_leaks)).drop(key, leaks)
+
+
+def _marked(docs: DataFrame, leaks: Column) -> DataFrame:
+    return docs.withColumn("leaks", F.sort_array(leaks)).withColumn("contaminated", F.size("leaks") > 0)
 
 
 def _bare_words(texts: pa.Array) -> Words:
@@ -194,11 +212,17 @@ class _LeakSearcher:
         return np.split(self._term_numbers(pc.list_flatten(lists)), ends[:-1])
 
 
-def _search(docs: DataFrame, text_col: str, searcher: _LeakSearcher, leak_type: str) -> Column:
-    shared = share(docs.sparkSession, searcher)
+def _shared_searchers(items: DataFrame, parts: int, margin: int, criteria: LeakCriteria) -> Iterator[Broadcast]:
+    """A ``_LeakSearcher`` for each part of the items, built and broadcast only when it is asked for."""
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).toArrow()
+        if len(own):
+            yield share(items.sparkSession, _LeakSearcher(own, margin, criteria))
+
 
+def _search(text: Column, searcher: Broadcast, leak_type: str) -> Column:
     @F.arrow_udf(leak_type)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.leaks(part) for part in chunks(texts)])
+        return pa.concat_arrays([searcher.value.leaks(part) for part in chunks(texts)])
 
-    return search(text_or_empty(text_col))
+    return search(text)
