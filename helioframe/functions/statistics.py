@@ -56,6 +56,15 @@ def pearson(x: Column, y: Column) -> Column:
     return coefficient(F.covar_pop(x, y), spread(paired_x), spread(paired_y))
 
 
+def pair_moments(x: Column, y: Column) -> Column:
+    """The rows of a group that have both values, in a form from which several groups can be correlated as one."""
+    moments = {"pairs": F.regr_count(x, y), "xy": F.covar_pop(x, y)}
+    for side, value in (("x", F.when(y.isNotNull(), x)), ("y", F.when(x.isNotNull(), y))):
+        moments |= {side: F.avg(value), side + side: F.var_pop(value)}
+        moments |= {f"min_{side}": F.min(value), f"max_{side}": F.max(value)}
+    return F.struct(*(moment.alias(name) for name, moment in moments.items()))
+
+
 def coefficient(covariance: Column, spread_x: Column, spread_y: Column) -> Column:
     """A covariance scaled to between -1 and 1; null if a spread is zero or anything is not finite."""
     ratio = F.try_divide(covariance, spread_x * spread_y)

@@ -6,10 +6,10 @@ Features are reported under their labels, such as ``Wind_Speed``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helioframe.functions.numeric import all_finite
+from helioframe.functions.numeric import all_finite, finite_or_null
 from helioframe.functions.statistics import coefficient, pearson, spread
 from helioframe.operators.joins import join_lookup
 from helioframe.operators.ranks import cumulative_histogram, mean_rank
@@ -22,6 +22,30 @@ def correlate(rows: DataFrame, target: str, features: Sequence[str]) -> DataFram
     return rows.agg(*(pearson(F.col(target), F.col(name)).alias(f"corr_{target}_{name}") for name in features))
 
 
+def correlate_pooled(groups: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """``correlate`` over the rows behind a few groups, whose array ``moments`` has each feature's ``pair_moments``.
+
+    A covariance is the mean of those within the groups plus the one between the groups' means.
+    """
+    pairs, same_feature = F.col("pairs"), Window.partitionBy("pos")
+    moments = groups.select(F.posexplode("moments")).select("pos", "col.*").where(pairs > 0)
+    weighted = moments.withColumn("share", pairs / F.sum(pairs).over(same_feature))
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("share") * value)
+
+    def covariance(one: str, other: str) -> Column:
+        return mean(F.col(one + other) + F.col(one) * F.col(other))
+
+    def deviation(side: str) -> Column:
+        return F.when(F.min(f"min_{side}") < F.max(f"max_{side}"), finite_or_null(F.sqrt(covariance(side, side))))
+
+    centred = weighted.withColumns({side: F.col(side) - mean(F.col(side)).over(same_feature) for side in ("x", "y")})
+    long = centred.groupBy("pos").agg(coefficient(covariance("x", "y"), deviation("x"), deviation("y")).alias("value"))
+    values = {f"corr_{target}_{name}": F.when(F.col("pos") == at, F.col("value")) for at, name in enumerate(features)}
+    return long.agg(*(F.max(value).alias(name) for name, value in values.items()))
+
+
 def rank_features(rows: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """One row per feature with ``correlation_with_<target>``: the strongest first, undefined ones last."""
     value = f"correlation_with_{target}"

@@ -44,8 +44,9 @@ def humidity_anomaly_correlations(spark: SparkSession, data_dir: str) -> DataFra
 def lagged_humidity_ghi_correlation(spark: SparkSession, data_dir: str, *, max_lag_hours: int = 24) -> DataFrame:
     """The correlation of a station's hourly humidity with its GHI ``lag_hours`` later, for every lag.
 
-    Hours meet on their station and on a stretch of time as long as the range of lags. An hour of GHI is sent
-    to the two stretches that it can matter to, instead of once per lag.
+    Hours meet on their station and on a stretch of time as long as the range of lags. An hour is sent to the two
+    stretches that it can matter to, instead of once per lag, so a group holds under twice as many hours as there are
+    lags. The feed is read once.
     """
     hours = (
         prepared_readings(spark, data_dir)
@@ -54,15 +55,18 @@ def lagged_humidity_ghi_correlation(spark: SparkSession, data_dir: str, *, max_l
     )
     hour, stretch_length = F.col("hour"), 2 * max_lag_hours + 1
     first, own, last = (F.floor((hour + lag) / stretch_length) for lag in (-max_lag_hours, 0, max_lag_hours))
-    humidity, ghi = F.col("avg_relative_humidity"), F.col("avg_ghi")
+    humidity, ghi = F.col("avg_relative_humidity"), F.col("other.avg_ghi")
 
-    humid_hours = hours.where(humidity.isNotNull()).select("station_id", own.alias("stretch"), hour, humidity)
-    ghi_hours = hours.select(
-        "station_id", F.explode(F.sequence(first, last)).alias("stretch"), hour.alias("ghi_hour"), ghi
+    stretches = (
+        hours.withColumn("stretch", F.explode(F.sequence(first, last)))
+        .groupBy("station_id", "stretch")
+        .agg(F.collect_list(F.struct(hour, humidity, "avg_ghi")).alias("nearby"))
     )
     per_lag = (
-        humid_hours.join(ghi_hours, ["station_id", "stretch"])
-        .withColumn("lag_hours", (F.col("ghi_hour") - hour).cast("int"))
+        stretches.select("stretch", "nearby", F.inline("nearby"))
+        .where((F.col("stretch") == own) & humidity.isNotNull())
+        .withColumn("other", F.explode("nearby"))
+        .withColumn("lag_hours", (F.col("other.hour") - hour).cast("int"))
         .where(F.abs("lag_hours") <= max_lag_hours)
         .groupBy("lag_hours")
         .agg(F.count("*").alias("pairs"), pearson(humidity, ghi).alias("correlation"))

@@ -9,9 +9,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.functions.solar import humidity_band, is_daylight
+from helioframe.functions.statistics import pair_moments, pooled_means, sums_and_counts
 from helioframe.operators.concurrency import run_together
-from helioframe.operators.correlation import correlate, rank_features
-from helioframe.operators.summaries import conditions_by_month, profile_by_month, summary_by_humidity_band
+from helioframe.operators.correlation import correlate, correlate_pooled, rank_features
+from helioframe.operators.summaries import (
+    CONDITION_MEASURES,
+    conditions_by_month,
+    profile_by_month,
+    summary_by_humidity_band,
+)
 from helioframe.plans.inputs import prepared_readings
 from helioframe.schema import GHI_FEATURES, HUMIDITY_FEATURES, LABELS
 from helioframe.sources.folders import fresh_folder
@@ -61,16 +68,30 @@ def humidity_study(spark: SparkSession, data_dir: str, *, results: str | None =
 
 
 def write_ghi_study(prepared: DataFrame, results: str) -> dict[str, DataFrame]:
-    """Write the irradiance study of any prepared readings, and return its tables by name as read back."""
+    """Write the irradiance study of any prepared readings, and return its tables by name as read back.
+
+    The readings are scanned once, for their ``ghi_study_totals``.
+    """
+    totals = prepared.sparkSession.createDataFrame(ghi_study_totals(prepared).toArrow()).coalesce(1)
+    days = totals.where("is_daylight")
+    months = days.groupBy("month").agg(*pooled_means(*CONDITION_MEASURES))
+    bands = days.groupBy("humidity_band").agg(*pooled_means("ghi", "temperature"), F.sum("rows").alias("rows"))
     tables = {
-        "research_monthly_ghi": conditions_by_month(prepared),
-        "research_humidity_bands": summary_by_humidity_band(prepared),
-        "research_ghi_correlations": correlate(prepared, "ghi", GHI_FEATURES),
+        "research_monthly_ghi": months.orderBy(F.desc("avg_ghi"), "month"),
+        "research_humidity_bands": bands.orderBy("humidity_band"),
+        "research_ghi_correlations": correlate_pooled(totals, "ghi", GHI_FEATURES),
     }
     writes = [partial(write_summary, table, f"{results}/{name}") for name, table in tables.items()]
     return dict(zip(tables, run_together(prepared.sparkSession, writes)))
 
 
+def ghi_study_totals(prepared: DataFrame) -> DataFrame:
+    """All that the irradiance study needs, in at most 96 rows: each month and humidity band, by day and by night."""
+    moments = F.array(*(pair_moments(F.col("ghi"), F.col(name)) for name in GHI_FEATURES))
+    groups = prepared.groupBy("month", humidity_band().alias("humidity_band"), is_daylight().alias("is_daylight"))
+    return groups.agg(F.count("*").alias("rows"), *sums_and_counts(*CONDITION_MEASURES), moments.alias("moments"))
+
+
 def write_humidity_study(prepared: DataFrame, results: str) -> dict[str, DataFrame]:
     """Write the humidity study of any prepared readings, and return its table by name as read back."""
     ranking = rank_features(prepared, "relative_humidity", HUMIDITY_FEATURES)

@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from helioframe.functions.statistics import pair_moments
 from helioframe.operators import joins, series
-from helioframe.operators.correlation import correlate, correlate_by
+from helioframe.operators.correlation import correlate, correlate_by, correlate_pooled
 from helioframe.operators.pairwise import correlate_all
 from helioframe.operators.ranks import cumulative_histogram, quantiles, running_totals, top_per_group
 from helioframe.sources.tables import small_table
@@ -169,3 +170,24 @@ def test_every_kind_of_correlation_is_null_exactly_where_it_is_undefined(spark,
     assert_same_rows(correlate_by(rows, [], target, features), [(name, *expected(target, name)) for name in features])
     all_pairs = [(*pair, *expected(*pair)) for pair in combinations(columns, 2)]
     assert_same_rows(correlate_all(rows, list(columns)), all_pairs)
+
+
+def test_pooled_groups_correlate_like_their_rows(spark):
+    rng = np.random.default_rng(5)
+    group = rng.integers(0, 7, 300)
+    target = group + rng.normal(size=300)
+    features = {
+        "far_from_zero": 1e6 + target + rng.normal(size=300),
+        "steady_within_groups": group * 0.1,
+        "missing_in_a_group": np.where(group == 3, None, rng.normal(size=300) - target),
+        "constant": np.full(300, 0.1),
+        "with_nan": np.append(target[:-1], math.nan),
+        "with_infinity": np.append(target[:-1], math.inf),
+        "absent": np.full(300, None),
+    }
+    schema = "part long, " + ", ".join(f"{name} double" for name in ("target", *features))
+    rows = small_table(spark, zip(*(values.tolist() for values in (group, target, *features.values()))), schema)
+    moments = F.array(*(pair_moments(F.col("target"), F.col(name)) for name in features))
+    pooled = correlate_pooled(rows.groupBy("part").agg(moments.alias("moments")), "target", list(features))
+    defined = [pd.Series(values, dtype=float).corr(pd.Series(target)) for values in list(features.values())[:3]]
+    assert_same_rows(pooled, [(*defined, None, None, None, None)])

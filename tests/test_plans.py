@@ -6,6 +6,8 @@ import re
 import pytest
 
 from helioframe import jobs, load_prepared
+from helioframe.plans.inputs import prepared_readings
+from helioframe.plans.report.studies import ghi_study_totals
 from tests.support import HEADER_LINE, csv_line, physical_plan, reading, write_csv, write_tables
 
 # The JVM does not compile a method with more bytes of code than this, and interprets it many times slower.
@@ -23,6 +25,7 @@ ONE_SCAN_JOBS = [
     "humidity_anomaly_correlations",
     "humidity_band_by_month",
     "humidity_band_summary",
+    "lagged_humidity_ghi_correlation",
     "low_sun_spells",
     "measure_profile",
     "monthly_conditions",
@@ -86,6 +89,13 @@ def test_all_eight_humidity_correlations_are_summed_in_one_compiled_stage(spark,
     assert plan.count("FileScan") == 1 and "*(1) HashAggregate" in plan
 
 
+def test_the_irradiance_study_is_summed_in_one_compiled_stage(spark, small_dir):
+    totals = ghi_study_totals(prepared_readings(spark, small_dir))
+    plan = physical_plan(totals)
+    assert plan.count("FileScan") == 1 and "*(1) HashAggregate" in plan
+    assert longest_method(totals) < LONGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("use_schema", [True, False])
 def test_cleaning_csv_files_shuffles_no_record(spark, tmp_path, use_schema):
     bronze = write_csv(tmp_path / "in.csv", [HEADER_LINE, csv_line("2018-06-01 12:00")])
