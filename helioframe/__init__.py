@@ -17,6 +17,7 @@ from helioframe.plans.report.batch import run_batch_report
 from helioframe.plans.report.comparisons import compare_layers, compare_scenarios
 from helioframe.plans.report.studies import write_ghi_study, write_humidity_study
 from helioframe.sources.bronze import read_csv_by_header, read_typed_csv
+from helioframe.sources.folders import scratch_scope
 from helioframe.sources.results import export_csv
 from helioframe.sources.silver import read_silver, write_silver
 
@@ -36,6 +37,7 @@ __all__ = [
     "read_silver",
     "read_typed_csv",
     "run_batch_report",
+    "scratch_scope",
     "shared_working_set",
     "summary_by_humidity_band",
     "write_ghi_study",

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A local property of Spark's, so that it holds for one thread and those that it starts.
+_SCOPE_PROPERTY = "helioframe.scratch.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -32,11 +35,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder, which is removed when the application ends."""
-    folder = fresh_folder(spark, purpose)
+    """A new, empty folder in the shared folder, which is removed when the application or a ``scratch_scope`` ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    folder = f"{scope}/{purpose}-{uuid4().hex}" if scope else fresh_folder(spark, purpose)
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if not scope:
+        file_system.deleteOnExit(path)
     return folder
 
 
@@ -51,6 +56,22 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of the jobs that are called in the block when it ends, also on an error.
+
+    This keeps a long session from filling the shared folder. Use or write their results inside the block. Outputs stay.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with temporary_folder(spark, "scope") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a path or glob pattern matches anything."""
     file_system, path = _resolve(spark, location)
