@@ -19,7 +19,8 @@ from helioframe.llm.quality_classifier import grade_documents
 from helioframe.llm.queries import CLEAN_GRADE, corpus_grade_model
 from helioframe.llm.repeated_spans import remove_repeats
 from helioframe.llm.tables import read_corpus_table
-from helioframe.operators.reuse import materialize
+from helioframe.operators.reuse import materialize, scratch_tables
+from helioframe.sources.folders import scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A passage of over fifty words takes at least about this many bytes.
@@ -71,8 +72,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` in the folder, and return the last one's result."""
+    """Apply the stages to the table ``documents`` in the folder, and return the last one's result.
+
+    A stage's working tables go as soon as its result is stored, and the copies of the corpus when the run ends.
+    """
+    *filters, last = (stage for _, stage in STAGES)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with scratch_tables(spark) as store:
+        for stage in filters:
+            with scratch_scope(spark):
+                docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
