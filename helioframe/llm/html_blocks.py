@@ -60,6 +60,14 @@ class Element:
     in_article: bool = False
     in_link: bool = False
     unread: bool = False
+    classes: str = ""
+
+    def lineage(self) -> list["Element"]:
+        """The element itself and all that enclose it, from the inside out."""
+        found = [self]
+        while found[-1].parent:
+            found.append(found[-1].parent)
+        return found
 
 
 @dataclass
@@ -153,6 +161,8 @@ def _interpret(element: Element, attributes: str) -> None:
     tag, names = element.tag, set()
     for attribute, quoted in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
+        if attribute == "class":
+            element.classes = quoted.strip("\"'")
         if attribute in ("class", "id", "role"):
             for name in quoted.strip("\"'").split():
                 if not name.startswith(_LAYOUT_PREFIXES):

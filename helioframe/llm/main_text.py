@@ -7,9 +7,12 @@ amid paragraphs stays, and a sentence amid links goes.
 """
 
 import math
+import operator
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +25,18 @@ from helioframe.llm.min_cut import source_side
 _CAPACITY_PER_LOG_ODDS = 100
 _FAR = 8
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
+_SUBHEADINGS = HEADINGS - {"h1"}
+
+# The wording of legal notices and invitations, and that of the heading above readers' comments.
+_NOTICE = re.compile(
+    r"©|\b(?:cookies|all rights reserved|privacy policy|terms of (?:use|service)|newsletter|subscribe)\b",
+    re.IGNORECASE,
+)
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ (?:comments?|repl(?:y|ies)|responses?)|(?:reader )?comments|kommentare|commentaires|comentarios"
+    r"|leave a (?:comment|reply))(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -36,6 +51,8 @@ class BlockWeights:
     link_share: float = -6.0
     in_article: float = 3.6
     in_densest: float = 1.5
+    outside_story: float = -3.0
+    notice: float = -3.0
     in_chrome: float = -20.0
     adjacent: float = 4.0
     sibling: float = 0.7
@@ -71,14 +88,27 @@ def main_text(page: str, weights: BlockWeights = BlockWeights()) -> str:
 
 def _log_odds(blocks: list[Block], weights: BlockWeights) -> Iterator[float]:
     frame = _page_frame(blocks)
+    in_chrome = [
+        is_comment or block.box.chrome not in (None, frame)
+        for block, is_comment in zip(blocks, _in_comments(blocks), strict=True)
+    ]
+    candidates = [block for block, is_chrome in zip(blocks, in_chrome, strict=True) if not is_chrome]
     prose: Counter[Element | None] = Counter()
-    for block in blocks:
-        if block.box.chrome in (None, frame):
-            prose[block.box.parent] += len(block.text) * (1 - block.link_share)
+    for block in candidates:
+        prose[block.box.parent] += len(block.text) * (1 - block.link_share)
     densest = max(prose, key=prose.get, default=None)
+    around_densest = densest.lineage() if densest else []
+    in_story, above_densest = _story(candidates, around_densest), set(around_densest)
 
-    for block in blocks:
+    for block, is_chrome in zip(blocks, in_chrome, strict=True):
         box = block.box
+        in_densest = densest in (box, box.parent) or (box.tag == "h1" and box.parent in above_densest)
+        is_notice = not (is_chrome or in_densest or box.in_article) and bool(_NOTICE.search(block.text))
+        place = (
+            weights.in_article * box.in_article
+            + weights.in_densest * in_densest
+            + weights.outside_story * (not in_story(box))
+        )
         yield (
             weights.bias
             + weights.log_words * math.log(block.text.count(" ") + 1)
@@ -86,14 +116,56 @@ def _log_odds(blocks: list[Block], weights: BlockWeights) -> Iterator[float]:
             + weights.prose_tag * (box.tag in _PROSE_TAGS)
             + weights.title * (box.tag == "h1")
             + weights.link_share * block.link_share
-            + (
-                weights.in_article * box.in_article + weights.in_densest * (densest in (box, box.parent))
-                if box.chrome in (None, frame)
-                else weights.in_chrome
-            )
+            + weights.notice * is_notice
+            + (weights.in_chrome if is_chrome else place)
         )
 
 
+def _story(blocks: list[Block], around_densest: list[Element]) -> Callable[[Element], bool]:
+    """A test for lying in the story: the ``article``, or else the smallest element, with the title and most prose.
+
+    Siblings with its tag and classes continue it. On a page without a title, everything passes.
+    """
+    title = next((block.box for block in blocks if block.box.tag == "h1"), None)
+    if title is None or not around_densest:
+        return lambda element: True
+    around_title = set(title.lineage())
+    around_both = [element for element in around_densest if element in around_title]
+    story = next((element for element in around_both if element.tag == "article"), around_both[0])
+    return _inside(lambda other: (other.parent, other.tag, other.classes) == (story.parent, story.tag, story.classes))
+
+
+def _in_comments(blocks: list[Block]) -> Iterator[bool]:
+    """For each block, whether it lies in the section under a heading such as "3 comments".
+
+    The section ends with the heading's parent, or at the next heading of at least the same rank.
+    """
+    heading = in_parent = None
+    for block in blocks:
+        box = block.box
+        if heading and (not in_parent(box) or (box.tag in HEADINGS and box.tag <= heading.tag)):
+            heading = None
+        if not heading and box.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            heading, in_parent = box, _inside(partial(operator.is_, box.parent))
+        yield heading is not None
+
+
+def _inside(is_container: Callable[[Element], bool]) -> Callable[[Element], bool]:
+    """A test for being or lying in a container. It looks at each element once, however deep the page is."""
+    known: dict[Element | None, bool] = {None: False}
+
+    def is_inside(element: Element) -> bool:
+        path = []
+        while element not in known and not is_container(element):
+            path.append(element)
+            element = element.parent
+        answer = known.setdefault(element, True)
+        known.update(dict.fromkeys(path, answer))
+        return answer
+
+    return is_inside
+
+
 def _page_frame(blocks: list[Block]) -> Element | None:
     """A form, or an element named like boilerplate, that in truth wraps the page: it has the title and most text."""
     frame = next((block.box.chrome for block in blocks if block.box.tag == "h1"), None)

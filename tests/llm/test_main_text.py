@@ -13,6 +13,10 @@ FIRST = "The river rose by two metres overnight, and the ferry stayed in the har
 SECOND = "Engineers expect the water to fall again by Friday, provided that no more rain reaches the hills."
 STORY = f"Flood\n\n{FIRST}\n\nNo.\n\n{SECOND}"
 BODY = f"<h1>Flood</h1><p>{FIRST}<div class='ad-slot'>Buy boots today, they are very cheap.</div><p>No.<p>{SECOND}"
+TEASER = "Elsewhere this week, a baker has won a prize for a loaf that took her eleven years to get right."
+REMARK = "I was on that ferry last year, and I can tell you that nobody had warned us about the water at all."
+NOTICE = "We use cookies to make this site work, and you agree to that as soon as you go on reading here."
+SMALL_PRINT = "All rights reserved by the Daily, whose texts may not be copied or passed on without its written consent."
 MENU = "<ul><li><a href='/'>Home</a><li><a href=/news>All of the news</a></ul>"
 
 
@@ -46,6 +50,47 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == STORY
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=k1><p>{TEASER}</div><article>{BODY}</article><div class=k2><p>{REMARK}</div>",
+        f"<div class=k1>{MENU}</div><div class=k2>{BODY}</div><div class=k3><h3>More</h3><p>{TEASER}</div>",
+        f"<div><p>{NOTICE}</div><div>{BODY}</div><div><p>{SMALL_PRINT}</div>",
+        f"<main><div>{BODY}</div><div><h2>2 Comments</h2><div><p>{REMARK}<p>{REMARK} {REMARK}</div></div></main>",
+        f"<article>{BODY}<h3>Leave a reply</h3><p>{REMARK}</article>",
+    ],
+    ids=["beside an article", "beside the story", "notices", "long comments", "comments inside"],
+)
+def test_boilerplate_is_dropped_without_a_telling_name(page):
+    assert main_text(page) == STORY
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=k1><h1>Flood</h1><p>{FIRST}</div><div>{MENU}</div><div class=k1><p>{SECOND}</div>",
+        f"<article><section class=k1><h1>Flood</h1><p>{FIRST}</section><div class=k2><p>{SECOND}</div></article>",
+        f"<div class=k1><h1>Flood</h1><div class=k2><p>{FIRST}</div><div class=k3><p>{SECOND}</div></div>",
+        f"<main><div class=k1><h1>Flood</h1><p>{FIRST}</div><div class=k2><p>{SECOND}</div></main>",
+    ],
+    ids=["like parts", "sections", "wrapped paragraphs", "lead and body"],
+)
+def test_a_story_in_several_containers_stays_whole(page):
+    assert main_text(page) == f"Flood\n\n{FIRST}\n\n{SECOND}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_story_may_speak_of_cookies_and_comments(tag):
+    blocks = ["Comments", FIRST, "Comments on the plan", NOTICE, SMALL_PRINT]
+    page = "<{tag}><h1>{}</h1><p>{}<h2>{}</h2><p>{}<p>{}</{tag}>".format(*blocks, tag=tag)
+    assert main_text(page) == "\n\n".join(blocks)
+
+
+def test_the_story_goes_on_after_the_comments():
+    page = f"<article>{BODY}<h2>Comments</h2><h3>Ann</h3><p>{REMARK}<h2>Update</h2><p>{FIRST}</article>"
+    assert main_text(page) == f"{STORY}\n\nUpdate\n\n{FIRST}"
+
+
 def test_references_are_decoded_and_white_space_collapses():
     assert main_text("<article><p> a&amp;b\n\t<b>c</b>d<br>&lt;e&#62; 1 < 2 </article>") == "a&b cd <e> 1 < 2"
 
