@@ -3,13 +3,17 @@ import string
 from collections import Counter
 from fractions import Fraction
 
+import duckdb
 import pytest
 
 from helioframe.llm.components import component_roots
 from helioframe.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, link_near_duplicates
+from helioframe.llm.queries import near_duplicate_groups
 from helioframe.operators.reuse import scratch_tables
-from helioframe.sources.tables import small_table
+from helioframe.sources.tables import small_table, table_path
+from helioframe.specs import sql_spec
 from tests.llm.support import documents, made_up_words, with_clashing_columns, words_of
+from tests.support import assert_same_rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -57,6 +61,14 @@ def test_families_of_all_sizes_and_odd_rows(spark):
     assert Counter(map(tuple, rows)) == Counter(brute_force(ids, texts))
 
 
+def test_a_whole_corpus_is_grouped_as_its_statement_says(spark, medium_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(table_path(medium_dir, "documents")).create_view("documents")
+        expected = database.sql(sql_spec("near_duplicate_groups")).to_arrow_table()
+    assert any(expected["n_links"].to_pylist())
+    assert_same_rows(near_duplicate_groups(spark, medium_dir), expected)
+
+
 def test_exactly_one_row_of_each_group_stays_whatever_the_ids_are(spark):
     rng = random.Random(4)
     copied, alone, nameless, namesakes = (" ".join(made_up_words(rng, 60)) for _ in range(4))
