@@ -1,6 +1,6 @@
 """Test items that have leaked into training documents, found by BM25 retrieval and confirmed by word overlap.
 
-The items are indexed and every passage of every document is a query, so the corpus is read but never shuffled.
+The items are indexed and every passage of every document is a query, so the search shuffles no document.
 Case and punctuation play no part.
 """
 
