@@ -16,7 +16,7 @@ BODY = f"<h1>Flood</h1><p>{FIRST}<div class='ad-slot'>Buy boots today, they are
 TEASER = "Elsewhere this week, a baker has won a prize for a loaf that took her eleven years to get right."
 REMARK = "I was on that ferry last year, and I can tell you that nobody had warned us about the water at all."
 NOTICE = "We use cookies to make this site work, and you agree to that as soon as you go on reading here."
-SMALL_PRINT = "All rights reserved by the Daily, whose texts may not be copied or passed on without its written consent."
+SMALL_PRINT = "All rights reserved by the Daily, whose texts may not be copied or passed on without its prior consent."
 MENU = "<ul><li><a href='/'>Home</a><li><a href=/news>All of the news</a></ul>"
 
 
