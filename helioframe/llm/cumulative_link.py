@@ -1,6 +1,7 @@
 """Ordinal regression with a cumulative logit link (McCullagh, 1980) and a lasso penalty, on yes-or-no features.
 
 An example's score is the sum of its features' weights, and ``P(level > k) = sigmoid(score - thresholds[k])``.
+The lasso is adaptive (Zou, 2006): a weight costs less, the better its feature parts the levels on its own.
 """
 
 from typing import NamedTuple
@@ -8,6 +9,8 @@ from typing import NamedTuple
 import numpy as np
 
 _ADMITTED_AT_ONCE = 64
+# Every feature counts as having so many more occurrences, spread over the levels like those of all features.
+_NEUTRAL_OCCURRENCES = 2
 # Descent ends once a step gains less than this share of the objective, and less than this much log-likelihood.
 _RELATIVE_GAIN, _ABSOLUTE_GAIN = 1e-4, 0.05
 
@@ -28,33 +31,53 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def fit_cumulative_link(examples: Examples, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features with a weight, those weights, and the ascending thresholds.
 
-    The penalty keeps nearly all weights at zero. So the fit runs on a small working set of features, which admits
-    those whose gradient exceeds the penalty until there are none.
+    A weight costs ``penalty`` divided by its feature's ``level_contrasts``, which keeps nearly all weights at zero.
+    So the fit runs on a small working set of features, and admits those whose gradient exceeds their cost until
+    there are none.
     """
     counts = np.bincount(examples.levels)
     if not counts.all():
         raise ValueError("Every level up to the highest needs an example.")
+    names = np.unique(examples.features)
+    examples = examples._replace(features=np.searchsorted(names, examples.features).astype(np.int32))
+    contrasts = level_contrasts(examples)
     at_most = np.cumsum(counts)[:-1] / len(examples.levels)
     thresholds = np.log(at_most / (1 - at_most))
     chosen, weights, scores = np.zeros(0, np.int64), np.zeros(0), np.zeros(len(examples.levels))
     while True:
         _, pull, _ = _loss(scores, thresholds, examples.levels)
-        gradients = np.zeros(examples.features.max(initial=0) + 1, np.float32)
+        gradients = np.zeros(len(names), np.float32)
         np.add.at(gradients, examples.features, pull.astype(np.float32)[examples.owners])
-        np.abs(gradients, out=gradients)[chosen] = 0
+        np.abs(gradients * contrasts, out=gradients)[chosen] = 0
         wanted = np.flatnonzero(gradients > penalty)
         if not len(wanted):
-            return chosen[weights != 0], weights[weights != 0], thresholds
+            return names[chosen[weights != 0]], weights[weights != 0], thresholds
         admitted = wanted[np.argsort(-gradients[wanted], kind="stable")[: max(_ADMITTED_AT_ONCE, len(chosen))]]
         chosen, weights = np.append(chosen, admitted), np.append(weights, np.zeros(len(admitted)))
 
         used, ascending = np.isin(examples.features, chosen, kind="table"), np.argsort(chosen)
         places = ascending[np.searchsorted(chosen, examples.features[used], sorter=ascending)]
         working = Examples(examples.owners[used].astype(np.int64), places, examples.levels)
-        weights, thresholds = _descend(working, weights, thresholds, penalty)
+        weights, thresholds = _descend(working, weights, thresholds, penalty / contrasts[chosen])
         scores = np.bincount(working.owners, weights[working.features], len(scores))
 
 
+def level_contrasts(examples: Examples) -> np.ndarray:
+    """Per feature, the size of its log-count ratio (Wang and Manning, 2012) at the threshold where that is largest.
+
+    A rare word that only badly rated texts use has a high contrast. A common word has next to none, even if it
+    happens to fit the errors of a small sample.
+    """
+    totals = np.bincount(examples.features)
+    contrasts = np.zeros(len(totals))
+    for level in range(examples.levels.max()):
+        below = np.bincount(examples.features[(examples.levels <= level)[examples.owners]], minlength=len(totals))
+        share = (below.sum() + 1) / (totals.sum() + 2)
+        ratios = (below / share + _NEUTRAL_OCCURRENCES) / ((totals - below) / (1 - share) + _NEUTRAL_OCCURRENCES)
+        np.maximum(contrasts, np.abs(np.log(ratios)), out=contrasts)
+    return contrasts
+
+
 def _loss(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood, with its gradients by the scores and by the thresholds."""
     cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
@@ -71,7 +94,7 @@ def _loss(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray) -> tup
 
 
 def _descend(
-    examples: Examples, weights: np.ndarray, thresholds: np.ndarray, penalty: float
+    examples: Examples, weights: np.ndarray, thresholds: np.ndarray, costs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Accelerated proximal gradient descent. A step that would disorder the thresholds is shortened."""
     size = len(weights)
@@ -82,7 +105,7 @@ def _descend(
         return loss, np.append(np.bincount(examples.features, by_score[examples.owners], size), by_threshold)
 
     scale = np.append(np.bincount(examples.features, minlength=size), np.full(len(thresholds), len(examples.levels)))
-    penalties = np.append(np.full(size, penalty), np.zeros(len(thresholds)))
+    penalties = np.append(costs, np.zeros(len(thresholds)))
     point = previous = np.append(weights, thresholds)
     value, stiffness, streak = smooth(point)[0] + penalties @ np.abs(point), 1.0, 0
     while True:

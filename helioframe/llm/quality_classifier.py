@@ -54,7 +54,7 @@ def fit_grade_model(
 
     The sample is the first ``max_examples`` ratings in the order of a hash, and of those as many as have at most
     ``max_entries`` features together. Only it is collected. The lasso's weight is ``penalty`` times the square root
-    of the sample's size, which is how chance associations grow, and at least 1, which no single example outweighs.
+    of the sample's size, which is how chance associations grow, and at least 1.
 
     Ratings with a null id or grade, or without a document, are ignored. Repeated rows count once, and different
     grades for one document count as one example each. A null text is empty.

@@ -17,7 +17,7 @@ from helioframe.llm.tables import read_corpus_table
 from helioframe.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, looks_like_spam
 
 SHARDS = 16
-CLEAN_GRADE = 2
+TOXIC_GRADE, JUNK_GRADE, CLEAN_GRADE = range(3)
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -90,12 +90,22 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_grade_model(spark: SparkSession, data_dir: str) -> GradeModel:
-    """The classifier fitted to the corpus's labels: one point for good quality, and one for not being toxic."""
-    grade = F.col("quality") + 1 - F.col("toxic")
-    ratings = read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    """The classifier fitted to the corpus's ``graded_ratings``."""
+    ratings = graded_ratings(read_corpus_table(spark, data_dir, "labels"))
     return fit_grade_model(read_corpus_table(spark, data_dir, "documents"), ratings)
 
 
+def graded_ratings(labels: DataFrame) -> DataFrame:
+    """Per label, ``doc_id`` and a ``grade``: toxic, else junk, else clean; null where the label leaves it open.
+
+    Toxic is the lowest grade whatever the quality. If it lay in the middle, texts with many insults would hold
+    the weight of an insult down, and a text with only one would pass.
+    """
+    toxic = F.col("toxic")
+    grade = F.when(toxic == 1, TOXIC_GRADE).when(toxic == 0, JUNK_GRADE + F.col("quality"))
+    return labels.select("doc_id", grade.alias("grade"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the licenses that it states and the strictest of their terms."""
     return scan_licenses(read_corpus_table(spark, data_dir, "documents"))

@@ -1,10 +1,13 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helioframe.llm.cumulative_link import Examples, fit_cumulative_link
+from helioframe.llm.cumulative_link import Examples, fit_cumulative_link, level_contrasts
 from helioframe.llm.quality_classifier import fit_grade_model, grade_documents
-from helioframe.llm.tables import read_corpus_table
+from helioframe.llm.queries import CLEAN_GRADE, JUNK_GRADE, TOXIC_GRADE, corpus_grade_model, graded_ratings
+from helioframe.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from helioframe.sources.tables import small_table
 from tests.llm.support import documents, with_clashing_columns
 
@@ -31,6 +34,37 @@ def test_held_out_documents_are_graded_well(spark, medium_dir):
     assert np.mean([abs(row.expected_grade - row.grade) for row in rows]) < 0.2
 
 
+def test_a_few_hundred_ratings_carry_over_to_a_larger_corpus(spark, medium_dir):
+    large_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    seen = read_corpus_table(spark, medium_dir, "documents")
+    unseen = read_corpus_table(spark, large_dir, "documents").join(seen, "text", "left_anti")
+    rated = unseen.join(graded_ratings(read_corpus_table(spark, large_dir, "labels")), "doc_id")
+    graded = grade_documents(rated, corpus_grade_model(spark, medium_dir), CLEAN_GRADE)
+    kept = dict(graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[CLEAN_GRADE] >= 0.99
+    assert kept[JUNK_GRADE] <= 0.03
+    assert kept[TOXIC_GRADE] <= 0.1
+
+
+def test_toxic_is_the_lowest_grade_whatever_the_quality(spark):
+    labels = [(0, 1, 1), (1, 0, 1), (2, None, 1), (3, 0, 0), (4, 1, 0), (5, None, 0), (6, 1, None)]
+    grades = dict(graded_ratings(small_table(spark, labels, CORPUS_SCHEMAS["labels"])).collect())
+    assert grades == dict(enumerate([0, 0, 0, 1, 2, None, None]))
+
+
+def test_a_feature_that_all_levels_share_has_no_contrast():
+    present = np.array([[1, 1, 0], [1, 1, 0], [1, 0, 1], [1, 0, 1]])
+    contrasts = level_contrasts(Examples(*np.nonzero(present), np.array([0, 0, 1, 1])))
+    assert contrasts == pytest.approx([0, np.log(3), np.log(3)])
+
+
+def test_examples_without_features_fit_only_the_thresholds():
+    nothing = np.zeros(0, np.int32)
+    features, weights, cuts = fit_cumulative_link(Examples(nothing, nothing, np.array([0, 1, 1, 1])), penalty=1.0)
+    assert (len(features), len(weights)) == (0, 0)
+    assert cuts == pytest.approx([-np.log(3)])
+
+
 def test_odd_rows(spark):
     texts = [f"{'dreadful' if number % 2 else 'fine'} text {number}" for number in range(40)]
     grades = [(number, 1 if number % 2 else 5) for number in range(40)]
