@@ -7,10 +7,12 @@ shingles ordered from rare to common, two linked sets meet in their first ``spar
 1. Sets with more shingles of their own than they can spare leave at once, and equal sets become one node.
 2. Small (*light*) sets enumerate the two-element subsets of their prefix. Large (*heavy*) sets scan the inverted
    list of each shingle in theirs. The boundary is the size at which the two cost least together.
-3. Inverted lists name blocks of similar sets, not single sets. A set travels once to each block that its lists
+3. In a large group of near copies, the sets close to the group's centre form a *core*. Jaccard distance obeys the
+   triangle inequality, so their links with each other are known without a comparison.
+4. Inverted lists name blocks of similar sets, not single sets. A set travels once to each block that its lists
    name, and the two blocks are compared exactly. No list of pairs is ever written, and no task holds more than
    two blocks, however large a group of near copies is.
-4. The links of all tasks are merged into connected components.
+5. The links of all cores and tasks are merged into connected components.
 """
 
 import math
@@ -25,6 +27,7 @@ from helioframe.llm.components import component_roots
 from helioframe.llm.frames import bound_arrow_batches, distinct_texts, text_key, text_or_empty, unused_name
 from helioframe.llm.shingle_sets import compare_blocks, shingle_set
 from helioframe.operators.reuse import Store, materialize, scratch_tables
+from helioframe.sources.tables import small_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -33,6 +36,11 @@ BLOCK_SHINGLES = 500_000
 # Subsets grow with the square of a set's size, so the boundary is sought no higher than this.
 MAX_BOUNDARY = 64
 
+_LINKS = "node long, root long, links long"
+_NO_CORE = -1
+# Distances are rounded, so a set this close to the edge of a core is left to the exact comparison.
+_ROUNDING_MARGIN = 1e-9
+
 
 def link_near_duplicates(
     docs: DataFrame,
@@ -58,7 +66,11 @@ def link_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Of each component of ``link_near_duplicates``, exactly one row, with all its columns.
 
@@ -68,7 +80,8 @@ def drop_near_duplicates(
     """
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     name = unused_name(docs, "identity")
-    followers = _link(named, min_similarity).select(F.col("follower").alias(name)).dropna().distinct()
+    linked = _link(named, min_similarity, block_sets=block_sets, count_links=False)
+    followers = linked.select(F.col("follower").alias(name)).dropna().distinct()
     identified = docs.withColumn(name, _identity(F.col(id_col), text_key(text_or_empty(text_col))))
     return identified.dropDuplicates([name]).join(followers, name, "left_anti").drop(name)
 
@@ -88,6 +101,7 @@ def _link(
     shingle_words: int = SHINGLE_WORDS,
     boundary: int | None = None,
     block_sets: int = BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """The result of ``link_near_duplicates``, and as ``follower`` the identity of each row but a component's first."""
     if not 0 < min_similarity <= 1:
@@ -110,19 +124,20 @@ def _link(
 
         prefixes = store(_prefixes(sets, threshold, store))
         boundary = cheapest_boundary(prefixes) if boundary is None else boundary
-        visits = _block_visits(_signatures(prefixes, boundary, threshold), block_sets, store)
-        links = store(_compare(visits.join(sets, "node"), threshold))
+        gathered = store(_gather(_signatures(prefixes, boundary, threshold), store))
+        cores = _cores(gathered, sets, threshold, block_sets, count_links, store)
+        visits = _block_visits(gathered, cores, block_sets, store)
+        links = store(_compare(visits.join(sets, "node"), threshold)).unionByName(cores)
         classes = store(_classes(nodes, links, store))
         identity = _identity(F.col("doc_id"), F.col("text_key"))
-        return materialize(
-            rows.join(classes, "set_key", "left").select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                F.when(identity != F.col("leader"), identity).alias("follower"),
-            )
+        result = rows.join(classes, "set_key", "left").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.when(identity != F.col("leader"), identity).alias("follower"),
         )
+        return materialize(result if count_links else result.drop("n_links"))
 
 
 def _identity(doc_id: Column, key: Column) -> Column:
@@ -191,26 +206,80 @@ def _signatures(prefixes: DataFrame, boundary: int, threshold: Fraction) -> Data
     return prefixes.select("node", "size", F.explode(F.concat(subsets, singles)).alias("signature"))
 
 
-def _block_visits(signatures: DataFrame, block_sets: int, store: Store) -> DataFrame:
-    """Each ``node`` with its own ``block`` and every ``other`` block, its own too, that shares a signature with it.
+def _gather(signatures: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` that has a candidate, with its shared ``signatures`` and its ``hub``.
 
     A node follows the one of its candidates that hashes lowest, so near copies mostly gather around one hub.
-    Hubs with many followers are split into blocks.
     """
     lists = signatures.groupBy("signature").agg(F.min(F.xxhash64("node")).alias("hub"), F.count("*").alias("nodes"))
-    followers = store(
+    return (
         signatures.join(store(lists.where(F.col("nodes") > 1)), "signature")
         .groupBy("node", "size")
         .agg(F.min("hub").alias("hub"), F.collect_list("signature").alias("signatures"))
     )
+
+
+def _cores(
+    gathered: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int, count_links: bool, store: Store
+) -> DataFrame:
+    """Each ``node`` in the core of a crowded hub, with the ``root`` that names the core and its ``links`` in it.
+
+    Two sets link if their distances to the centre add up to at most ``1 - threshold``. To ``count_links``, that
+    has to hold for any two of a core. Otherwise it is enough that it holds for each and the most central one.
+    """
+    crowds = store(gathered.groupBy("hub").agg(F.count("*").alias("nodes")).where(F.col("nodes") > block_sets))
+    if crowds.isEmpty():
+        return small_table(sets.sparkSession, [], _LINKS)
+    members = gathered.select("node", "hub").join(crowds, "hub").join(sets, "node")
+    measured = store(_distances_to_centre(members, store))
+
+    distance, reach = F.col("distance"), float(1 - threshold) - _ROUNDING_MARGIN
+    cliques = measured.where(2 * distance <= reach).groupBy("hub")
+    totals = (F.min("node").alias("root"), F.min("distance").alias("nearest"), F.sum("copies").alias("rows"))
+    return store(
+        measured.join(store(cliques.agg(*totals)), "hub")
+        .where(distance + (distance if count_links else F.col("nearest")) <= reach)
+        .select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
+    )
+
+
+def _distances_to_centre(members: DataFrame, store: Store) -> DataFrame:
+    """Each member's Jaccard ``distance`` to the shingles that over half of its hub's members have.
+
+    That centre is less than twice as large as the mean member, however many there are.
+    """
+    held = members.select("hub", "nodes", F.explode("shingles").alias("shingle")).groupBy("hub", "nodes", "shingle")
+    typical = held.count().where(2 * F.col("count") > F.col("nodes"))
+    centres = store(typical.groupBy("hub").agg(F.collect_list("shingle").alias("centre")))
+    common = F.size(F.array_intersect("shingles", "centre"))
+    distance = 1 - common / (F.col("size") + F.size("centre") - common)
+    return members.join(centres, "hub").select("hub", "node", "copies", distance.alias("distance"))
+
+
+def _block_visits(gathered: DataFrame, cores: DataFrame, block_sets: int, store: Store) -> DataFrame:
+    """Each ``node`` with its own ``block`` and every ``other`` block, its own too, that shares a signature with it.
+
+    A hub's core and its other nodes are split into blocks separately. A node finds the cores on a list before
+    their blocks, and so passes over all blocks of its own core in one step.
+    """
+    labelled = gathered.join(cores.select("node", F.col("root").alias("core")), "node", "left")
+    grouped = labelled.fillna({"core": _NO_CORE}).withColumn("group", F.xxhash64("hub", "core"))
     parts = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES))
-    split_hubs = store(followers.groupBy("hub").agg(parts.alias("parts")).where(F.col("parts") > 1))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("hub", "node"), F.col("parts")))
-    postings = followers.join(split_hubs, "hub", "left").select(
-        "node", block.alias("block"), F.explode("signatures").alias("signature")
+    split_groups = store(grouped.groupBy("group").agg(parts.alias("parts")).where(F.col("parts") > 1))
+    block = F.xxhash64("group", F.pmod(F.xxhash64("group", "node"), F.col("parts")))
+    postings = grouped.join(split_groups, "group", "left").select(
+        "node", "core", block.alias("block"), F.explode("signatures").alias("signature")
+    )
+    listed = postings.select("signature", F.col("core").alias("other_core"), F.col("block").alias("other"))
+    block_lists = store(listed.distinct())
+    core_lists = store(block_lists.drop("other").distinct())
+    return (
+        postings.join(core_lists, "signature")
+        .where((F.col("core") == _NO_CORE) | (F.col("core") != F.col("other_core")))
+        .join(block_lists, ["signature", "other_core"])
+        .select("node", "block", "other")
+        .distinct()
     )
-    block_lists = store(postings.select("signature", F.col("block").alias("other")).distinct())
-    return postings.join(block_lists, "signature").select("node", "block", "other").distinct()
 
 
 def _compare(visitors: DataFrame, threshold: Fraction) -> DataFrame:
@@ -218,12 +287,13 @@ def _compare(visitors: DataFrame, threshold: Fraction) -> DataFrame:
         return compare_blocks(tile, threshold)
 
     tiles = visitors.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-    return tiles.groupBy("low_block", "high_block").applyInArrow(compare, "node long, root long, links long")
+    return tiles.groupBy("low_block", "high_block").applyInArrow(compare, _LINKS)
 
 
 def _classes(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """Per ``set_key``, the identity of its component's ``leader`` and the ``n_links`` of each of its rows."""
-    roots = component_roots(links.where(F.col("root") < F.col("node")).select("node", "root"), store)
+    edges = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    roots = component_roots(edges.where(F.col("root") < F.col("node")), store)
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = store(rooted.groupBy("root").agg(F.min("first").alias("leader")))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))

@@ -6,6 +6,7 @@ from fractions import Fraction
 import duckdb
 import pytest
 
+from helioframe.llm import jaccard_join
 from helioframe.llm.components import component_roots
 from helioframe.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, link_near_duplicates
 from helioframe.llm.queries import near_duplicate_groups
@@ -49,6 +50,27 @@ def drifting_copies(rng, length, count):
     return [" ".join(words) for words in family]
 
 
+def edited_copies(rng, length, edits):
+    """Copies of one text, each with one of the given numbers of words replaced."""
+    original = made_up_words(rng, length)
+    for number, count in enumerate(edits):
+        places = rng.sample(range(length), count)
+        yield " ".join(f"edit{number}" if place in places else word for place, word in enumerate(original))
+
+
+@pytest.fixture
+def compared_sets(monkeypatch):
+    """For each join that has run, how many sets travelled to a comparison of blocks."""
+    counts, compare = [], jaccard_join._compare
+
+    def counting(visitors, threshold):
+        counts.append(visitors.count())
+        return compare(visitors, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    return counts
+
+
 def test_families_of_all_sizes_and_odd_rows(spark):
     rng = random.Random(1)
     texts = [None, "", " ", "One two", "one\tTWO", "É", "é", "a b c d e f g h", "a b c d e f g h i", "same", "same"]
@@ -61,6 +83,33 @@ def test_families_of_all_sizes_and_odd_rows(spark):
     assert Counter(map(tuple, rows)) == Counter(brute_force(ids, texts))
 
 
+def test_cores_and_their_fringes_link_as_all_pairs_do(spark):
+    rng = random.Random(5)
+    texts = [*edited_copies(rng, 150, [0, 0, *[1] * 25, *[2, 3, 4, 6] * 8]), *edited_copies(rng, 99, [1] * 30)]
+    texts += texts[5:9]
+    ids = rng.sample(range(999), len(texts))
+    docs, expected = documents(spark, texts, ids), sorted(brute_force(ids, texts))
+    assert sorted(map(tuple, link_near_duplicates(docs, block_sets=8).collect())) == expected
+    kept = drop_near_duplicates(docs, block_sets=8).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({component for _, _, component, _ in expected})
+
+
+def test_the_links_of_a_tight_group_are_counted_without_comparisons(spark, compared_sets):
+    original = " ".join(made_up_words(random.Random(6), 100))
+    docs = documents(spark, [f"{original} visitor{number}" for number in range(2_000)])
+    assert {tuple(row[2:]) for row in link_near_duplicates(docs).collect()} == {(0, 1_999)}
+    assert compared_sets == [0]
+
+
+def test_copies_that_link_only_with_their_original_are_dropped_without_comparisons(spark, compared_sets):
+    rng = random.Random(7)
+    original = " ".join(made_up_words(rng, 100))
+    endings = [" ".join(f"note{number}-{place}" for place in range(20)) for number in range(2_000)]
+    docs = documents(spark, [*(f"{original} {ending}" for ending in endings), original])
+    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
+    assert compared_sets == [0]
+
+
 def test_a_whole_corpus_is_grouped_as_its_statement_says(spark, medium_dir):
     with duckdb.connect() as database:
         database.read_parquet(table_path(medium_dir, "documents")).create_view("documents")
