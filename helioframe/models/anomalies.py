@@ -19,9 +19,10 @@ from helioframe.models.training import MAX_IRRADIANCE, plausible, within
 from helioframe.operators.joins import join_lookup
 from helioframe.operators.regression import Scaling, measure_correlations, measure_scaling
 from helioframe.operators.reuse import evaluate_once, materialize
+from helioframe.operators.tasks import deal_rows
 from helioframe.operators.versions import current_versions
 from helioframe.plans.inputs import prepared_readings
-from helioframe.sources.tables import small_table
+from helioframe.sources.tables import read_feed, small_table
 
 SIGNALS = (
     "ghi",
@@ -35,6 +36,8 @@ SIGNALS = (
     "pressure",
 )
 
+_STATION_DAY = ("station_id", "date")
+
 # Readings with a greater surprise under the first fit are taken to be faulty, and do not shape the second.
 _NORMAL_SURPRISE = 3.0
 
@@ -83,20 +86,26 @@ def sensor_anomaly_scores(
     """
     prepared = prepared_readings(spark, data_dir)
     site_pressures = materialize(prepared.groupBy("site_id").agg(F.avg(plausible("pressure")).alias("site_pressure")))
-    readings = join_lookup(current_versions(prepared), site_pressures, ["site_id"])
-    signals = materialize(readings.select("station_id", F.col("timestamp").cast("date").alias("date"), *_signals()))
+
+    # A station day is stored in one piece. Were it scattered, every task would keep sums for nearly every day.
+    dated = prepared.withColumn("date", F.col("timestamp").cast("date"))
+    by_day = deal_rows(dated, _STATION_DAY, read_feed(spark, data_dir).count())
+    readings = join_lookup(current_versions(by_day, ["date"]), site_pressures, ["site_id"])
+    signals = materialize(readings.select(*_STATION_DAY, *_signals()))
 
     capped = F.least(F.abs("surprise"), F.lit(max_surprise))
-    per_signal = (
+    squares = {name: F.when(F.col("signal") == index, capped * capped) for index, name in enumerate(SIGNALS)}
+    scores = (
         surprises(signals, learn_behaviour(signals))
-        .groupBy("station_id", "date", "signal")
-        .agg(F.sqrt(F.avg(F.when(F.isnotnull("signal"), capped * capped))).alias("score"))
+        .groupBy(*_STATION_DAY)
+        .agg(*(F.sqrt(F.avg(square)).alias(name) for name, square in squares.items()))
     )
-    suspect = F.when(F.col("score") > threshold, F.get(F.lit(list(SIGNALS)), "signal"))
-    return per_signal.groupBy("station_id", "date").agg(
-        F.max("score").alias("score"),
-        (F.count(suspect) > 0).alias("is_anomalous"),
-        F.array_join(F.sort_array(F.collect_list(suspect)), ",").alias("suspect_measures"),
+    suspects = F.concat_ws(",", *(F.when(F.col(name) > threshold, name) for name in sorted(SIGNALS)))
+    return scores.select(
+        *_STATION_DAY,
+        F.greatest(*SIGNALS).alias("score"),
+        (suspects != "").alias("is_anomalous"),
+        suspects.alias("suspect_measures"),
     )
 
 

@@ -20,9 +20,13 @@ def distinct_messages(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["reading_id"])
 
 
-def current_versions(prepared: DataFrame) -> DataFrame:
-    """The message that arrived last for each station and minute."""
-    return last_per_group(prepared, ["timestamp", "station_id"], ARRIVAL_ORDER)
+def current_versions(prepared: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
+    """The message that arrived last for each station and minute.
+
+    ``periods`` names columns that follow from the timestamp, such as its date. They do not change the result, but
+    rows that are already partitioned by station and period stay where they are.
+    """
+    return last_per_group(prepared, ["timestamp", "station_id", *periods], ARRIVAL_ORDER)
 
 
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
