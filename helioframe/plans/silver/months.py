@@ -10,6 +10,7 @@ from helioframe.plans.silver.arrivals import received_before
 from helioframe.sources.folders import fresh_folder
 
 _MONTH = ["year", "month"]
+_PORTIONS_PER_MONTH = 8
 
 
 def silver_month_rebuild(
@@ -62,6 +63,12 @@ def _is_among(months: list[tuple[int, int]]) -> Column:
 
 
 def _write_months(prepared: DataFrame, silver: str, overwrite_mode: str) -> None:
-    """The feed is roughly in time order, so each task holds few months and the rows need no shuffle."""
-    writer = prepared.write.option("partitionOverwriteMode", overwrite_mode)
+    """A task sorts all of its rows by month to write them, so they are first rebalanced into tasks of bounded size.
+
+    Rebalancing cannot split what one task sends under one key, and in a feed in time order that would be all
+    that the task has read. Hence each month is sent in portions.
+    """
+    portions = prepared.withColumn("_portion", F.pmod(F.xxhash64("timestamp"), F.lit(_PORTIONS_PER_MONTH)))
+    balanced = portions.hint("rebalance", *_MONTH, "_portion").drop("_portion")
+    writer = balanced.write.option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(silver, mode="overwrite", partitionBy=_MONTH)

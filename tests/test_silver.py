@@ -88,6 +88,20 @@ def test_rebuilding_leaves_other_months_alone_and_repairs_its_own(spark, odd_dir
     assert_same_rows(spark.read.parquet(silver).select(*prepared.columns), prepared)
 
 
+def test_a_month_that_one_task_reads_is_sorted_and_written_by_several(spark, tmp_path, settings):
+    rows = [reading(f"2019-08-{day:02d} {hour:02d}:00") for day in range(1, 31) for hour in range(24)]
+    prepared = prepared_readings(spark, write_tables(tmp_path, solar_readings=rows))
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    loaded, rebuilt = str(tmp_path / "loaded"), str(tmp_path / "rebuilt")
+    load_all_months(prepared, loaded)
+    rebuild_touched_months(prepared, rebuilt, "2019-07-01")
+
+    for stored in map(spark.read.parquet, (loaded, rebuilt)):
+        assert max(size for _, size in tuples(stored.groupBy("_metadata.file_path").count())) < len(rows) / 2
+        assert_same_rows(stored.select(*prepared.columns), prepared)
+
+
 @pytest.mark.parametrize("runs", [1, 20])
 def test_how_deliveries_are_split_into_runs_does_not_matter(spark, odd_dir, runs):
     assert_matches_spec(jobs.silver_incremental_append(spark, odd_dir, runs=runs), "silver_incremental_append", odd_dir)
