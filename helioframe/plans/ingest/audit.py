@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from helioframe.functions.cells import is_blank
 from helioframe.operators.joins import join_lookup
 from helioframe.operators.prepare import is_valid, keep_valid, rejection_reason
+from helioframe.operators.tasks import deal_rows
 from helioframe.plans.inputs import prepared_readings
 from helioframe.schema import COLUMN_TYPES, IRRADIANCE, PREPARED_COLUMNS, RAW_SCHEMA
 from helioframe.sources.archive import read_lines, record_lines
 from helioframe.sources.bronze import parse_lines
 from helioframe.sources.folders import fresh_folder
 from helioframe.sources.silver import write_silver
-from helioframe.sources.tables import read_table
+from helioframe.sources.tables import read_feed, read_table
 
 
 def bronze_quarantine(
@@ -59,14 +60,17 @@ def bronze_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     They agree on a minute if they hold the same set of GHI, DNI and DHI triples for it.
     """
     reading = ["timestamp", *IRRADIANCE]
-    records = keep_valid(parse_lines(record_lines(read_lines(spark, data_dir)))).select("file_id", *reading)
+    lines = read_lines(spark, data_dir)
+    records = keep_valid(parse_lines(record_lines(lines))).select("file_id", *reading)
     exported = join_lookup(records, _senders(spark, data_dir), ["file_id"])
     both = exported.select("station_id", *reading, F.lit(True).alias("is_export")).union(
         prepared_readings(spark, data_dir).select("station_id", *reading, F.lit(False))
     )
 
+    # Nearly every row is a group of its own, so aggregating before the shuffle would hold them all and save nothing.
+    by_minute = deal_rows(both, ["station_id", "timestamp"], lines.count() + read_feed(spark, data_dir).count())
     in_files, in_feed, agree = F.col("in_files"), F.col("in_feed"), F.col("agree")
-    triples = both.groupBy("station_id", *reading).agg(
+    triples = by_minute.groupBy("station_id", *reading).agg(
         F.bool_or("is_export").alias("in_files"), F.bool_or(~F.col("is_export")).alias("in_feed")
     )
     minutes = triples.groupBy("station_id", "timestamp").agg(

@@ -1,12 +1,23 @@
 """Steps that hold their rows in memory get more tasks as the input grows, and not larger ones."""
 
+import re
 from unittest.mock import patch
 
 from helioframe import jobs
 from helioframe.models import anomalies
 from helioframe.operators import tasks
 from tests.odd_network import weather_series
-from tests.support import assert_same_rows, tuples, write_tables
+from tests.support import (
+    HEADER_LINE,
+    archived,
+    assert_same_rows,
+    csv_line,
+    delivered,
+    physical_plan,
+    reading,
+    tuples,
+    write_tables,
+)
 
 
 def rows_per(rows, unit):
@@ -26,3 +37,21 @@ def test_anomalies_are_scored_from_small_files_of_whole_station_days(spark, tmp_
     assert max(rows_per(stored, "file_path")) <= 120
     assert stored.distinct().count() == scores.count()
     assert_same_rows(scores, jobs.sensor_anomaly_scores(spark, data_dir))
+
+
+def test_minutes_are_reconciled_in_small_tasks_after_one_shuffle(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    moments = [f"2018-06-01 {hour:02d}:{minute:02d}" for hour in range(5) for minute in range(60)]
+    data_dir = write_tables(
+        tmp_path,
+        solar_readings=[*map(reading, moments[:200]), reading(moments[150], ghi=1)],
+        bronze_lines=archived(1, [HEADER_LINE, *map(csv_line, moments[120:])]),
+        bronze_files=[delivered(1, 1, "2018-06-02 00:00")],
+    )
+    with patch.object(tasks, "ROWS_PER_TASK", 4):
+        result = jobs.bronze_feed_reconciliation(spark, data_dir)
+
+    _, _, first_shuffle = physical_plan(result).split("Exchange hashpartitioning")
+    assert "Aggregate" not in first_shuffle
+    assert int(re.match(r"\(.*?, (\d+)\)", first_shuffle)[1]) >= 96
+    assert tuples(result) == [(1, 100, 120, 79, 1)]
