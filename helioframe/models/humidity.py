@@ -18,6 +18,7 @@ from helioframe.models.training import (
 )
 from helioframe.operators.correlation import rank_features
 from helioframe.operators.reuse import materialize
+from helioframe.operators.tasks import split_large_tasks
 from helioframe.operators.versions import distinct_messages
 from helioframe.plans.inputs import daylight_readings, prepared_readings
 from helioframe.schema import HUMIDITY_FEATURES, IRRADIANCE, LABELS
@@ -109,7 +110,8 @@ def humidity_feature_importance(
         return small_table(spark, [], _IMPORTANCE_SCHEMA)
 
     examples = readings.fillna(_MISSING, list(HUMIDITY_FEATURES))
-    training = examples.where(~F.col("is_held_out"))
+    # The forest caches each task's rows as one block, many times their stored size, and reads it once per level.
+    training = split_large_tasks(examples.where(~F.col("is_held_out")), ["reading_id"])
     forest = RandomForestRegressor(
         labelCol=_HUMIDITY, numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.6", seed=seed
     ).fit(training.withColumn("features", array_to_vector(F.array(*HUMIDITY_FEATURES))))

@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
 
@@ -20,3 +21,12 @@ def deal_rows(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """
     tasks = max(math.ceil(size / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys)
+
+
+def split_large_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``deal_rows`` if a task holds more than ``ROWS_PER_TASK``; otherwise the rows keep their tasks and order.
+
+    The rows are counted, so they should be stored or cheap.
+    """
+    size, largest = rows.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    return deal_rows(rows, keys, size) if size and largest > ROWS_PER_TASK else rows

@@ -3,6 +3,9 @@
 import re
 from unittest.mock import patch
 
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
+
 from helioframe import jobs
 from helioframe.models import anomalies
 from helioframe.operators import tasks
@@ -39,6 +42,19 @@ def test_anomalies_are_scored_from_small_files_of_whole_station_days(spark, tmp_
     assert_same_rows(scores, jobs.sensor_anomaly_scores(spark, data_dir))
 
 
+def test_the_forest_learns_from_the_same_rows_in_small_tasks(spark, tmp_path):
+    data_dir = write_tables(tmp_path, solar_readings=weather_series(1, 1, "2018-05-01", days=40, step_minutes=30))
+    with patch.object(RandomForestRegressor, "fit", autospec=True, side_effect=RandomForestRegressor.fit) as fit:
+        jobs.humidity_feature_importance(spark, data_dir, trees=2, depth=2)
+        with patch.object(tasks, "ROWS_PER_TASK", 80):
+            jobs.humidity_feature_importance(spark, data_dir, trees=2, depth=2)
+
+    whole, dealt = (call.args[1].drop("features") for call in fit.call_args_list)
+    assert "Exchange" not in physical_plan(whole)
+    assert max(rows_per(dealt, F.spark_partition_id())) <= 120
+    assert_same_rows(dealt, whole)
+
+
 def test_minutes_are_reconciled_in_small_tasks_after_one_shuffle(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     moments = [f"2018-06-01 {hour:02d}:{minute:02d}" for hour in range(5) for minute in range(60)]
