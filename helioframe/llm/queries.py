@@ -17,6 +17,7 @@ from helioframe.llm.tables import read_corpus_table
 from helioframe.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, looks_like_spam
 
 SHARDS = 16
+PASSAGE_WORDS = 51
 TOXIC_GRADE, JUNK_GRADE, CLEAN_GRADE = range(3)
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -58,14 +59,20 @@ def packing_manifest(spark: SparkSession, data_dir: str, vocabulary_path: str |
 
 
 def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how much of it lies in repeated passages, and a digest of the rest."""
+    """For every document, how much of it lies in repeated windows of 400 bytes, and a digest of the rest.
+
+    The last two columns tell of repeated passages of over fifty words, also those that are too small to be removed.
+    """
     size = F.octet_length(text_or_empty("text")).cast("long")
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    words = F.aggregate("repeated_passages", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        words.alias("n_passage_words"),
+        (F.size("repeated_passages") > 0).alias("has_repeated_passage"),
     )
 
 

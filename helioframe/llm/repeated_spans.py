@@ -7,10 +7,12 @@
 4. The repeated stretches go back to their texts and are cut out.
 
 Hashes only bring candidates together. Whether two windows are equal is always settled by their bytes.
+
+Passages that are measured in words take the same steps, on texts in which each word is spelled as its 64-bit hash.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -23,19 +25,23 @@ from pyspark.sql import functions as F
 from helioframe.llm.anchors import SegmentFinder, anchor_choices
 from helioframe.llm.frames import bound_arrow_batches, distinct_texts, text_key, text_or_empty, unused_name, with_fields
 from helioframe.llm.suffix_sort import sort_suffixes
-from helioframe.llm.words import chunks, places_in_runs
+from helioframe.llm.words import chunks, hash_words, places_in_runs, split_words
 from helioframe.operators.reuse import Store, materialize, scratch_tables
 
 MIN_BYTES = 400
 MAX_BUCKET = 1_024
 
 _STRIPS = 8
+_WORD_BYTES = 8
 _BATCH_BYTES = 1 << 20
 _ANCHORS = "text_key binary, start long, size long, lead long, anchor long, echo long"
 _SEGMENTS = "text_key binary, start long, lead long, anchor long, copied boolean, bytes binary"
 _SPANS = "text_key binary, start long, end long"
 _SPAN_LIST = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
+# Turns texts into the bytes that are searched, and the bounds of each text in them.
+_Spelling = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -43,6 +49,7 @@ def remove_repeats(
     whole_characters: bool = False,
     max_bucket: int = MAX_BUCKET,
     text_col: str = "text",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed_spans`` and ``kept_bytes``, in place of columns so named.
 
@@ -52,29 +59,62 @@ def remove_repeats(
     ``whole_characters``, a character that loses a byte goes entirely, so that what is left is valid text.
     ``max_bucket`` bounds the suffixes that are sorted together and has no effect on the result.
 
+    A long passage of short words can be smaller than the window, and then it stays. With ``passage_words``, a second
+    search adds ``repeated_passages``: the maximal runs of words that lie in so many consecutive words that also
+    start anywhere else, as word numbers ``start`` and ``end`` (exclusive). Words are parted by any ASCII white space
+    and keep their case. These runs are judged on the input and change nothing of what is removed.
+
     A null text is empty, and a text shorter than the window loses nothing. Long texts are searched whole.
     Repeated rows are copies of each other and so lose everything. Ids play no part, other columns pass through,
     and an empty table stays empty.
     """
     if min_bytes < 1:
         raise ValueError("A window needs at least one byte.")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("A passage needs at least one word.")
     bound_arrow_batches(docs.sparkSession)
-    key, spans = unused_name(docs, "text_key"), unused_name(docs, "spans")
+    key, spans, passages = (unused_name(docs, stem) for stem in ("text_key", "spans", "passages"))
     with scratch_tables(docs.sparkSession) as store:
-        found = _repeated_spans(docs, text_col, min_bytes, max_bucket, store)
-        listed = F.sort_array(F.collect_set(F.struct("start", "end")))
-        per_text = materialize(found.groupBy(F.col("text_key").alias(key)).agg(listed.alias(spans)))
+        found = _repeated_spans(docs, text_col, _concatenated, min_bytes, max_bucket, store)
+        per_text = materialize(_listed_per_text(found)).toDF(key, spans)
+    if passage_words is not None:
+        in_words = _repeated_passages(docs, text_col, passage_words, max_bucket)
+        per_text = per_text.join(in_words.toDF(key, passages), key, "full")
 
     text = text_or_empty(text_col)
     marked = docs.join(per_text, text_key(text) == F.col(key), "left")
-    return with_fields(marked, _cut_out(text.cast("binary"), F.col(spans), whole_characters)).drop(key, spans)
+    cut = with_fields(marked, _cut_out(text.cast("binary"), F.col(spans), whole_characters))
+    if passage_words is not None:
+        cut = cut.withColumn("repeated_passages", F.coalesce(passages, F.array()))
+    return cut.drop(key, spans, passages)
+
+
+def _repeated_passages(docs: DataFrame, text_col: str, words: int, max_bucket: int) -> DataFrame:
+    """One row per ``text_key`` that has repeated passages, with their maximal runs of words."""
+
+    @F.arrow_udf("array<struct<start: long, end: long>>")
+    def merged(found: pa.Array) -> pa.Array:
+        return pa.array([_maximal_runs(b"", own.values, whole_characters=False) for own in found], _SPAN_LIST)
+
+    # The hashes of different words can begin or end alike, so a match counts only for the words wholly inside it.
+    whole_words = {"start": F.ceil(F.col("start") / _WORD_BYTES), "end": F.floor(F.col("end") / _WORD_BYTES)}
+    with scratch_tables(docs.sparkSession) as store:
+        found = _repeated_spans(docs, text_col, _hashed_words, words * _WORD_BYTES, max_bucket, store)
+        in_words = found.withColumns(whole_words).where(F.col("start") < F.col("end"))
+        return materialize(_listed_per_text(in_words).withColumn("spans", merged("spans")))
 
 
-def _repeated_spans(docs: DataFrame, text_col: str, window: int, max_bucket: int, store: Store) -> DataFrame:
+def _listed_per_text(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
+def _repeated_spans(
+    docs: DataFrame, text_col: str, spell: _Spelling, window: int, max_bucket: int, store: Store
+) -> DataFrame:
     """Stretches of repeated windows per ``text_key``. They may overlap."""
     text = text_or_empty(text_col)
     keyed = docs.select(text_key(text).alias("text_key"), text.cast("binary").alias("bytes"))
-    anchors = store(keyed.mapInArrow(partial(_find_anchors, window=window), _ANCHORS))
+    anchors = store(keyed.mapInArrow(partial(_find_anchors, spell=spell, window=window), _ANCHORS))
     shared = store(anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     wanted = (
         anchors.join(shared, "anchor", "left_semi")
@@ -83,7 +123,7 @@ def _repeated_spans(docs: DataFrame, text_col: str, window: int, max_bucket: int
     )
     sources = distinct_texts(docs, text_col).join(wanted, "text_key")
     sources = sources.withColumns({"text": F.col("text").cast("binary"), "wanted": F.sort_array("wanted")})
-    segments = store(sources.mapInArrow(partial(_cut_segments, window=window), _SEGMENTS))
+    segments = store(sources.mapInArrow(partial(_cut_segments, spell=spell, window=window), _SEGMENTS))
 
     buckets, twins = _bound_buckets(segments.drop("copied"), window, max_bucket, store)
     in_buckets = buckets.repartition("anchor").sortWithinPartitions("anchor")
@@ -104,14 +144,14 @@ def _bound_buckets(
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Segments in buckets of at most ``max_bucket``, and the segments of larger buckets that have an exact twin.
 
-    In a crowded bucket, twins are repeated from end to end, and one of them stands for all. The distinct segments
-    are then cut into strips with longer anchors, which tell more of them apart. A strip of a single window is its
-    own anchor, so the splitting ends there at the latest.
+    In a crowded bucket, twins are repeated from end to end, and one of them stands for all. If too many distinct
+    segments remain, they are cut into strips with longer anchors, which tell more of them apart. A strip of a single
+    window is its own anchor, so the splitting ends there at the latest.
     """
     buckets, twins = [], []
     choices = anchor_choices(window)
     while True:
-        crowded_anchors = store(segments.groupBy("anchor").count().where(F.col("count") > max_bucket))
+        crowded_anchors = store(_crowded_anchors(segments, max_bucket))
         if crowded_anchors.isEmpty():
             buckets.append(segments)
             break
@@ -124,10 +164,17 @@ def _bound_buckets(
         if choices == 1:
             break
         choices = math.ceil(choices / _STRIPS)
-        segments = _strips(variants.select("origin.*", *content), window, choices)
+        distinct = variants.select("origin.*", *content)
+        still_crowded = _crowded_anchors(distinct, max_bucket)
+        buckets.append(distinct.join(still_crowded, "anchor", "left_anti"))
+        segments = store(_strips(distinct.join(still_crowded, "anchor", "left_semi"), window, choices))
     return reduce(DataFrame.unionByName, buckets), twins
 
 
+def _crowded_anchors(segments: DataFrame, max_bucket: int) -> DataFrame:
+    return segments.groupBy("anchor").count().where(F.col("count") > max_bucket)
+
+
 def _strips(segments: DataFrame, window: int, choices: int) -> DataFrame:
     """Group a segment's windows by their distance to the anchor, ``choices`` distances to a strip.
 
@@ -151,23 +198,23 @@ def _strips(segments: DataFrame, window: int, choices: int) -> DataFrame:
     )
 
 
-def _find_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _find_anchors(batches: Iterator[pa.RecordBatch], spell: _Spelling, window: int) -> Iterator[pa.RecordBatch]:
     finder = SegmentFinder(window)
     for batch in batches:
         done = 0
         for texts in chunks(batch["bytes"]):
-            steps = [pa.record_batch(columns) for columns in finder.segments(*_concatenated(texts))]
+            steps = [pa.record_batch(columns) for columns in finder.segments(*spell(texts))]
             if steps:
                 found = pa.concat_batches(steps)
                 yield found.set_column(0, "text_key", batch["text_key"].slice(done).take(found["text"]))
             done += len(texts)
 
 
-def _cut_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _cut_segments(batches: Iterator[pa.RecordBatch], spell: _Spelling, window: int) -> Iterator[pa.RecordBatch]:
     """Segments overlap and can outweigh their texts many times, so they leave in batches of bounded size."""
     step = max(_BATCH_BYTES // window, 1)
     for batch in batches:
-        data, bounds = _concatenated(batch["text"])
+        data, bounds = spell(batch["text"])
         all_wanted = batch["wanted"].flatten()
         all_owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["wanted"]).to_numpy())
         for first in range(0, len(all_wanted), step):
@@ -245,6 +292,12 @@ def _concatenated(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_concatenated``, with every word spelled as its hash, so that all words are equally long."""
+    words = split_words(texts.cast(pa.large_binary()).view(pa.large_string()))
+    return hash_words(words.vocabulary)[words.codes].view(np.uint8), words.bounds * _WORD_BYTES
+
+
 def _cut_out(data: Column, spans: Column, whole_characters: bool) -> Column:
     """Merge a text's sorted spans into maximal runs, and join the bytes between them."""
 

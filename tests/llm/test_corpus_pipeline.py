@@ -74,5 +74,16 @@ def test_manifests_carry_digests_of_the_texts(spark, corpus_dir):
 
     removals = {row.doc_id: tuple(row[1:]) for row in queries.repeat_removals(spark, corpus_dir).collect()}
     rest = REPEATS[300].replace(PASSAGE, "").encode()
-    assert removals[300] == (len(REPEATS[300].encode()), len(PASSAGE.encode()), 1, hashlib.sha256(rest).hexdigest())
-    assert removals[500] == (0, 0, 0, hashlib.sha256(b"").hexdigest())
+    sizes = len(REPEATS[300].encode()), len(PASSAGE.encode())
+    # The brackets cling to the first and the last of the passage's 70 words.
+    assert removals[300] == (*sizes, 1, hashlib.sha256(rest).hexdigest(), 68, True)
+    assert removals[500] == (0, 0, 0, hashlib.sha256(b"").hexdigest(), 0, False)
+
+
+def test_a_passage_of_over_fifty_words_is_reported_even_if_too_small_to_remove(spark, tmp_path):
+    over, fifty = (" ".join(f"{stem}{place}" for place in range(count)) for stem, count in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over} four", f"five {fifty} six", f"seven {fifty} eight"]
+    docs = [(doc_id, text, None, "web", len(text)) for doc_id, text in enumerate(texts)]
+    rows = sorted(queries.repeat_removals(spark, write_corpus(spark, tmp_path, documents=docs)).collect())
+    found = [(row.n_removed, row.n_passage_words, row.has_repeated_passage) for row in rows]
+    assert found == [(0, 51, True), (0, 51, True), (0, 0, False), (0, 0, False)]

@@ -8,7 +8,7 @@ import pytest
 from helioframe.llm.anchors import SegmentFinder
 from helioframe.llm.repeated_spans import remove_repeats
 from helioframe.llm.suffix_sort import sort_suffixes
-from tests.llm.support import documents, made_up_prose, with_clashing_columns
+from tests.llm.support import documents, made_up_prose, with_clashing_columns, words_of
 
 
 def brute_force(texts, window):
@@ -30,6 +30,20 @@ def assert_matches_brute_force(docs, texts, window, **settings):
     return rows
 
 
+def assert_passages_match_brute_force(rows, width):
+    def windows(text):
+        words = words_of(text)
+        return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+
+    seen = Counter(window for row in rows for window in windows(row.text))
+    for row in rows:
+        marks = bytearray(len(words_of(row.text)))
+        for start, window in enumerate(windows(row.text)):
+            if seen[window] > 1:
+                marks[start : start + width] = b"\1" * width
+        assert list(map(tuple, row.repeated_passages)) == [run.span() for run in re.finditer(b"\1+", marks)]
+
+
 @pytest.mark.parametrize("first_base", [0, 12_345])
 def test_suffixes_are_sorted_even_if_the_first_bases_collide(first_base):
     suffixes = np.random.default_rng(1).integers(0, 2, (120, 12), np.uint8)
@@ -69,6 +83,27 @@ def test_dense_repeats_and_crowded_buckets(spark, window, max_bucket):
     assert_matches_brute_force(documents(spark, texts), texts, window, max_bucket=max_bucket)
 
 
+def test_passages_are_found_by_their_words_in_odd_rows(spark):
+    rng = random.Random(3)
+    passage, short, copied, inner = (made_up_prose(rng, count) for count in (51, 50, 90, 60))
+    texts = [None, "", " \n", copied, copied, short, short, f"{inner} - {inner}", "ha " * 30_000, "a " * 51, "b " * 52]
+    texts += [passage.replace(" ", "\r\n\t"), passage.upper(), passage[:150], passage[150:]]
+    texts.append(f"{made_up_prose(rng, 25_000)} {passage} {made_up_prose(rng, 50)}")
+    docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)), "passages", "repeated_passages")
+    rows = assert_matches_brute_force(docs, texts, 400, passage_words=51)
+    assert_passages_match_brute_force(rows, 51)
+    assert {row.passages for row in rows} == {"theirs"}
+
+
+@pytest.mark.parametrize(("width", "max_bucket"), [(1, 1_024), (6, 3)])
+def test_a_passage_ends_where_its_words_differ(spark, width, max_bucket):
+    rng = random.Random(width)
+    middles = (" ".join(rng.choices("ab", k=rng.randint(0, 9))) for _ in range(300))
+    texts = [f"before{number} {middle} after{number}" for number, middle in enumerate(middles)]
+    rows = assert_matches_brute_force(documents(spark, texts), texts, 400, max_bucket=max_bucket, passage_words=width)
+    assert_passages_match_brute_force(rows, width)
+
+
 def test_cuts_can_be_widened_to_whole_characters(spark):
     # é and ũ end in the same byte, ä and ö begin with the same byte.
     rows = remove_repeats(documents(spark, ["1é shared words ä2", "3ũ shared words ö4"]), 10, True).collect()
